@@ -1,0 +1,7 @@
+"""Reference SQL kept beside each job, used to test the Spark plans against
+an independent engine. Each file is named for the query it states."""
+from importlib import resources
+
+
+def reference_sql(package: str, name: str) -> str:
+    return resources.files(package).joinpath(f"{name}.sql").read_text()
