@@ -35,3 +35,6 @@ __all__ = [
     "top_k",
     "top_k_per_group",
 ]
+from tessera.operators.spatial import nearest_neighbours, pairs_within
+
+__all__ += ["nearest_neighbours", "pairs_within"]

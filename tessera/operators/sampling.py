@@ -23,16 +23,18 @@ def poisson_sample(df: DataFrame, fraction: float, seed: int | None = None) -> D
     return df.sample(withReplacement=True, fraction=fraction, seed=seed)
 
 
-def poisson_cdf(mean: float, tail: float = 1e-17) -> list[float]:
-    """P(X <= k) for k = 0, 1, ... until the remaining tail is negligible."""
-    cdf, term, k = [], math.exp(-mean), 0
-    total = term
-    cdf.append(total)
-    while 1.0 - total > tail and k < 10_000:
+def poisson_cdf(mean: float, tail: float = 1e-16) -> list[float]:
+    """P(X <= k) for k = 0, 1, ... until the next term is below ``tail``
+    (past the mode), so draws beyond the table have negligible probability."""
+    if mean <= 0:
+        return [1.0]
+    term = math.exp(-mean)
+    total, k, cdf = term, 0, [term]
+    while k < mean or term >= tail:
         k += 1
         term *= mean / k
         total += term
-        cdf.append(total)
+        cdf.append(min(total, 1.0))
     return cdf
 
 
@@ -40,7 +42,11 @@ def keyed_poisson_sample(df: DataFrame, keys: Sequence[str], fraction: float, se
     """Each row repeated k times, k ~ Poisson(fraction) drawn from (seed, keys)."""
     h = F.xxhash64(F.lit(seed).cast("bigint"), *[F.col(k) for k in keys])
     u = F.pmod(h, F.lit(2**53)).cast("double") / F.lit(_TWO_53)
-    thresholds = F.array(*[F.lit(t) for t in poisson_cdf(fraction)])
-    copies = F.size(F.filter(thresholds, lambda t: t <= u))
+    # Inverse CDF as a CASE chain: k is the first index with u < P(X <= k).
+    cdf = poisson_cdf(fraction)
+    copies = F.when(u < F.lit(cdf[0]), F.lit(0))
+    for k, threshold in enumerate(cdf[1:], start=1):
+        copies = copies.when(u < F.lit(threshold), F.lit(k))
+    copies = copies.otherwise(F.lit(len(cdf)))
     drawn = df.withColumn("_k", copies).where(F.col("_k") > 0)
     return drawn.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_k")))).drop("_k", "_copy")
