@@ -42,9 +42,13 @@ def write_quarantine(rejected: DataFrame, path: str, mode: str = "overwrite") ->
     write_table(rejected, path, mode=mode)
 
 
-def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet", recursive: bool = False) -> DataFrame | None:
+    """Read a folder, or None when it does not exist yet."""
+    reader = spark.read.format(fmt)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     try:
-        return spark.read.format(fmt).load(path)
+        return reader.load(path)
     except AnalysisException:
         return None
 
@@ -66,7 +70,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     def _commits(self) -> list:
-        log = read_if_exists(self.spark, f"{self.root}/_commits", "json")
+        log = read_if_exists(self.spark, f"{self.root}/_commits", "json", recursive=True)
         if log is None:
             return []
         # The ledger holds one small row per merged batch.

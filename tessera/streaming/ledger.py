@@ -1,0 +1,32 @@
+"""A ledger of processed batches, kept as small JSON records written by Spark."""
+import uuid
+
+from pyspark.sql import SparkSession
+
+from tessera.sources.storage import read_if_exists
+
+
+class BatchLedger:
+    """Records which named batches a job has fully applied.
+
+    A batch is recorded only after its output is committed, so a stop
+    in between makes the batch run again; outputs must therefore be
+    idempotent per batch (overwrite a partition, or merge by key).
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.path = f"{root.rstrip('/')}/_ledger"
+
+    def done(self) -> set[str]:
+        log = read_if_exists(self.spark, self.path, "json", recursive=True)
+        if log is None:
+            return set()
+        # One small row per applied batch.
+        return {row["batch"] for row in log.select("batch").collect()}
+
+    def record(self, *batches: str) -> None:
+        rows = self.spark.createDataFrame([(b,) for b in batches], "batch string")
+        rows.coalesce(1).write.mode("errorifexists").json(f"{self.path}/{uuid.uuid4().hex}")
+
+
