@@ -30,7 +30,10 @@ from tessera.plans.broadcast.core import (
 )
 from tessera.sources import write_csv, write_quarantine, write_table
 
-_DS = F.col("duration_seconds")
+
+
+def _ds() -> "F.Column":
+    return F.col("duration_seconds")
 
 
 # --- channel commercial share -------------------------------------------------
@@ -83,7 +86,7 @@ def airtime_by_program_class(spark: SparkSession, tables_dir: str, k: int = 10)
     """Top k programme classes by airtime; codes untrimmed, unmatched rows
     form one NULL group."""
     totals = joined_log(spark, tables_dir).groupBy("ProgramClassCD", "ProgramClass_Description").agg(
-        F.sum(_DS).alias("duration_total")
+        F.sum(_ds()).alias("duration_total")
     )
     return top_k(
         totals,
@@ -104,7 +107,7 @@ def airtime_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Airtime per channel and trimmed class code, with channel subtotals
     (level 1) and a grand total (level 2)."""
     joined = joined_log(spark, tables_dir).withColumn("class_code", F.trim("ProgramClassCD"))
-    rolled = rollup_with_level(joined, ["LogIdentifierID", "class_code"], sum_or_zero(_DS).alias("duration_total"))
+    rolled = rollup_with_level(joined, ["LogIdentifierID", "class_code"], sum_or_zero(_ds()).alias("duration_total"))
     return rolled.select("LogIdentifierID", "class_code", "level", "duration_total")
 
 
@@ -113,7 +116,7 @@ def airtime_pivot_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     and the rest in ``other_seconds``."""
     joined = joined_log(spark, tables_dir)
     return pivot_sums(
-        joined, ["LogIdentifierID"], F.trim("ProgramClassCD"), _DS, COMMERCIAL_CODES, other="other_seconds"
+        joined, ["LogIdentifierID"], F.trim("ProgramClassCD"), _ds(), COMMERCIAL_CODES, other="other_seconds"
     )
 
 
@@ -123,7 +126,7 @@ def unmatched_log_services(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = with_duration(read_log(spark, tables_dir))
     primary = primary_identifiers(read_dimension(spark, tables_dir, "log_identifiers")).select("LogServiceID")
     lost = log.join(bounded_broadcast(primary), "LogServiceID", "left_anti")
-    return lost.groupBy("LogServiceID").agg(F.count("*").alias("lost_rows"), sum_or_zero(_DS).alias("lost_seconds"))
+    return lost.groupBy("LogServiceID").agg(F.count("*").alias("lost_rows"), sum_or_zero(_ds()).alias("lost_seconds"))
 
 
 def dimension_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,11 +215,11 @@ def broadcast_log_ingest(
     ``bad_duration``; a rerun replaces both.
     """
     log = with_duration(read_log(spark, tables_dir))
-    accepted = log.where(_DS.isNotNull())
+    accepted = log.where(_ds().isNotNull())
     if output:
         write_table(accepted, output, partition_by=["LogDate"])
     if quarantine:
-        rejected = log.where(_DS.isNull()).drop("duration_seconds").withColumn("reason", F.lit("bad_duration"))
+        rejected = log.where(_ds().isNull()).drop("duration_seconds").withColumn("reason", F.lit("bad_duration"))
         write_quarantine(rejected, quarantine)
     return accepted
 
@@ -225,7 +228,7 @@ def airtime_by_audience_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries and airtime per audience target age code."""
     log = with_duration(read_log(spark, tables_dir))
     return log.groupBy("AudienceTargetAgeID").agg(
-        F.count("*").alias("entries"), sum_or_zero(_DS).alias("duration_total")
+        F.count("*").alias("entries"), sum_or_zero(_ds()).alias("duration_total")
     )
 
 
@@ -235,8 +238,8 @@ def closed_caption_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
         log.groupBy("LogServiceID")
         .agg(
-            sum_or_zero(F.when(F.col("ClosedCaptionID").isNotNull(), _DS)).alias("duration_captioned"),
-            sum_or_zero(_DS).alias("duration_total"),
+            sum_or_zero(F.when(F.col("ClosedCaptionID").isNotNull(), _ds())).alias("duration_captioned"),
+            sum_or_zero(_ds()).alias("duration_total"),
         )
         .withColumn("captioned_ratio", safe_ratio("duration_captioned", "duration_total"))
     )
@@ -245,7 +248,7 @@ def closed_caption_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_titles_per_channel(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """The k titles with most airtime on each service."""
     log = with_duration(read_log(spark, tables_dir)).where(F.col("ProgramTitle").isNotNull())
-    totals = log.groupBy("LogServiceID", "ProgramTitle").agg(sum_or_zero(_DS).alias("duration_total"))
+    totals = log.groupBy("LogServiceID", "ProgramTitle").agg(sum_or_zero(_ds()).alias("duration_total"))
     ranked = top_k_per_group(totals, ["LogServiceID"], [F.desc("duration_total"), F.asc("ProgramTitle")], k)
     return ranked.select("LogServiceID", "rank", "ProgramTitle", "duration_total")
 
@@ -254,7 +257,7 @@ def channel_running_airtime(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily airtime per service and its running total over the period.
     Days are summed first, so the running window sees one row per day."""
     log = with_duration(read_log(spark, tables_dir))
-    daily = log.groupBy("LogServiceID", "LogDate").agg(sum_or_zero(_DS).alias("duration_day"))
+    daily = log.groupBy("LogServiceID", "LogDate").agg(sum_or_zero(_ds()).alias("duration_day"))
     running = Window.partitionBy("LogServiceID").orderBy("LogDate").rowsBetween(Window.unboundedPreceding, 0)
     return daily.withColumn("duration_cumulative", F.sum("duration_day").over(running))
 
@@ -265,7 +268,7 @@ def airtime_by_weekday_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log.groupBy(
         (F.weekday("LogDate") + 1).alias("weekday"),
         F.substring("StartTime", 1, 2).try_cast("int").alias("hour"),
-    ).agg(F.count("*").alias("entries"), sum_or_zero(_DS).alias("duration_total"))
+    ).agg(F.count("*").alias("entries"), sum_or_zero(_ds()).alias("duration_total"))
 
 
 def late_entry_report(spark: SparkSession, tables_dir: str, late_days: int = 2) -> DataFrame:
@@ -304,10 +307,10 @@ def _with_class_code(spark: SparkSession, tables_dir: str, log: DataFrame) -> Da
 def duration_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of duration per class code."""
     log = _with_class_code(spark, tables_dir, with_duration(read_log(spark, tables_dir)))
-    q = F.percentile_approx(_DS, [0.5, 0.9], accuracy)
+    q = F.percentile_approx(_ds(), [0.5, 0.9], accuracy)
     return (
         log.groupBy(F.trim("ProgramClassCD").alias("class_code"))
-        .agg(F.count(_DS).alias("entries"), q.alias("_q"))
+        .agg(F.count(_ds()).alias("entries"), q.alias("_q"))
         .select("class_code", "entries", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
     )
 
@@ -340,13 +343,13 @@ def schedule_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def overlapping_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of entries whose airtime overlaps on the same service and day."""
-    latest = with_duration(latest_entries(spark, tables_dir)).where(_DS.isNotNull() & (_DS != 0))
+    latest = with_duration(latest_entries(spark, tables_dir)).where(_ds().isNotNull() & (_ds() != 0))
     spans = latest.select(
         "LogServiceID",
         "LogDate",
         "BroadcastLogID",
         clock_seconds("StartTime").alias("_start"),
-        (clock_seconds("StartTime") + _DS).alias("_end"),
+        (clock_seconds("StartTime") + _ds()).alias("_end"),
     )
     return overlapping_pair_counts(spans, ["LogServiceID", "LogDate"], "_start", "_end", "BroadcastLogID")
 
@@ -361,7 +364,7 @@ def commercial_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.groupBy("LogServiceID", "LogDate").agg(
         F.sum("run_start").cast("bigint").alias("breaks"),
         F.count(F.when(F.col("_commercial"), 1)).alias("commercial_entries"),
-        sum_or_zero(F.when(F.col("_commercial"), _DS)).alias("commercial_seconds"),
+        sum_or_zero(F.when(F.col("_commercial"), _ds())).alias("commercial_seconds"),
     )
 
 
@@ -373,6 +376,6 @@ def duration_clock_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     clock = F.pmod(clock_seconds("EndTime") - clock_seconds("StartTime"), F.lit(86400))
     checked = log.withColumn("duration_seconds", duration_seconds("Duration")).withColumn("clock_seconds", clock)
     return checked.where(
-        _DS.isNotNull() & (F.pmod(_DS, F.lit(86400)) != F.col("clock_seconds"))
+        _ds().isNotNull() & (F.pmod(_ds(), F.lit(86400)) != F.col("clock_seconds"))
     ).select(*["BroadcastLogID", "LogEntryTs", "Duration", "StartTime", "EndTime", "duration_seconds", "clock_seconds"])
 
