@@ -22,6 +22,18 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(dim) if small else dim
 
 
+def bounded_broadcasts(*dims: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[DataFrame]:
+    """:func:`bounded_broadcast` for several dimensions, proving all their
+    sizes in one Spark job."""
+    probes = [d.limit(max_rows + 1).select(F.lit(i).alias("_dim")) for i, d in enumerate(dims)]
+    union = probes[0]
+    for p in probes[1:]:
+        union = union.unionByName(p)
+    # At most one row per dimension.
+    sizes = {r["_dim"]: r["n"] for r in union.groupBy("_dim").agg(F.count("*").alias("n")).collect()}
+    return [F.broadcast(d) if sizes.get(i, 0) <= max_rows else d for i, d in enumerate(dims)]
+
+
 def lookup_join(
     fact: DataFrame,
     dim: DataFrame,

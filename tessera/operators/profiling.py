@@ -6,7 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.sources.storage import checkpoint_root
+
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+# Text that could read as a number: an optional sign, then a digit, a point,
+# or the start of inf/nan. Anything else is known not to be a number, which
+# spares ``try_cast`` a failed parse per value.
+_MAYBE_NUMBER = r"(?i)^\s*[+-]?([0-9.]|inf|nan)"
+
+
+def number_or_null(text: "F.Column") -> "F.Column":
+    """``try_cast(text as double)``, skipping values that cannot be numbers."""
+    return F.when(text.rlike(_MAYBE_NUMBER), text.try_cast("double"))
 
 
 def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -22,7 +33,7 @@ def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     stats = []
     for name in names:
         c = F.col(name)
-        numeric = c if isinstance(fields[name], _NUMERIC) else c.try_cast("double")
+        numeric = c if isinstance(fields[name], _NUMERIC) else number_or_null(c)
         stats.append(
             F.struct(
                 F.lit(name).alias("column"),
@@ -53,12 +64,15 @@ def exact_percentiles(
     1..10, p=0.1 gives 1 and p=0.9 gives 9). One row per column with ``min``,
     ``p<100p>`` for each probability, and ``max``; all NULL for an empty column.
 
-    Runs in three distributed passes and never gathers a whole column: value
-    range and count per column; a histogram of ``bins`` equal-width buckets
-    per column, whose running counts locate the bucket holding each target
-    rank; then the distinct values of only those buckets, ranked exactly.
+    The data is read once, into counts of each distinct value per column
+    (combined on the map side, so repeats cost nothing), which are
+    checkpointed. Then, never gathering a whole column: value range and count
+    per column; a histogram of ``bins`` equal-width buckets per column, whose
+    running counts locate the bucket holding each target rank; and the
+    distinct values of only those buckets, ranked exactly.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     long = (
         df.select(
             F.explode(
@@ -67,9 +81,12 @@ def exact_percentiles(
         )
         .select("_e.*")
         .where(F.col("value").isNotNull())
+        .groupBy("column", "value")
+        .agg(F.count("*").alias("repeats"))
+        .checkpoint()
     )
     stats = long.groupBy("column").agg(
-        F.count("*").alias("n"), F.min("value").alias("min"), F.max("value").alias("max")
+        F.sum("repeats").alias("n"), F.min("value").alias("min"), F.max("value").alias("max")
     )
     # One row per column, so the broadcast is bounded by the column list.
     stats = F.broadcast(stats)
@@ -77,7 +94,7 @@ def exact_percentiles(
     bucket = F.floor((F.col("value") - F.col("min")).cast("decimal(38,0)") * bins / width).cast("bigint")
     bucketed = long.join(stats, "column").withColumn("bucket", bucket)
 
-    hist = bucketed.groupBy("column", "bucket").agg(F.count("*").alias("cnt"))
+    hist = bucketed.groupBy("column", "bucket").agg(F.sum("repeats").alias("cnt"))
     by_bucket = Window.partitionBy("column").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
     hist = hist.withColumn("cum", F.sum("cnt").over(by_bucket))
 
@@ -94,8 +111,7 @@ def exact_percentiles(
     )
     values = (
         bucketed.join(F.broadcast(located), ["column", "bucket"])
-        .groupBy("column", "p", "r_in_bucket", "value")
-        .agg(F.count("*").alias("cnt"))
+        .select("column", "p", "r_in_bucket", "value", F.col("repeats").alias("cnt"))
     )
     by_value = Window.partitionBy("column", "p").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     picked = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import duration_seconds, safe_ratio
-from tessera.operators import bounded_broadcast, sum_or_zero, sum_where
+from tessera.operators import bounded_broadcasts, sum_or_zero, sum_where
 
 # Programme-class codes that count as commercial airtime (compared after trim).
 COMMERCIAL_CODES = ("COM", "PRC", "PGI", "PRO", "LOC", "SPO", "MER", "SOL")
@@ -72,10 +72,13 @@ def star_join(log: DataFrame, identifiers: DataFrame, categories: DataFrame, cla
     ``duration_seconds`` appended. The dimensions are broadcast behind a row
     count, so the fact table is never shuffled for the joins."""
     base = with_duration(log.drop("BroadcastLogID", "SequenceNO"))
+    ids, cats, cls = bounded_broadcasts(
+        primary_identifiers(identifiers), category_lookup(categories), class_lookup(classes)
+    )
     joined = (
-        base.join(bounded_broadcast(primary_identifiers(identifiers)), "LogServiceID", "inner")
-        .join(bounded_broadcast(category_lookup(categories)), "CategoryID", "left")
-        .join(bounded_broadcast(class_lookup(classes)), "ProgramClassID", "left")
+        base.join(ids, "LogServiceID", "inner")
+        .join(cats, "CategoryID", "left")
+        .join(cls, "ProgramClassID", "left")
     )
     return joined.select(
         "LogServiceID", "LogDate", "AudienceTargetAgeID", "CategoryID", "ClosedCaptionID", "ProgramClassID",
