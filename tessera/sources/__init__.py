@@ -5,6 +5,7 @@ from tessera.sources.files import (
     read_csv_inferred,
     read_csv_with_schema,
     read_delimited,
+    read_delimited_tables,
     read_text,
     read_text_glob,
     write_csv,
@@ -27,6 +28,7 @@ __all__ = [
     "read_csv_inferred",
     "read_csv_with_schema",
     "read_delimited",
+    "read_delimited_tables",
     "read_text",
     "read_text_glob",
     "scratch_dir",

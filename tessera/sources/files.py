@@ -55,6 +55,22 @@ def read_delimited(
     return reader.option("inferSchema", True).csv(path)
 
 
+def read_delimited_tables(
+    spark: SparkSession,
+    paths: dict[str, str],
+    sep: str = "|",
+    schemas: dict[str, T.StructType | str] | None = None,
+    timestamp_format: str | None = "yyyy-MM-dd",
+) -> dict[str, DataFrame]:
+    """Read a named set of delimited files with shared options, e.g. a fact
+    log and its dimensions; tables without a declared schema are inferred."""
+    schemas = schemas or {}
+    return {
+        name: read_delimited(spark, path, sep=sep, schema=schemas.get(name), timestamp_format=timestamp_format)
+        for name, path in paths.items()
+    }
+
+
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """One row per line, column ``value``; blank lines are kept."""
     return spark.read.text(path)

@@ -93,3 +93,28 @@ def test_text_scan_keeps_blank_lines_and_glob(spark, scratch):
             f.write(body)
     assert [r["value"] for r in read_text(spark, os.path.join(scratch, "a.txt")).collect()] == ["one", "", "two"]
     assert read_text_glob(spark, os.path.join(scratch, "*.txt")).count() == 4
+
+
+def test_star_schema_from_delimited_files(spark, scratch):
+    from tessera.plans.broadcast.core import LOG_SCHEMA, commercial_measures, star_join
+    from tessera.sources import read_delimited_tables
+
+    # Made-up pipe-delimited log and dimensions.
+    files = {
+        "log": "BroadcastLogID|LogServiceID|LogDate|SequenceNO|AudienceTargetAgeID|CategoryID|ClosedCaptionID|"
+               "ProgramClassID|ProgramTitle|Duration|StartTime|EndTime|ProductionNO|LogEntryTs\n"
+               "1|7|2021-09-01|1||1||1|News|00:00:30.0000000|10:00:00|10:00:30||2021-09-01 11:00:00\n"
+               "2|7|2021-09-01|2||1||2|Film|00:01:30.0000000|10:00:30|10:02:00||2021-09-01 11:00:00\n",
+        "ids": "LogIdentifierID|LogServiceID|PrimaryFG\nCHAN|7|1\n",
+        "cats": "CategoryID|CategoryCD|EnglishDescription\n1|010|General\n",
+        "classes": "ProgramClassID|ProgramClassCD|EnglishDescription\n1|COM |Commercial\n2|MOV|Movie\n",
+    }
+    paths = {}
+    for name, body in files.items():
+        paths[name] = os.path.join(scratch, name + ".csv")
+        with open(paths[name], "w") as f:
+            f.write(body)
+    t = read_delimited_tables(spark, paths, schemas={"log": LOG_SCHEMA})
+    assert dict(t["cats"].dtypes)["CategoryCD"] == "int"  # inference turns the code 010 into 10
+    ratio = commercial_measures(star_join(t["log"], t["ids"], t["cats"], t["classes"]), ["LogIdentifierID"]).first()
+    assert (ratio["duration_commercial"], ratio["duration_total"], ratio["commercial_ratio"]) == (30, 120, 0.25)
