@@ -4,6 +4,7 @@ import glob
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import duckdb_over
@@ -150,7 +151,6 @@ def test_airports_load_is_idempotent(spark, sf001, scratch):
 def test_text_outputs(spark, sf001, scratch):
     out = os.path.join(scratch, "hosts")
     hosts = weblogs.common_hosts(spark, sf001, output=out)
-    assert sorted(open(p).read() for p in glob.glob(os.path.join(out, "part-*"))) is not None
     assert sorted(spark.read.text(out).collect()) == sorted(hosts.select(F.col("host").alias("value")).collect())
     jout = os.path.join(scratch, "json")
     airports.airports_in_country_json(spark, sf001, output=jout)
@@ -161,8 +161,5 @@ def test_sum_numbers_fails_on_a_bad_token(spark, scratch):
     path = os.path.join(scratch, "number_lines.parquet")
     # Made-up number lines: padded tokens, an empty field, then a bad token.
     spark.createDataFrame([(1, "  2\t\t  3"), (2, "x")], "line_id long, line string").write.parquet(path)
-    import pytest
-    from pyspark.errors import PySparkException
-
-    with pytest.raises((PySparkException, Exception)):
+    with pytest.raises(Exception, match="not an integer token"):
         numbers.sum_numbers(spark, scratch).collect()

@@ -90,7 +90,10 @@ def test_exact_percentiles_match_definition(spark):
         vs = sorted(v for v in col if v is not None)
         if not vs:
             return (None, None, None, None)
-        pick = lambda p: vs[max(1, math.ceil(p * len(vs) - 1e-12)) - 1]
+
+        def pick(p):
+            return vs[max(1, math.ceil(p * len(vs) - 1e-12)) - 1]
+
         return (vs[0], pick(0.1), pick(0.9), vs[-1])
 
     assert got["a"] == definition(values)
