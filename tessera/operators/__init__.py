@@ -6,8 +6,9 @@ from tessera.operators.profiling import describe_columns, exact_percentiles
 from tessera.operators.ranking import top_k, top_k_per_group
 from tessera.operators.sampling import keyed_poisson_sample, poisson_cdf, poisson_sample
 from tessera.operators.sequences import (
+    bucketed_neighbour,
+    bucketed_prefix_sum,
     epoch_seconds_ntz,
-    next_in_group,
     overlapping_pair_counts,
     run_starts,
     sessions,
@@ -17,13 +18,14 @@ __all__ = [
     "DEFAULT_BROADCAST_ROWS",
     "bounded_broadcast",
     "bounded_broadcasts",
+    "bucketed_neighbour",
+    "bucketed_prefix_sum",
     "describe_columns",
     "epoch_seconds_ntz",
     "exact_percentiles",
     "keyed_poisson_sample",
     "latest_per_key",
     "lookup_join",
-    "next_in_group",
     "overlapping_pair_counts",
     "pivot_sums",
     "poisson_cdf",

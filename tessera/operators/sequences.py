@@ -63,25 +63,19 @@ def sessions(
     )
 
 
-def next_in_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column], *cols: str) -> DataFrame:
-    """Add ``next_<col>`` for each column: its value on the following row of
-    the group in the given order (NULL on the last row)."""
-    w = Window.partitionBy(*groups).orderBy(*order)
-    for c in cols:
-        df = df.withColumn(f"next_{c}", F.lead(c).over(w))
-    return df
-
-
-def run_starts(df: DataFrame, groups: Sequence[str], order: Sequence[Column], flag: str) -> DataFrame:
+def run_starts(
+    df: DataFrame, groups: Sequence[str], bucket: str, order: Sequence[str], flag: str
+) -> DataFrame:
     """Add ``run_start``: 1 where ``flag`` is true and the previous row of the
-    group (in order) is not, i.e. the first row of each maximal run."""
-    w = Window.partitionBy(*groups).orderBy(*order)
-    prev = F.coalesce(F.lag(flag).over(w), F.lit(False))
-    return df.withColumn("run_start", (F.col(flag) & ~prev).cast("int"))
+    group (in ``order``) is not, i.e. the first row of each maximal run.
+    ``bucket`` splits groups as in :func:`bucketed_neighbour`."""
+    with_prev = bucketed_neighbour(df, groups, bucket, order, [flag], direction="prev")
+    prev = F.coalesce(F.col(f"prev_{flag}"), F.lit(False))
+    return with_prev.withColumn("run_start", (F.col(flag) & ~prev).cast("int")).drop(f"prev_{flag}")
 
 
 def overlapping_pair_counts(
-    df: DataFrame, groups: Sequence[str], start: str, end: str, ident: str
+    df: DataFrame, groups: Sequence[str], start: str, end: str, ident: str, bucket_width: int = 600
 ) -> DataFrame:
     """Per group, the number of intervals and of unordered pairs of intervals
     ``[start, end)`` that intersect, by a sweep over start and end events.
@@ -89,16 +83,97 @@ def overlapping_pair_counts(
     When an interval starts, every interval already open overlaps it, so the
     pair count is the sum over starts of the open count; ends sort before
     starts at the same instant because touching intervals do not overlap.
-    No pair is ever materialised.
+    The open count is a running sum split into time buckets of
+    ``bucket_width`` (see :func:`bucketed_prefix_sum`), and no pair is ever
+    materialised. Intervals without a start are counted but overlap nothing.
     """
-    starts = df.select(*groups, F.col(start).alias("_t"), F.lit(1).alias("_kind"), F.col(ident).alias("_id"))
-    ends = df.select(*groups, F.col(end).alias("_t"), F.lit(0).alias("_kind"), F.col(ident).alias("_id"))
-    w = Window.partitionBy(*groups).orderBy("_t", "_kind", "_id").rowsBetween(Window.unboundedPreceding, 0)
-    delta = F.when(F.col("_kind") == 1, 1).otherwise(-1)
-    swept = starts.unionByName(ends).withColumn("_open", F.sum(delta).over(w))
-    return swept.groupBy(*groups).agg(
-        F.sum(F.when(F.col("_kind") == 1, 1).otherwise(0)).cast("bigint").alias("entries"),
-        F.coalesce(F.sum(F.when(F.col("_kind") == 1, F.col("_open") - 1)), F.lit(0)).cast("bigint").alias(
-            "overlapping_pairs"
-        ),
+    placed = df.where(F.col(start).isNotNull() & F.col(end).isNotNull())
+    starts = placed.select(*groups, F.col(start).alias("_t"), F.lit(1).alias("_kind"), F.col(ident).alias("_id"))
+    ends = placed.select(*groups, F.col(end).alias("_t"), F.lit(0).alias("_kind"), F.col(ident).alias("_id"))
+    events = (
+        starts.unionByName(ends)
+        .withColumn("_delta", F.when(F.col("_kind") == 1, 1).otherwise(-1))
+        .withColumn("_bucket", F.floor(F.col("_t") / bucket_width))
+    )
+    swept = bucketed_prefix_sum(events, groups, "_bucket", ["_t", "_kind", "_id"], "_delta", "_open")
+    pairs = swept.where(F.col("_kind") == 1).groupBy(*groups).agg(F.sum(F.col("_open") - 1).alias("_pairs"))
+    entries = df.groupBy(*groups).agg(F.count("*").alias("entries"))
+    return entries.join(pairs, list(groups), "left").select(
+        *groups, "entries", F.coalesce(F.col("_pairs"), F.lit(0)).cast("bigint").alias("overlapping_pairs")
+    )
+
+
+def bucketed_prefix_sum(
+    df: DataFrame, groups: Sequence[str], bucket: str, order: Sequence[str], value: str, out: str
+) -> DataFrame:
+    """Running sum of ``value`` over each group in ``order`` (the current row
+    included), computed without ranking a whole group in one task.
+
+    ``bucket`` must never decrease along ``order`` within a group, and
+    ``order`` must be a total order. Sums run within (group, bucket); each
+    bucket then adds the total of the group's earlier buckets. The bucket
+    totals are read off the last row of each bucket in the same windowed
+    pass, giving a per-bucket table far smaller than the data.
+    """
+    keys = [*groups, bucket]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    local = (
+        df.withColumn("_local", F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_last", F.lead(F.lit(1)).over(w).isNull())
+    )
+    earlier = Window.partitionBy(*groups).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        local.where("_last")
+        .select(*keys, F.col("_local").alias("_bucket_total"))
+        .withColumn("_offset", F.coalesce(F.sum("_bucket_total").over(earlier), F.lit(0)))
+        .drop("_bucket_total")
     )
+    return (
+        local.join(offsets, keys)
+        .withColumn(out, F.col("_local") + F.col("_offset"))
+        .drop("_local", "_offset", "_last")
+    )
+
+
+def bucketed_neighbour(
+    df: DataFrame,
+    groups: Sequence[str],
+    bucket: str,
+    order: Sequence[str],
+    cols: Sequence[str],
+    direction: str = "next",
+) -> DataFrame:
+    """Add ``next_<c>`` (or ``prev_<c>``) for each column: its value on the
+    following (preceding) row of the group in ``order``, NULL at the end.
+
+    ``bucket`` must never decrease along ``order`` within a group, and
+    ``order`` must be a total order. Neighbours are found within
+    (group, bucket). A bucket's last (first) row takes the first (last) row
+    of the group's next (previous) non-empty bucket; those edge rows are
+    picked out in the same windowed pass and passed along a per-bucket
+    table, so no whole group is ranked in one task.
+    """
+    forward = direction == "next"
+    prefix = "next_" if forward else "prev_"
+    keys = [*groups, bucket]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    shift, other = (F.lead, F.lag) if forward else (F.lag, F.lead)
+    out = df
+    for c in cols:
+        out = out.withColumn(f"_{prefix}{c}", shift(c).over(w))
+    out = out.withColumn("_has", shift(F.lit(1)).over(w).isNotNull()).withColumn(
+        "_edge", other(F.lit(1)).over(w).isNull()
+    )
+    across = Window.partitionBy(*groups).orderBy(bucket)
+    carry = (
+        out.where("_edge")
+        .select(*keys, F.struct(*[F.col(c).alias(c) for c in cols]).alias("_row"))
+        .withColumn("_carry", shift("_row").over(across))
+        .drop("_row")
+    )
+    joined = out.join(carry, keys)
+    for c in cols:
+        joined = joined.withColumn(
+            f"{prefix}{c}", F.when(F.col("_has"), F.col(f"_{prefix}{c}")).otherwise(F.col("_carry")[c])
+        ).drop(f"_{prefix}{c}")
+    return joined.drop("_has", "_edge", "_carry")

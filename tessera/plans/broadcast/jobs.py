@@ -7,8 +7,8 @@ from tessera.operators import (
     bounded_broadcast,
     describe_columns,
     exact_percentiles,
+    bucketed_neighbour,
     latest_per_key,
-    next_in_group,
     overlapping_pair_counts,
     pivot_sums,
     rollup_with_level,
@@ -317,20 +317,29 @@ def duration_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy: in
 
 # --- schedules: latest version of each entry -----------------------------------
 
-def latest_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest recorded version of each entry."""
-    return latest_per_key(read_log(spark, tables_dir), ["BroadcastLogID"], "LogEntryTs")
+def latest_entries(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Latest recorded version of each entry, optionally only some columns
+    (selected before the dedup, so the scan and the shuffle stay narrow)."""
+    log = read_log(spark, tables_dir)
+    if columns:
+        log = log.select("BroadcastLogID", "LogEntryTs", *[c for c in columns if c not in ("BroadcastLogID", "LogEntryTs")])
+    return latest_per_key(log, ["BroadcastLogID"], "LogEntryTs")
 
 
 def schedule_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seconds between each entry's end and the next entry's start on the
-    same service and day (negative for an overlap)."""
-    latest = latest_entries(spark, tables_dir).select(
-        "BroadcastLogID", "LogServiceID", "LogDate", "StartTime", "EndTime"
+    same service and day (negative for an overlap).
+
+    Successors are found within ten-minute slots of StartTime (its first
+    four characters, which sort with it) and carried across slots, so even
+    a service-day holding much of the log is split over many tasks.
+    """
+    latest = latest_entries(spark, tables_dir, "LogServiceID", "LogDate", "StartTime", "EndTime").withColumn(
+        "_slot", F.substring("StartTime", 1, 4)
     )
-    nxt = next_in_group(
-        latest, ["LogServiceID", "LogDate"], [F.col("StartTime"), F.col("BroadcastLogID")],
-        "BroadcastLogID", "StartTime",
+    nxt = bucketed_neighbour(
+        latest, ["LogServiceID", "LogDate"], "_slot", ["StartTime", "BroadcastLogID"],
+        ["BroadcastLogID", "StartTime"],
     )
     return nxt.where(F.col("next_BroadcastLogID").isNotNull()).select(
         "BroadcastLogID",
@@ -343,7 +352,9 @@ def schedule_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def overlapping_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of entries whose airtime overlaps on the same service and day."""
-    latest = with_duration(latest_entries(spark, tables_dir)).where(_ds().isNotNull() & (_ds() != 0))
+    latest = with_duration(
+        latest_entries(spark, tables_dir, "LogServiceID", "LogDate", "StartTime", "Duration")
+    ).where(_ds().isNotNull() & (_ds() != 0))
     spans = latest.select(
         "LogServiceID",
         "LogDate",
@@ -354,13 +365,21 @@ def overlapping_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return overlapping_pair_counts(spans, ["LogServiceID", "LogDate"], "_start", "_end", "BroadcastLogID")
 
 
-def commercial_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Commercial breaks (runs of consecutive commercial entries) per service and day."""
-    latest = _with_class_code(spark, tables_dir, with_duration(latest_entries(spark, tables_dir)))
-    flagged = latest.withColumn("_commercial", F.coalesce(is_commercial(), F.lit(False)))
-    runs = run_starts(
-        flagged, ["LogServiceID", "LogDate"], [F.col("SequenceNO"), F.col("BroadcastLogID")], "_commercial"
+def commercial_breaks(spark: SparkSession, tables_dir: str, slot_size: int = 64) -> DataFrame:
+    """Commercial breaks (runs of consecutive commercial entries) per service
+    and day. Runs are detected within slots of ``slot_size`` sequence numbers
+    and joined across slots, so no service-day is ranked in one task."""
+    latest = _with_class_code(
+        spark,
+        tables_dir,
+        with_duration(
+            latest_entries(spark, tables_dir, "LogServiceID", "LogDate", "SequenceNO", "ProgramClassID", "Duration")
+        ),
+    )
+    flagged = latest.withColumn("_commercial", F.coalesce(is_commercial(), F.lit(False))).withColumn(
+        "_slot", F.floor(F.col("SequenceNO") / slot_size)
     )
+    runs = run_starts(flagged, ["LogServiceID", "LogDate"], "_slot", ["SequenceNO", "BroadcastLogID"], "_commercial")
     return runs.groupBy("LogServiceID", "LogDate").agg(
         F.sum("run_start").cast("bigint").alias("breaks"),
         F.count(F.when(F.col("_commercial"), 1)).alias("commercial_entries"),

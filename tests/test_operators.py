@@ -182,3 +182,45 @@ def test_pairs_within_match_brute_force(spark):
     )
     want = {(r["id"], r["other"]) for r in cross.where(F.col("d") <= 300.0).collect()}
     assert got == want and len(want) > 0
+
+
+def _sequence_rows(seed):
+    rng = random.Random(seed)
+    rows = []
+    for i in range(3000):
+        g = "hot" if rng.random() < 0.7 else f"g{rng.randint(0, 5)}"
+        o = rng.randint(0, 2000)
+        rows.append((g, o, i, rng.randint(-3, 3), rng.random() < 0.5))
+    return rows
+
+
+def test_bucketed_neighbours_match_plain_windows(spark):
+    from tessera.operators import bucketed_neighbour
+
+    rows = _sequence_rows(19)
+    df = spark.createDataFrame(rows, "g string, o int, id int, v int, f boolean").withColumn(
+        "b", F.floor(F.col("o") / 97)
+    )
+    for direction in ("next", "prev"):
+        got = bucketed_neighbour(df, ["g"], "b", ["o", "id"], ["id", "f"], direction=direction)
+        got = {r["id"]: (r[f"{direction}_id"], r[f"{direction}_f"]) for r in got.collect()}
+        pdf = pd.DataFrame(rows, columns=["g", "o", "id", "v", "f"]).sort_values(["g", "o", "id"])
+        step = -1 if direction == "next" else 1
+        pdf["n_id"] = pdf.groupby("g")["id"].shift(step)
+        pdf["n_f"] = pdf.groupby("g")["f"].shift(step)
+        want = {r.id: (None if pd.isna(r.n_id) else int(r.n_id), None if pd.isna(r.n_f) else bool(r.n_f))
+                for r in pdf.itertuples()}
+        assert got == want
+
+
+def test_bucketed_prefix_sum_matches_running_sum(spark):
+    from tessera.operators import bucketed_prefix_sum
+
+    rows = _sequence_rows(23)
+    df = spark.createDataFrame(rows, "g string, o int, id int, v int, f boolean").withColumn(
+        "b", F.floor(F.col("o") / 50)
+    )
+    got = {r["id"]: r["run"] for r in bucketed_prefix_sum(df, ["g"], "b", ["o", "id"], "v", "run").collect()}
+    pdf = pd.DataFrame(rows, columns=["g", "o", "id", "v", "f"]).sort_values(["g", "o", "id"])
+    pdf["run"] = pdf.groupby("g")["v"].cumsum()
+    assert got == dict(zip(pdf["id"], pdf["run"]))
