@@ -87,7 +87,8 @@ def test_preview_rows_come_from_the_log(spark, sf001):
 
 def test_classifier_beats_majority_on_held_out_entries(spark, sf001):
     scored = learning.commercial_entry_classifier(spark, sf001)
-    rows = scored.select("label", "prediction").collect()
+    assert scored.count() == broadcast.read_log(spark, sf001).count()
+    rows = scored.where(F.col("held_out") & F.col("label").isNotNull()).select("label", "prediction").collect()
     accuracy = sum(r["label"] == r["prediction"] for r in rows) / len(rows)
     majority = max(sum(r["label"] for r in rows), sum(1 - r["label"] for r in rows)) / len(rows)
     assert accuracy > majority
