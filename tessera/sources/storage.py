@@ -30,11 +30,16 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    """Write Parquet; by default a rerun replaces the previous output."""
-    writer = df.write.mode(mode)
+    """Write Parquet; by default a rerun replaces the previous output.
+
+    A partitioned write is first rebalanced on the partition columns, so
+    each partition gets few files rather than one per task; AQE still splits
+    a partition value that holds much of the data.
+    """
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode(mode).parquet(path)
 
 
 def write_quarantine(rejected: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -93,3 +98,28 @@ class VersionedTable:
             F.lit(version).alias("version"), F.lit(data_path).alias("data"), F.lit(batch).alias("batch")
         )
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/v{version:08d}")
+
+
+class BatchLedger:
+    """Records which named batches a job has fully applied.
+
+    A batch is recorded only after its output is committed, so a stop in
+    between makes the batch run again; outputs must therefore be idempotent
+    per batch (overwrite a partition, or merge by key).
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.path = f"{root.rstrip('/')}/_ledger"
+
+    def done(self) -> set[str]:
+        log = read_if_exists(self.spark, self.path, "json", recursive=True)
+        if log is None:
+            return set()
+        # One small row per applied batch.
+        return {row["batch"] for row in log.select("batch").collect()}
+
+    def record(self, *batches: str) -> None:
+        rows = self.spark.createDataFrame([(b,) for b in batches], "batch string")
+        rows.coalesce(1).write.mode("errorifexists").json(f"{self.path}/{uuid.uuid4().hex}")
+

@@ -11,8 +11,8 @@ from tessera.operators import epoch_seconds_ntz, latest_per_key, sum_or_zero
 from tessera.plans.broadcast.core import commercial_measures, read_dimension, read_log, star_join, with_duration
 from tessera.plans.weblogs.jobs import epoch_to_ntz, parse_lines
 from tessera.sources import load_table, scratch_dir, stream_table
-from tessera.sources.storage import VersionedTable
-from tessera.streaming.ledger import BatchLedger
+from tessera.sources.storage import BatchLedger, VersionedTable
+from tessera.streaming.keyed import KeyedTable
 
 
 def publish_stream(
@@ -208,24 +208,18 @@ def broadcast_log_upsert(
     """Merge delivered log rows into a table keyed by BroadcastLogID where
     the latest recorded version (largest LogEntryTs) wins.
 
-    Deliveries are the monthly batches of LogEntryTs. Each merge unions the
-    table with the batch, keeps the latest row per id and commits a new
-    version with the batch name; a replayed batch is skipped, and merging the
-    same rows again would change nothing anyway.
+    Deliveries are the monthly batches of LogEntryTs. The table is stored by
+    LogDate (see :class:`KeyedTable`), so a merge rewrites only the days its
+    rows belong to; batches already merged are skipped, and merging the same
+    rows again would change nothing anyway.
     """
     state = _state(spark, state_dir, "broadcast_log_upsert")
-    table = VersionedTable(spark, f"{state}/table")
+    table = KeyedTable(spark, f"{state}/table", ["BroadcastLogID"], "LogEntryTs", partition_of="LogDate")
     log = read_log(spark, tables_dir)
-    done = table.processed_batches()
     for batch in batches or _month_batches(log, "LogEntryTs"):
-        if batch in done:
-            continue
-        rows = log.where(F.date_format("LogEntryTs", "yyyy-MM") == batch)
-        current = table.current()
-        merged = rows if current is None else current.unionByName(rows)
-        table.commit(latest_per_key(merged, ["BroadcastLogID"], "LogEntryTs"), batch)
+        table.merge(log.where(F.date_format("LogEntryTs", "yyyy-MM") == batch), batch)
     current = table.current()
-    return current if current is not None else log.limit(0)
+    return log.limit(0) if current is None else current.select(*log.columns)
 
 
 def web_log_daily_ingest(
@@ -252,8 +246,12 @@ def web_log_daily_ingest(
         rows = lines.where(F.col("log_day").isin([F.lit(d).cast("date") for d in delivery]))
         accepted, rejected = parse_lines(rows)
         for df, name in ((accepted, "requests"), (rejected, "quarantine")):
-            df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("log_day").parquet(
-                f"{state}/{name}"
+            (
+                df.hint("rebalance", "log_day")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("log_day")
+                .parquet(f"{state}/{name}")
             )
         ledger.record(*delivery)
     table = f"{state}/requests"
