@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import LETTERS, LETTERS_AND_APOSTROPHE, words
 from tessera.operators import top_k, top_k_per_group
-from tessera.sources import load_table, write_csv
+from tessera.sources import load_table, read_text, read_text_glob, write_csv
 
 # Default book for the single-book jobs.
 DEFAULT_BOOK = "bk00_00000.txt"
@@ -28,34 +28,50 @@ def word_counts(lines: DataFrame, letters: str = LETTERS_AND_APOSTROPHE, by: tup
     return exploded.groupBy(*by, "word").count()
 
 
-def _book(spark: SparkSession, tables_dir: str, book: str) -> DataFrame:
+def _book(spark: SparkSession, tables_dir: str, book: str, text_path: str | None = None) -> DataFrame:
+    """Lines of one book: from the lines table, or from a text file."""
+    if text_path:
+        return read_text(spark, text_path)
     return _lines(spark, tables_dir).where(F.col("book") == book).select("value")
 
 
 def word_count_book(
-    spark: SparkSession, tables_dir: str, book: str = DEFAULT_BOOK, output: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    book: str = DEFAULT_BOOK,
+    output: str | None = None,
+    text_path: str | None = None,
 ) -> DataFrame:
     """Word frequencies of one book, words being leading runs of a-z; with
-    ``output`` also written, unsorted, as header-less CSV."""
-    result = word_counts(_book(spark, tables_dir, book), LETTERS)
+    ``output`` also written, unsorted, as header-less CSV. With
+    ``text_path`` the book is read from that text file."""
+    result = word_counts(_book(spark, tables_dir, book, text_path), LETTERS)
     if output:
         write_csv(result, output)
     return result
 
 
 def word_count_book_apostrophes(
-    spark: SparkSession, tables_dir: str, book: str = DEFAULT_BOOK, output: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    book: str = DEFAULT_BOOK,
+    output: str | None = None,
+    text_path: str | None = None,
 ) -> DataFrame:
     """As :func:`word_count_book`, keeping apostrophes so contractions survive."""
-    result = word_counts(_book(spark, tables_dir, book), LETTERS_AND_APOSTROPHE)
+    result = word_counts(_book(spark, tables_dir, book, text_path), LETTERS_AND_APOSTROPHE)
     if output:
         write_csv(result, output)
     return result
 
 
-def word_count_corpus(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Word frequencies pooled over every book."""
-    result = word_counts(_lines(spark, tables_dir).select("value"))
+def word_count_corpus(
+    spark: SparkSession, tables_dir: str, output: str | None = None, pattern: str | None = None
+) -> DataFrame:
+    """Word frequencies pooled over every book; with ``pattern``, over every
+    text file matching that glob, read as one set of lines."""
+    lines = read_text_glob(spark, pattern) if pattern else _lines(spark, tables_dir).select("value")
+    result = word_counts(lines)
     if output:
         write_csv(result, output)
     return result

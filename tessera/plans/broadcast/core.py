@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from tessera.functions import duration_seconds, safe_ratio
 from tessera.operators import bounded_broadcasts, sum_or_zero, sum_where
+from tessera.sources import read_delimited_tables
 
 # Programme-class codes that count as commercial airtime (compared after trim).
 COMMERCIAL_CODES = ("COM", "PRC", "PGI", "PRO", "LOC", "SPO", "MER", "SOL")
@@ -87,13 +88,21 @@ def star_join(log: DataFrame, identifiers: DataFrame, categories: DataFrame, cla
     )
 
 
-def joined_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star_join(
-        read_log(spark, tables_dir),
-        read_dimension(spark, tables_dir, "log_identifiers"),
-        read_dimension(spark, tables_dir, "categories"),
-        read_dimension(spark, tables_dir, "program_classes"),
-    )
+# Names of the log and its dimensions, as tables or as files.
+STAR_TABLES = ("broadcast_logs", "log_identifiers", "categories", "program_classes")
+
+
+def joined_log(spark: SparkSession, tables_dir: str, files: dict[str, str] | None = None) -> DataFrame:
+    """The star join over the tables under ``tables_dir`` or, with ``files``
+    (a path for each of :data:`STAR_TABLES`), over pipe-delimited files
+    with headers: the log against its declared schema, so Duration stays
+    text, and the dimensions with inferred types."""
+    if files:
+        t = read_delimited_tables(spark, {n: files[n] for n in STAR_TABLES}, schemas={"broadcast_logs": LOG_SCHEMA})
+    else:
+        t = {"broadcast_logs": read_log(spark, tables_dir)}
+        t.update({n: read_dimension(spark, tables_dir, n) for n in STAR_TABLES[1:]})
+    return star_join(t["broadcast_logs"], t["log_identifiers"], t["categories"], t["program_classes"])
 
 
 def commercial_measures(joined: DataFrame, keys: Sequence[str]) -> DataFrame:

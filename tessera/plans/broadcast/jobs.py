@@ -39,16 +39,21 @@ def _ds() -> "F.Column":
 # --- channel commercial share -------------------------------------------------
 
 def commercial_ratio(
-    spark: SparkSession, tables_dir: str, output: str | None = None, n_files: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    n_files: int | None = None,
+    files: dict[str, str] | None = None,
 ) -> DataFrame:
     """Share of each channel's logged airtime that is commercial.
 
     Star join of the log with its three dimensions, then per channel
     identifier the commercial and total seconds and their ratio. With
     ``output`` the result is also written as header-less CSV, failing if the
-    folder exists; ``n_files`` caps the number of files.
+    folder exists; ``n_files`` caps the number of files. With ``files`` the
+    log and dimensions are read from pipe-delimited files instead of tables.
     """
-    result = commercial_measures(joined_log(spark, tables_dir), ["LogIdentifierID"])
+    result = commercial_measures(joined_log(spark, tables_dir, files), ["LogIdentifierID"])
     if output:
         write_csv(result, output, n_files=n_files)
     return result

@@ -3,13 +3,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import pivot_sums, rollup_with_level, top_k
-from tessera.sources import load_table, write_quarantine, write_table
+from tessera.sources import load_table, read_csv_inferred, write_quarantine, write_table
 
 # Colour columns of the per-state colour table, in output order.
 STANDARD_COLORS = ("Yellow", "Blue", "Red", "Green", "Orange", "Brown")
 
 
-def _tallies(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _tallies(spark: SparkSession, tables_dir: str, csv_path: str | None = None) -> DataFrame:
+    """The tallies table, or, with ``csv_path``, a comma CSV file with a
+    header whose types are inferred."""
+    if csv_path:
+        return read_csv_inferred(spark, csv_path).select("State", "Color", "Count")
     return load_table(spark, tables_dir, "candy_counts", "State", "Color", "Count")
 
 
@@ -25,14 +29,16 @@ def top_totals(tallies: DataFrame, k: int) -> DataFrame:
     )
 
 
-def candy_totals(spark: SparkSession, tables_dir: str, k: int = 60) -> DataFrame:
-    """The k largest (State, Color) totals."""
-    return top_totals(_tallies(spark, tables_dir), k)
+def candy_totals(spark: SparkSession, tables_dir: str, k: int = 60, csv_path: str | None = None) -> DataFrame:
+    """The k largest (State, Color) totals (of a CSV file, with ``csv_path``)."""
+    return top_totals(_tallies(spark, tables_dir, csv_path), k)
 
 
-def candy_totals_for_state(spark: SparkSession, tables_dir: str, state: str = "CA", k: int = 10) -> DataFrame:
+def candy_totals_for_state(
+    spark: SparkSession, tables_dir: str, state: str = "CA", k: int = 10, csv_path: str | None = None
+) -> DataFrame:
     """The k largest colour totals of one state (matched exactly)."""
-    return top_totals(_tallies(spark, tables_dir).where(F.col("State") == state), k)
+    return top_totals(_tallies(spark, tables_dir, csv_path).where(F.col("State") == state), k)
 
 
 def candy_group_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import integer_token, is_integer_token, tab_fields
-from tessera.sources import load_table
+from tessera.sources import load_table, read_text
 
 
-def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _lines(spark: SparkSession, tables_dir: str, text_path: str | None = None) -> DataFrame:
+    """Number lines from the table, or from a text file (ids in file order
+    are then not defined, so ``line_id`` is NULL)."""
+    if text_path:
+        return read_text(spark, text_path).select(F.lit(None).cast("bigint").alias("line_id"), F.col("value").alias("line"))
     return load_table(spark, tables_dir, "number_lines", "line_id", "line")
 
 
@@ -32,10 +36,11 @@ def number_line_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_checks(_lines(spark, tables_dir))
 
 
-def sum_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sum_numbers(spark: SparkSession, tables_dir: str, text_path: str | None = None) -> DataFrame:
     """Sum of all integers; empty tokens are skipped and any other token that
-    is not an integer fails the job. NULL when there is no token."""
-    checked = line_checks(_lines(spark, tables_dir))
+    is not an integer fails the job. NULL when there is no token. With
+    ``text_path`` the lines come from that text file."""
+    checked = line_checks(_lines(spark, tables_dir, text_path))
     line_total = F.when(
         F.col("bad_fields") > 0,
         F.raise_error(F.concat(F.lit("not an integer token in line "), F.col("line_id").cast("string"))),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import first_field, integer_token, tab_fields
 from tessera.operators import keyed_poisson_sample, poisson_sample, sessions, top_k
-from tessera.sources import load_table, write_quarantine, write_table, write_text
+from tessera.sources import load_table, read_text, write_quarantine, write_table, write_text
 
 # Default days for the two-day jobs.
 DEFAULT_DAY_A = "2022-05-01"
@@ -87,9 +87,16 @@ def web_log_parse(
 
 # --- two-day set operations and samples ---------------------------------------
 
-def _day_hosts(spark: SparkSession, tables_dir: str, day: str) -> DataFrame:
-    lines = _lines(spark, tables_dir).where(F.col("log_day") == F.lit(day).cast("date"))
-    return lines.select(first_field("line").alias("host"))
+def _day_lines(spark: SparkSession, tables_dir: str, day: str, text_path: str | None = None) -> DataFrame:
+    """One day's lines, in column ``line``: from the lines table, or from
+    that day's text file."""
+    if text_path:
+        return read_text(spark, text_path).select(F.col("value").alias("line"))
+    return _lines(spark, tables_dir).where(F.col("log_day") == F.lit(day).cast("date")).select("line")
+
+
+def _day_hosts(spark: SparkSession, tables_dir: str, day: str, text_path: str | None = None) -> DataFrame:
+    return _day_lines(spark, tables_dir, day, text_path).select(first_field("line").alias("host"))
 
 
 def common_hosts(
@@ -98,10 +105,13 @@ def common_hosts(
     day_a: str = DEFAULT_DAY_A,
     day_b: str = DEFAULT_DAY_B,
     output: str | None = None,
+    path_a: str | None = None,
+    path_b: str | None = None,
 ) -> DataFrame:
     """Distinct hosts seen on both days, except the header token; with
-    ``output`` written as a text folder, one host per line."""
-    both = _day_hosts(spark, tables_dir, day_a).intersect(_day_hosts(spark, tables_dir, day_b))
+    ``output`` written as a text folder, one host per line. ``path_a`` and
+    ``path_b`` read the two days from their own text files."""
+    both = _day_hosts(spark, tables_dir, day_a, path_a).intersect(_day_hosts(spark, tables_dir, day_b, path_b))
     result = both.where(F.col("host") != HEADER_HOST)
     if output:
         write_text(result, output)
@@ -126,12 +136,14 @@ def web_log_union_sample(
     fraction: float = 0.1,
     seed: int | None = None,
     output: str | None = None,
+    path_a: str | None = None,
+    path_b: str | None = None,
 ) -> DataFrame:
     """Poisson sample with replacement of the two days' data lines; with
-    ``output`` the sampled lines are written verbatim as text."""
-    lines = _lines(spark, tables_dir)
-    a = lines.where(F.col("log_day") == F.lit(day_a).cast("date")).select("line")
-    b = lines.where(F.col("log_day") == F.lit(day_b).cast("date")).select("line")
+    ``output`` the sampled lines are written verbatim as text. ``path_a``
+    and ``path_b`` read the two days from their own text files."""
+    a = _day_lines(spark, tables_dir, day_a, path_a)
+    b = _day_lines(spark, tables_dir, day_b, path_b)
     data = a.unionByName(b).where(~is_header())
     result = poisson_sample(data, fraction, seed)
     if output:

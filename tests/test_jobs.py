@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import duckdb_over
+from tests.compare import duckdb_over, same_rows
 from tessera.plans.airports import jobs as airports
 from tessera.plans.books import jobs as books
 from tessera.plans.broadcast import jobs as broadcast
@@ -164,3 +164,56 @@ def test_sum_numbers_fails_on_a_bad_token(spark, scratch):
     spark.createDataFrame([(1, "  2\t\t  3"), (2, "x")], "line_id long, line string").write.parquet(path)
     with pytest.raises(Exception, match="not an integer token"):
         numbers.sum_numbers(spark, scratch).collect()
+
+
+def _stage(df, path, fmt, **options):
+    writer = df.write.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    getattr(writer, fmt)(path, **options)
+    return path
+
+
+def test_jobs_read_raw_files_like_tables(spark, sf0001, scratch):
+    """Each job that reads a raw file format gives the same rows from files
+    written from the tables as from the tables themselves."""
+
+    def t(name):
+        return spark.read.parquet(os.path.join(sf0001, f"{name}.parquet"))
+
+    candy_csv = _stage(t("candy_counts"), os.path.join(scratch, "candy"), "csv", header=True)
+    assert same(candy.candy_totals(spark, sf0001, csv_path=candy_csv), candy.candy_totals(spark, sf0001))
+
+    airports_csv = _stage(t("airports"), os.path.join(scratch, "air"), "csv", header=False, quoteAll=True, escape='"')
+    assert same(airports.airports_in_country_json(spark, sf0001, csv_path=airports_csv),
+                airports.airports_in_country_json(spark, sf0001))
+    lines_txt = _stage(t("airport_lines").select("value"), os.path.join(scratch, "lines"), "text")
+    assert same(airports.airports_in_country_lines(spark, sf0001, text_path=lines_txt),
+                airports.airports_in_country_lines(spark, sf0001))
+
+    book = t("book_lines").where(F.col("book") == books.DEFAULT_BOOK).select("value")
+    book_txt = _stage(book, os.path.join(scratch, "book"), "text")
+    assert same(books.word_count_book(spark, sf0001, text_path=book_txt), books.word_count_book(spark, sf0001))
+    corpus = os.path.join(scratch, "corpus")
+    t("book_lines").withColumn("book", F.regexp_replace("book", r"\.txt$", "")).select("book", "value").write.partitionBy(
+        "book").text(corpus)
+    assert same(books.word_count_corpus(spark, sf0001, pattern=f"{corpus}/book=*/*.txt"),
+                books.word_count_corpus(spark, sf0001))
+
+    numbers_txt = _stage(t("number_lines").select("line"), os.path.join(scratch, "nums"), "text")
+    assert same(numbers.sum_numbers(spark, sf0001, text_path=numbers_txt), numbers.sum_numbers(spark, sf0001))
+
+    def day(d):
+        return t("web_log_lines").where(F.col("log_day") == F.lit(d).cast("date")).select("line")
+
+    a = _stage(day(weblogs.DEFAULT_DAY_A), os.path.join(scratch, "day_a"), "text")
+    b = _stage(day(weblogs.DEFAULT_DAY_B), os.path.join(scratch, "day_b"), "text")
+    assert same(weblogs.common_hosts(spark, sf0001, path_a=a, path_b=b), weblogs.common_hosts(spark, sf0001))
+
+    files = {name: _stage(t(name), os.path.join(scratch, name), "csv", sep="|", header=True)
+             for name in ("broadcast_logs", "log_identifiers", "categories", "program_classes")}
+    assert same(broadcast.commercial_ratio(spark, sf0001, files=files), broadcast.commercial_ratio(spark, sf0001))
+
+
+def same(a, b) -> bool:
+    ok, why = same_rows(a.collect(), b.collect())
+    assert ok, why
+    return ok
