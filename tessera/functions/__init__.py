@@ -17,6 +17,7 @@ from tessera.functions.text import (
     words,
 )
 from tessera.functions.geo import EARTH_RADIUS_KM, haversine_km
+from tessera.functions.times import epoch_seconds_ntz, epoch_to_ntz, truncate_ntz
 
 __all__ = [
     "EARTH_RADIUS_KM",
@@ -25,6 +26,8 @@ __all__ = [
     "clock_seconds",
     "duration_parts",
     "duration_seconds",
+    "epoch_seconds_ntz",
+    "epoch_to_ntz",
     "first_field",
     "has_balanced_quotes",
     "haversine_km",
@@ -36,5 +39,6 @@ __all__ = [
     "split_tokens",
     "strip_quotes",
     "tab_fields",
+    "truncate_ntz",
     "words",
 ]

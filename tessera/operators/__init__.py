@@ -8,7 +8,6 @@ from tessera.operators.sampling import keyed_poisson_sample, poisson_cdf, poisso
 from tessera.operators.sequences import (
     bucketed_neighbour,
     bucketed_prefix_sum,
-    epoch_seconds_ntz,
     overlapping_pair_counts,
     run_starts,
     sessions,
@@ -21,7 +20,6 @@ __all__ = [
     "bucketed_neighbour",
     "bucketed_prefix_sum",
     "describe_columns",
-    "epoch_seconds_ntz",
     "exact_percentiles",
     "keyed_poisson_sample",
     "latest_per_key",

@@ -5,13 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
-def epoch_seconds_ntz(ts: str) -> Column:
-    """Whole seconds since 1970-01-01 of a wall-clock (timestamp_ntz) value."""
-    return F.expr(f"timestampdiff(SECOND, {_EPOCH}, {ts})")
-
+from tessera.functions import epoch_seconds_ntz
 
 def sessions(
     df: DataFrame,

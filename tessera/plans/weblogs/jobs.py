@@ -7,7 +7,7 @@ by tabs; each day's file starts with a header line. Lines that start with
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions import first_field, integer_token, tab_fields
+from tessera.functions import epoch_to_ntz, first_field, integer_token, tab_fields, truncate_ntz
 from tessera.operators import keyed_poisson_sample, poisson_sample, sessions, top_k
 from tessera.sources import load_table, read_text, write_quarantine, write_table, write_text
 
@@ -27,11 +27,6 @@ def is_header(line: str = "line") -> Column:
     return c.startswith("host") & c.contains("bytes")
 
 
-def epoch_to_ntz(seconds: Column) -> Column:
-    """Epoch seconds as a UTC wall-clock timestamp, whatever the session zone."""
-    return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-
-
 def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw lines into typed requests and rejected lines with a reason.
 
@@ -180,7 +175,7 @@ def requests_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests and bytes per clock hour of the request's own time."""
     return (
         requests(spark, tables_dir)
-        .groupBy(F.date_trunc("hour", "request_ts").alias("hour_start"))
+        .groupBy(truncate_ntz("request_ts", 3600).alias("hour_start"))
         .agg(F.count("*").alias("requests"), F.coalesce(F.sum("bytes"), F.lit(0).cast("bigint")).alias("total_bytes"))
     )
 
@@ -238,7 +233,7 @@ def host_traffic_anomalies(
     """
     hourly = (
         requests(spark, tables_dir)
-        .groupBy("host", F.date_trunc("hour", "request_ts").alias("hour_start"))
+        .groupBy("host", truncate_ntz("request_ts", 3600).alias("hour_start"))
         .agg(F.count("*").alias("requests"))
     )
     centre = hourly.groupBy("host").agg(

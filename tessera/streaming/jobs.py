@@ -6,10 +6,10 @@ tables). Without it, a new folder under ``spark.checkpoint.dir`` is used.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions import LETTERS_AND_APOSTROPHE, words
-from tessera.operators import epoch_seconds_ntz, latest_per_key, sum_or_zero
+from tessera.functions import LETTERS_AND_APOSTROPHE, epoch_seconds_ntz, epoch_to_ntz, words
+from tessera.operators import sum_or_zero
 from tessera.plans.broadcast.core import commercial_measures, read_dimension, read_log, star_join, with_duration
-from tessera.plans.weblogs.jobs import epoch_to_ntz, parse_lines
+from tessera.plans.weblogs.jobs import parse_lines
 from tessera.sources import load_table, scratch_dir, stream_table
 from tessera.sources.storage import BatchLedger, VersionedTable
 from tessera.streaming.keyed import KeyedTable
