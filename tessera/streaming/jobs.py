@@ -25,15 +25,18 @@ def publish_stream(
     the published table.
 
     In ``complete`` mode each micro-batch replaces the published table with
-    the full current result; in ``append`` mode finalised rows are appended.
-    Progress and state live under ``<state_dir>/checkpoint``, so running
-    again with the same folder resumes instead of recounting.
+    the full current result; in ``append`` mode each micro-batch's finalised
+    rows go to their own ``batch=<id>`` folder. Either way a micro-batch that
+    is retried after a failure (``foreachBatch`` runs at least once)
+    replaces its own output instead of adding to it. Progress and state live
+    under ``<state_dir>/checkpoint``, so running again with the same folder
+    resumes instead of recounting.
     """
     table = f"{state_dir}/table"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        mode = "overwrite" if output_mode == "complete" else "append"
-        batch.write.mode(mode).parquet(table)
+        target = table if output_mode == "complete" else f"{table}/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(target)
 
     writer = (
         result.writeStream.outputMode(output_mode)
@@ -42,7 +45,11 @@ def publish_stream(
     )
     writer = writer.trigger(availableNow=True) if trigger_available_now else writer
     writer.start().awaitTermination()
-    return result.sparkSession.read.schema(result.schema).parquet(table)
+    reader = result.sparkSession.read.schema(result.schema)
+    if output_mode != "complete":
+        # Every batch folder, read with the result's schema even if none holds rows yet.
+        reader = reader.option("recursiveFileLookup", "true")
+    return reader.parquet(table)
 
 
 def _state(spark: SparkSession, state_dir: str | None, name: str) -> str:
