@@ -6,7 +6,7 @@ Counting is one explode and one hash aggregate with map-side combining, so a
 very common word costs one row per task before the shuffle.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import LETTERS, LETTERS_AND_APOSTROPHE, words
@@ -97,12 +97,17 @@ def word_tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """tf-idf of each word in each book: tf = count / words in the book,
     idf = ln(N / books containing the word), N = books with any word."""
     per_book = word_count_per_book(spark, tables_dir)
-    book_sizes = per_book.groupBy("book").agg(F.sum("count").alias("_book_words"))
+    # One row per book; the number of books rides along on every row of this
+    # small table, so the corpus is counted in the same pass as the words.
+    book_sizes = (
+        per_book.groupBy("book")
+        .agg(F.sum("count").alias("_book_words"))
+        .withColumn("_books", F.count("*").over(Window.partitionBy()))
+    )
     doc_freq = per_book.groupBy("word").agg(F.count("*").alias("_df"))
-    n_books = book_sizes.count()
     scored = per_book.join(book_sizes, "book").join(doc_freq, "word")
     tf = F.col("count") / F.col("_book_words")
-    idf = F.log(F.lit(float(n_books)) / F.col("_df")) if n_books else F.lit(None).cast("double")
+    idf = F.log(F.col("_books").cast("double") / F.col("_df"))
     return scored.select("book", "word", tf.alias("tf"), idf.alias("idf")).withColumn("tf_idf", F.col("tf") * F.col("idf"))
 
 

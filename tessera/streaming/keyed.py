@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import latest_per_key
-from tessera.sources.storage import BatchLedger, read_if_exists
+from tessera.sources.storage import BatchLedger, checkpoint_root, read_if_exists
 
 
 class KeyedTable:
@@ -39,6 +39,7 @@ class KeyedTable:
     def merge(self, batch: DataFrame, batch_id: str) -> None:
         if batch_id in self.ledger.done():
             return
+        checkpoint_root(self.spark)
         stored = self._stored()
         homes = batch.groupBy(*self.keys).agg(F.min(F.col(self.partition_of).cast("string")).alias(self.HOME))
         if stored is not None:
@@ -48,6 +49,8 @@ class KeyedTable:
             homes = homes.join(known, self.keys, "left").select(
                 *self.keys, F.coalesce("_stored", self.HOME).alias(self.HOME)
             )
+        # Used twice below (the partition list and the merge): computed once.
+        homes = homes.checkpoint()
         incoming = batch.join(homes, self.keys)
         # The home partitions this batch writes to: a short list.
         touched = [r[0] for r in homes.select(self.HOME).distinct().collect()]
