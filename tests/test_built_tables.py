@@ -112,3 +112,67 @@ def test_hourly_stream_counts_entries(spark, scratch, sf0001):
     assert got
     for r in got:
         assert 0 < r["entries"] <= exact[(r["LogServiceID"], pd.Timestamp(r["hour_start"]))]
+
+
+def _star_tables(spark, folder):
+    """Made-up log and dimensions: a commercial and a film entry, a channel
+    with only zero durations, one with only NULL or unreadable durations, a
+    secondary identifier, an unknown class and a duplicated category key."""
+    ts = dt.datetime(2021, 9, 1, 12)
+    day = dt.date(2021, 9, 1)
+    log = [
+        (1, 7, day, 1, None, 1, None, 1, "Ad", "00:00:30.0000000", "10:00:00", "10:00:30", None, ts),
+        (2, 7, day, 2, None, 2, None, 2, "Film", "00:01:30.0000000", "10:00:30", "10:02:00", None, ts),
+        (3, 8, day, 1, None, None, None, 1, "Ad", "00:00:00.0000000", "11:00:00", "11:00:00", None, ts),
+        (4, 9, day, 1, None, 1, None, 1, "Ad", None, "12:00:00", "12:00:30", None, ts),
+        (5, 9, day, 2, None, 1, None, 99, "X", "0x:00:30.0000000", "12:00:30", "12:01:00", None, ts),
+        (6, 5, day, 1, None, 1, None, 1, "Lost", "00:10:00.0000000", "09:00:00", "09:10:00", None, ts),
+    ]
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LOG_SCHEMA.fields)
+    _write(spark, folder, "broadcast_logs", log, schema)
+    _write(spark, folder, "log_identifiers", [("SEVEN", 7, 1), ("EIGHT", 8, 1), ("NINE", 9, 1), ("FIVE", 5, 0)],
+           "LogIdentifierID string, LogServiceID long, PrimaryFG int")
+    _write(spark, folder, "categories", [(1, "001", "News", None), (2, "002", "Film", "F"), (2, "002", "Cinema", None)],
+           "CategoryID int, CategoryCD string, EnglishDescription string, FrenchDescription string")
+    _write(spark, folder, "program_classes", [(1, "COM  ", "Ads", "Pub"), (2, "MOV", "Film", "Film")],
+           "ProgramClassID int, ProgramClassCD string, EnglishDescription string, FrenchDescription string")
+
+
+def test_commercial_ratio_edge_cases(spark, scratch):
+    _star_tables(spark, scratch)
+    got = {r["LogIdentifierID"]: tuple(r)[1:] for r in broadcast.commercial_ratio(spark, scratch).collect()}
+    # The film entry has two category rows, so it counts twice; channel FIVE is
+    # only secondary, so its rows are lost.
+    assert got == {"SEVEN": (30, 210, 30 / 210), "EIGHT": (0, 0, 0.0), "NINE": (0, 0, 0.0)}
+    assert [r["LogIdentifierID"] for r in broadcast.commercial_ratio_drop_nulls(spark, scratch).collect()] == ["SEVEN"]
+    lost = {r["LogServiceID"]: (r["lost_rows"], r["lost_seconds"]) for r in broadcast.unmatched_log_services(spark, scratch).collect()}
+    assert lost == {5: (1, 600)}
+    keys = {(r["dimension"], r["key_value"], r["copies"]) for r in broadcast.dimension_key_check(spark, scratch).collect()}
+    assert keys == {("categories", 2, 2)}
+
+
+def test_top_k_rows_come_in_order(spark, sf001):
+    from tessera.plans.books import jobs as books
+
+    rows = [(r["word"], r["count"]) for r in books.top_words(spark, sf001).collect()]
+    assert rows == sorted(rows, key=lambda r: (-r[1], r[0]))
+    ratios = [tuple(r) for r in broadcast.top_commercial_channels(spark, sf001).collect()]
+    assert ratios == sorted(ratios, key=lambda r: (-r[3], -r[2], r[0]))
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, sf001):
+    from tessera.plans.numbers import jobs as numbers
+    from tests.compare import same_rows
+
+    jobs = [broadcast.commercial_ratio, broadcast.distinct_duration_seconds, broadcast.broadcast_log_profile,
+            numbers.number_line_check, weblogs.web_log_parse]
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        on = [job(spark, sf001).collect() for job in jobs]
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        off = [job(spark, sf001).collect() for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
+    for a, b in zip(on, off):
+        assert same_rows(a, b)[0]
