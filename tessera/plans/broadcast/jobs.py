@@ -77,6 +77,13 @@ def daily_commercial_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     return commercial_measures(joined_log(spark, tables_dir), ["LogIdentifierID", "LogDate"])
 
 
+def weekly_commercial_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commercial ratio per channel and ISO week (weeks start on Monday),
+    for trend reports over the broadcast period."""
+    joined = joined_log(spark, tables_dir).withColumn("week_start", F.date_sub("LogDate", F.weekday("LogDate")))
+    return commercial_measures(joined, ["LogIdentifierID", "week_start"])
+
+
 def commercial_ratio_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Commercial ratio per programme category of the joined log."""
     return commercial_measures(joined_log(spark, tables_dir), ["CategoryID", "CategoryCD", "Category_Description"])

@@ -186,6 +186,32 @@ def host_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800)
     return s.select("host", "session_start", "session_end", F.col("events").alias("requests"))
 
 
+# Upper bounds of the session size bands (requests) and length bands (seconds).
+SESSION_REQUEST_BANDS = ((1, "1"), (4, "2-4"), (9, "5-9"), (None, "10+"))
+SESSION_LENGTH_BANDS = ((0, "0 min"), (299, "under 5 min"), (1799, "5-30 min"), (7199, "30-120 min"), (None, "120+ min"))
+
+
+def _band(value: Column, bands) -> Column:
+    out = None
+    for upper, label in bands:
+        if upper is None:
+            return out.otherwise(F.lit(label)) if out is not None else F.lit(label)
+        cond = value <= upper
+        out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
+    return out
+
+
+def session_length_distribution(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Number of host sessions (as in :func:`host_sessions`) per band of
+    requests and band of length, with the requests they hold."""
+    s = host_sessions(spark, tables_dir, gap_seconds)
+    length = F.timestamp_diff("SECOND", F.col("session_start"), F.col("session_end"))
+    return s.groupBy(
+        _band(F.col("requests"), SESSION_REQUEST_BANDS).alias("requests_band"),
+        _band(length, SESSION_LENGTH_BANDS).alias("length_band"),
+    ).agg(F.count("*").alias("sessions"), F.sum("requests").alias("requests"))
+
+
 def error_rate_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each host's requests answered with a status of 400 or more."""
     return (
