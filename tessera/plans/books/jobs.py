@@ -113,12 +113,11 @@ def word_tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequencies of adjacent word pairs within a line."""
-    ws = words("value", LETTERS_AND_APOSTROPHE)
-    tail = F.slice(ws, 2, F.greatest(F.size(ws) - 1, F.lit(0)))
-    pairs = F.filter(F.zip_with(ws, tail, lambda a, b: F.struct(a.alias("first"), b.alias("second"))),
-                     lambda p: p["second"].isNotNull())
-    exploded = _lines(spark, tables_dir).select(F.explode(pairs).alias("p")).select("p.first", "p.second")
-    return exploded.groupBy("first", "second").count()
+    tokens = _lines(spark, tables_dir).select(words("value", LETTERS_AND_APOSTROPHE).alias("first"))
+    shifted = tokens.withColumn("second", F.slice("first", 2, F.greatest(F.size("first") - 1, F.lit(0))))
+    # arrays_zip pads the shorter array, so the last word pairs with NULL and is dropped.
+    pairs = shifted.select(F.explode(F.arrays_zip("first", "second")).alias("p")).select("p.first", "p.second")
+    return pairs.where(F.col("second").isNotNull()).groupBy("first", "second").count()
 
 
 def words_only_in_book(
