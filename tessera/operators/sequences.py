@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import epoch_seconds_ntz
+from tessera.sources.storage import checkpoint_root
 
 def sessions(
     df: DataFrame,
@@ -79,21 +80,35 @@ def overlapping_pair_counts(
     starts at the same instant because touching intervals do not overlap.
     The open count is a running sum split into time buckets of
     ``bucket_width`` (see :func:`bucketed_prefix_sum`), and no pair is ever
-    materialised. Intervals without a start are counted but overlap nothing.
+    materialised. Both events of an interval come from one pass over
+    ``df``; an interval without a start or end is counted but overlaps
+    nothing (its events weigh 0).
     """
-    placed = df.where(F.col(start).isNotNull() & F.col(end).isNotNull())
-    starts = placed.select(*groups, F.col(start).alias("_t"), F.lit(1).alias("_kind"), F.col(ident).alias("_id"))
-    ends = placed.select(*groups, F.col(end).alias("_t"), F.lit(0).alias("_kind"), F.col(ident).alias("_id"))
+    placed = F.col(start).isNotNull() & F.col(end).isNotNull()
     events = (
-        starts.unionByName(ends)
-        .withColumn("_delta", F.when(F.col("_kind") == 1, 1).otherwise(-1))
+        df.select(
+            *groups,
+            placed.alias("_placed"),
+            F.explode(
+                F.array(
+                    F.struct(F.col(start).alias("_t"), F.lit(1).alias("_kind"), F.col(ident).alias("_id")),
+                    F.struct(F.col(end).alias("_t"), F.lit(0).alias("_kind"), F.col(ident).alias("_id")),
+                )
+            ).alias("_e"),
+        )
+        .select(*groups, "_placed", "_e.*")
+        .withColumn(
+            "_delta", F.when(~F.col("_placed"), 0).when(F.col("_kind") == 1, 1).otherwise(-1)
+        )
         .withColumn("_bucket", F.floor(F.col("_t") / bucket_width))
     )
     swept = bucketed_prefix_sum(events, groups, "_bucket", ["_t", "_kind", "_id"], "_delta", "_open")
-    pairs = swept.where(F.col("_kind") == 1).groupBy(*groups).agg(F.sum(F.col("_open") - 1).alias("_pairs"))
-    entries = df.groupBy(*groups).agg(F.count("*").alias("entries"))
-    return entries.join(pairs, list(groups), "left").select(
-        *groups, "entries", F.coalesce(F.col("_pairs"), F.lit(0)).cast("bigint").alias("overlapping_pairs")
+    is_start = F.col("_kind") == 1
+    return swept.groupBy(*groups).agg(
+        F.count(F.when(is_start, 1)).alias("entries"),
+        F.coalesce(F.sum(F.when(is_start & F.col("_placed"), F.col("_open") - 1)), F.lit(0))
+        .cast("bigint")
+        .alias("overlapping_pairs"),
     )
 
 
@@ -111,6 +126,10 @@ def bucketed_prefix_sum(
     """
     keys = [*groups, bucket]
     w = Window.partitionBy(*keys).orderBy(*order)
+    # The rows feed both the per-bucket sums and the per-bucket totals;
+    # checkpointing them once spares recomputing their whole lineage.
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint()
     local = (
         df.withColumn("_local", F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("_last", F.lead(F.lit(1)).over(w).isNull())
@@ -152,7 +171,10 @@ def bucketed_neighbour(
     keys = [*groups, bucket]
     w = Window.partitionBy(*keys).orderBy(*order)
     shift, other = (F.lead, F.lag) if forward else (F.lag, F.lead)
-    out = df
+    # The rows feed both the in-bucket neighbours and the per-bucket edges;
+    # checkpointing them once spares recomputing their whole lineage.
+    checkpoint_root(df.sparkSession)
+    out = df.checkpoint()
     for c in cols:
         out = out.withColumn(f"_{prefix}{c}", shift(c).over(w))
     out = out.withColumn("_has", shift(F.lit(1)).over(w).isNotNull()).withColumn(
