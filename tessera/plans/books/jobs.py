@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tessera.functions import LETTERS, LETTERS_AND_APOSTROPHE, words
 from tessera.operators import top_k, top_k_per_group
 from tessera.sources import load_table, read_text, read_text_glob, write_csv
+from tessera.sources.storage import checkpoint_root
 
 # Default book for the single-book jobs.
 DEFAULT_BOOK = "bk00_00000.txt"
@@ -96,7 +97,9 @@ def top_words_per_book(spark: SparkSession, tables_dir: str, k: int = 5) -> Data
 def word_tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """tf-idf of each word in each book: tf = count / words in the book,
     idf = ln(N / books containing the word), N = books with any word."""
-    per_book = word_count_per_book(spark, tables_dir)
+    # Used three times below; checkpointed so the corpus is tokenised once.
+    checkpoint_root(spark)
+    per_book = word_count_per_book(spark, tables_dir).checkpoint()
     # One row per book; the number of books rides along on every row of this
     # small table, so the corpus is counted in the same pass as the words.
     book_sizes = (

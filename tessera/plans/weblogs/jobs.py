@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.functions import epoch_to_ntz, first_field, integer_token, tab_fields, truncate_ntz
 from tessera.operators import keyed_poisson_sample, poisson_sample, sessions, top_k
 from tessera.sources import load_table, read_text, write_quarantine, write_table, write_text
+from tessera.sources.storage import checkpoint_root
 
 # Default days for the two-day jobs.
 DEFAULT_DAY_A = "2022-05-01"
@@ -257,10 +258,14 @@ def host_traffic_anomalies(
     are not judged. Medians come from ``percentile_approx``, so each host is
     summarised by a bounded sketch even when it is very hot.
     """
+    # One row per (host, hour), used three times below: checkpointed so the
+    # raw lines are parsed once.
+    checkpoint_root(spark)
     hourly = (
         requests(spark, tables_dir)
         .groupBy("host", truncate_ntz("request_ts", 3600).alias("hour_start"))
         .agg(F.count("*").alias("requests"))
+        .checkpoint()
     )
     centre = hourly.groupBy("host").agg(
         F.percentile_approx("requests", 0.5, 10000).alias("median_requests"), F.count("*").alias("active_hours")
