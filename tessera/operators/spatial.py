@@ -108,4 +108,8 @@ def nearest_neighbours(points: DataFrame, radii_km: tuple[float, ...] = NEAREST_
         best = best.checkpoint()
         found = best if found is None else found.unionByName(best)
         remaining = remaining.join(best.select("id"), "id", "left_anti")
+        # Stop once every point is settled (a cheap check: the settled
+        # points are checkpointed).
+        if remaining.isEmpty():
+            break
     return found
