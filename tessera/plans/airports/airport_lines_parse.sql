@@ -3,15 +3,15 @@ WITH s AS (
            (length(value) - length(replace(value, '"', ''))) % 2 = 0 AS ok
     FROM airport_lines
 )
-SELECT TRY_CAST(CASE WHEN f[1] = '\N' OR f[1] = '' THEN NULL WHEN length(f[1]) >= 2 AND starts_with(f[1], '"') AND ends_with(f[1], '"') THEN substr(f[1], 2, length(f[1]) - 2) ELSE f[1] END AS BIGINT) AS Id,
-       CASE WHEN f[2] = '\N' OR f[2] = '' THEN NULL WHEN length(f[2]) >= 2 AND starts_with(f[2], '"') AND ends_with(f[2], '"') THEN substr(f[2], 2, length(f[2]) - 2) ELSE f[2] END AS Name,
-       CASE WHEN f[3] = '\N' OR f[3] = '' THEN NULL WHEN length(f[3]) >= 2 AND starts_with(f[3], '"') AND ends_with(f[3], '"') THEN substr(f[3], 2, length(f[3]) - 2) ELSE f[3] END AS City,
-       CASE WHEN f[4] = '\N' OR f[4] = '' THEN NULL WHEN length(f[4]) >= 2 AND starts_with(f[4], '"') AND ends_with(f[4], '"') THEN substr(f[4], 2, length(f[4]) - 2) ELSE f[4] END AS Country,
-       CASE WHEN f[5] = '\N' OR f[5] = '' THEN NULL WHEN length(f[5]) >= 2 AND starts_with(f[5], '"') AND ends_with(f[5], '"') THEN substr(f[5], 2, length(f[5]) - 2) ELSE f[5] END AS IATA_code,
-       CASE WHEN f[6] = '\N' OR f[6] = '' THEN NULL WHEN length(f[6]) >= 2 AND starts_with(f[6], '"') AND ends_with(f[6], '"') THEN substr(f[6], 2, length(f[6]) - 2) ELSE f[6] END AS ICAO_code,
-       TRY_CAST(CASE WHEN f[7] = '\N' OR f[7] = '' THEN NULL WHEN length(f[7]) >= 2 AND starts_with(f[7], '"') AND ends_with(f[7], '"') THEN substr(f[7], 2, length(f[7]) - 2) ELSE f[7] END AS DOUBLE) AS Latitude,
-       TRY_CAST(CASE WHEN f[8] = '\N' OR f[8] = '' THEN NULL WHEN length(f[8]) >= 2 AND starts_with(f[8], '"') AND ends_with(f[8], '"') THEN substr(f[8], 2, length(f[8]) - 2) ELSE f[8] END AS DOUBLE) AS Longitude,
-       TRY_CAST(CASE WHEN f[9] = '\N' OR f[9] = '' THEN NULL WHEN length(f[9]) >= 2 AND starts_with(f[9], '"') AND ends_with(f[9], '"') THEN substr(f[9], 2, length(f[9]) - 2) ELSE f[9] END AS DOUBLE) AS Altitude,
-       CASE WHEN f[10] = '\N' OR f[10] = '' THEN NULL WHEN length(f[10]) >= 2 AND starts_with(f[10], '"') AND ends_with(f[10], '"') THEN substr(f[10], 2, length(f[10]) - 2) ELSE f[10] END AS Timezone_DST,
-       CASE WHEN f[11] = '\N' OR f[11] = '' THEN NULL WHEN length(f[11]) >= 2 AND starts_with(f[11], '"') AND ends_with(f[11], '"') THEN substr(f[11], 2, length(f[11]) - 2) ELSE f[11] END AS Timezone_Olson
+SELECT TRY_CAST(NULLIF(NULLIF(CASE WHEN length(f[1]) >= 2 AND starts_with(f[1], '"') AND ends_with(f[1], '"') THEN substr(f[1], 2, length(f[1]) - 2) ELSE f[1] END, '\N'), '') AS BIGINT) AS Id,
+       NULLIF(NULLIF(CASE WHEN length(f[2]) >= 2 AND starts_with(f[2], '"') AND ends_with(f[2], '"') THEN substr(f[2], 2, length(f[2]) - 2) ELSE f[2] END, '\N'), '') AS Name,
+       NULLIF(NULLIF(CASE WHEN length(f[3]) >= 2 AND starts_with(f[3], '"') AND ends_with(f[3], '"') THEN substr(f[3], 2, length(f[3]) - 2) ELSE f[3] END, '\N'), '') AS City,
+       NULLIF(NULLIF(CASE WHEN length(f[4]) >= 2 AND starts_with(f[4], '"') AND ends_with(f[4], '"') THEN substr(f[4], 2, length(f[4]) - 2) ELSE f[4] END, '\N'), '') AS Country,
+       NULLIF(NULLIF(CASE WHEN length(f[5]) >= 2 AND starts_with(f[5], '"') AND ends_with(f[5], '"') THEN substr(f[5], 2, length(f[5]) - 2) ELSE f[5] END, '\N'), '') AS IATA_code,
+       NULLIF(NULLIF(CASE WHEN length(f[6]) >= 2 AND starts_with(f[6], '"') AND ends_with(f[6], '"') THEN substr(f[6], 2, length(f[6]) - 2) ELSE f[6] END, '\N'), '') AS ICAO_code,
+       TRY_CAST(NULLIF(NULLIF(CASE WHEN length(f[7]) >= 2 AND starts_with(f[7], '"') AND ends_with(f[7], '"') THEN substr(f[7], 2, length(f[7]) - 2) ELSE f[7] END, '\N'), '') AS DOUBLE) AS Latitude,
+       TRY_CAST(NULLIF(NULLIF(CASE WHEN length(f[8]) >= 2 AND starts_with(f[8], '"') AND ends_with(f[8], '"') THEN substr(f[8], 2, length(f[8]) - 2) ELSE f[8] END, '\N'), '') AS DOUBLE) AS Longitude,
+       TRY_CAST(NULLIF(NULLIF(CASE WHEN length(f[9]) >= 2 AND starts_with(f[9], '"') AND ends_with(f[9], '"') THEN substr(f[9], 2, length(f[9]) - 2) ELSE f[9] END, '\N'), '') AS DOUBLE) AS Altitude,
+       NULLIF(NULLIF(CASE WHEN length(f[10]) >= 2 AND starts_with(f[10], '"') AND ends_with(f[10], '"') THEN substr(f[10], 2, length(f[10]) - 2) ELSE f[10] END, '\N'), '') AS Timezone_DST,
+       NULLIF(NULLIF(CASE WHEN length(f[11]) >= 2 AND starts_with(f[11], '"') AND ends_with(f[11], '"') THEN substr(f[11], 2, length(f[11]) - 2) ELSE f[11] END, '\N'), '') AS Timezone_Olson
 FROM s WHERE ok AND len(f) = 11 AND regexp_full_match(f[1], '[+-]?[0-9]+')
