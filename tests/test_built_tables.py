@@ -176,3 +176,31 @@ def test_results_do_not_depend_on_ansi_mode(spark, sf001):
         spark.conf.set("spark.sql.ansi.enabled", previous)
     for a, b in zip(on, off):
         assert same_rows(a, b)[0]
+
+
+def test_airport_lines_on_odd_rows(spark, scratch):
+    from tessera.plans.airports import jobs as airports
+
+    # Made-up export lines: a good one with a comma in the name, a quoted
+    # empty code and a quoted missing marker, an unbalanced quote, too few and
+    # too many fields, a blank line, a text id, and unquoted or upper-case countries.
+    lines = [
+        '1,"Big, Hub","Town","Land","BHI","ABCD",1.5,2.5,30,"E","Zone/One"',
+        '2,"Small","Village","Land","","\\N",x,2,3,"N","Zone/Two"',
+        '3,"Broken,"Town","Land","X","Y",1,2,3,"E","Z"',
+        '4,"Short","Town","Land"',
+        '5,"Long","Town","Land","A","B",1,2,3,"E","Z","extra"',
+        "",
+        'six,"Text id","Town","Land","A","B",1,2,3,"E","Z"',
+        '7,"Plain","Town",Land,"A","B",1,2,3,"E","Z"',
+        '8,"Upper","Town","LAND","A","B",1,2,3,"E","Z"',
+    ]
+    _write(spark, scratch, "airport_lines", [(v,) for v in lines], "value string")
+    parsed = {r["Id"]: r for r in airports.airport_lines_parse(spark, scratch).collect()}
+    assert sorted(parsed) == [1, 2, 7, 8]
+    assert parsed[1]["Name"] == "Big, Hub" and parsed[1]["Altitude"] == 30.0
+    assert parsed[2]["IATA_code"] is None and parsed[2]["ICAO_code"] is None and parsed[2]["Latitude"] is None
+    assert parsed[7]["Country"] == "Land"
+    picked = [r["value"] for r in airports.airports_in_country_lines(spark, scratch, country="Land").collect()]
+    assert sorted(picked) == sorted(['"Big, Hub", "Town"', '"Small", "Village"', '"Short", "Town"', '"Long", "Town"',
+                                     '"Text id", "Town"'])
