@@ -399,6 +399,34 @@ def commercial_breaks(spark: SparkSession, tables_dir: str, slot_size: int = 64)
     )
 
 
+def correction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per service: entries, entries delivered again as corrections, the
+    versions delivered, corrections whose duration differs from the first
+    version's, and the largest such change in seconds.
+
+    Each entry is summarised by one map-side-combined aggregate (its first
+    and last version's duration by LogEntryTs, and its latest service), then
+    entries are summed per service."""
+    versions = read_log(spark, tables_dir).select(
+        "BroadcastLogID", "LogEntryTs", "LogServiceID", duration_seconds("Duration").alias("duration_seconds")
+    )
+    per_entry = versions.groupBy("BroadcastLogID").agg(
+        F.max_by("LogServiceID", "LogEntryTs").alias("LogServiceID"),
+        F.count_distinct("LogEntryTs").alias("versions"),
+        F.min_by("duration_seconds", "LogEntryTs").alias("first_seconds"),
+        F.max_by("duration_seconds", "LogEntryTs").alias("last_seconds"),
+    )
+    change = F.abs(F.col("last_seconds") - F.col("first_seconds"))
+    changed = (F.col("versions") > 1) & ~F.col("first_seconds").eqNullSafe(F.col("last_seconds"))
+    return per_entry.groupBy("LogServiceID").agg(
+        F.count("*").alias("entries"),
+        F.count(F.when(F.col("versions") > 1, 1)).alias("corrected_entries"),
+        F.sum("versions").alias("versions"),
+        F.count(F.when(changed, 1)).alias("changed_durations"),
+        F.max(F.when(changed, change)).alias("max_change_seconds"),
+    )
+
+
 def duration_clock_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries whose Duration disagrees (mod one day) with EndTime - StartTime."""
     log = read_log(spark, tables_dir).select(

@@ -213,6 +213,22 @@ def session_length_distribution(spark: SparkSession, tables_dir: str, gap_second
     ).agg(F.count("*").alias("sessions"), F.sum("requests").alias("requests"))
 
 
+def host_return_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per log day: distinct hosts with accepted requests, how many of them
+    have requests in the next day's log too, and that share."""
+    days = requests(spark, tables_dir).select("host", "log_day").distinct()
+    next_day = days.select("host", F.date_sub("log_day", 1).alias("log_day"))
+    returning = days.join(next_day, ["host", "log_day"], "left_semi").groupBy("log_day").agg(
+        F.count("*").alias("returning")
+    )
+    hosts = days.groupBy("log_day").agg(F.count("*").alias("hosts"))
+    return (
+        hosts.join(returning, "log_day", "left")
+        .select("log_day", "hosts", F.coalesce("returning", F.lit(0)).alias("returning"))
+        .withColumn("return_rate", F.col("returning") / F.col("hosts"))
+    )
+
+
 def error_rate_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each host's requests answered with a status of 400 or more."""
     return (
