@@ -38,6 +38,7 @@ def _ds() -> "F.Column":
 
 # --- channel commercial share -------------------------------------------------
 
+
 def commercial_ratio(
     spark: SparkSession,
     tables_dir: str,
@@ -160,6 +161,7 @@ def dimension_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- the raw log ---------------------------------------------------------------
 
+
 def longest_log_entries(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k longest entries of the raw log, before any join."""
     rows = with_duration(read_log(spark, tables_dir)).select(
@@ -329,6 +331,7 @@ def duration_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy: in
 
 # --- schedules: latest version of each entry -----------------------------------
 
+
 def latest_entries(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     """Latest recorded version of each entry, optionally only some columns
     (selected before the dedup, so the scan and the shuffle stay narrow)."""

@@ -83,6 +83,7 @@ def web_log_parse(
 
 # --- two-day set operations and samples ---------------------------------------
 
+
 def _day_lines(spark: SparkSession, tables_dir: str, day: str, text_path: str | None = None) -> DataFrame:
     """One day's lines, in column ``line``: from the lines table, or from
     that day's text file."""
@@ -155,6 +156,7 @@ def web_log_keyed_sample(spark: SparkSession, tables_dir: str, seed: int = 42, f
 
 # --- traffic measures over accepted requests -----------------------------------
 
+
 def hosts_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests(spark, tables_dir).groupBy("log_day").agg(
         F.count("*").alias("requests"), F.count_distinct("host").alias("hosts")

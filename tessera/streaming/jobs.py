@@ -58,6 +58,7 @@ def _state(spark: SparkSession, state_dir: str | None, name: str) -> str:
 
 # --- streaming aggregations -----------------------------------------------------
 
+
 def streaming_commercial_ratio(logs: DataFrame, identifiers: DataFrame, categories: DataFrame, classes: DataFrame) -> DataFrame:
     """The commercial-ratio plan over a streaming log and static dimensions
     (stream-static joins; no watermark, so no row is dropped as late)."""
@@ -162,6 +163,7 @@ def hourly_airtime_stream(
 
 # --- incremental batch jobs --------------------------------------------------------
 
+
 def _month_batches(df: DataFrame, column: str) -> list[str]:
     # The distinct months present: a short list of batch names.
     months = df.select(F.date_format(column, "yyyy-MM").alias("m")).distinct().orderBy("m")
