@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The session's shared checkpoint folder, made the context's checkpoint
+    folder too so that ``DataFrame.checkpoint`` writes there."""
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured and not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    root = sc.getCheckpointDir() or configured
     if root:
         return root.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
