@@ -60,3 +60,52 @@ def test_watermarked_windows_are_a_subset(spark, sf0001, scratch):
     assert final and all(full[r["window_start"]] >= r["requests"] for r in final)
     hourly = streaming.hourly_airtime_stream(spark, sf0001, state_dir=os.path.join(scratch, "c")).collect()
     assert hourly and all(r["entries"] > 0 for r in hourly)
+
+
+def test_stream_resumes_over_new_files(spark, sf0001, scratch):
+    """Stop after part of the input, add a file, run again: every tally
+    counts once, the old files are not read again."""
+    from pyspark.sql import functions as F
+
+    tables = os.path.join(scratch, "tables")
+    table = os.path.join(tables, "candy_counts.parquet")
+    tallies = spark.read.parquet(os.path.join(sf0001, "candy_counts.parquet"))
+    parts = tallies.randomSplit([1.0, 1.0, 1.0], seed=3)
+    for i, part in enumerate(parts[:2]):
+        part.write.mode("append").parquet(table)
+    state = os.path.join(scratch, "state")
+    first = streaming.candy_totals_streaming(spark, tables, state_dir=state).collect()
+    assert same_rows(first, candy.totals(parts[0].unionByName(parts[1])).collect())[0]
+    parts[2].write.mode("append").parquet(table)
+    final = streaming.candy_totals_streaming(spark, tables, state_dir=state).collect()
+    assert same_rows(final, candy.totals(tallies).collect())[0]
+    assert sum(r["total"] or 0 for r in final) == tallies.agg(F.sum("Count")).first()[0]
+
+
+def test_watermark_drops_lines_arriving_too_late(spark, scratch):
+    """Made-up web log lines: a first file, then a second file holding one
+    fresh line and one line four hours older than anything seen."""
+    import datetime as dt
+
+    epoch = dt.datetime(1970, 1, 1)
+
+    def line(ts):
+        return f"h.example\t-\t{int((ts - epoch).total_seconds())}\tGET\t/a\t200\t1"
+
+    base = dt.datetime(2022, 5, 1, 12)
+    tables = os.path.join(scratch, "tables")
+    table = os.path.join(tables, "web_log_lines.parquet")
+    schema = "line_id long, log_day date, line string"
+    first = [(i, base.date(), line(base + dt.timedelta(minutes=10 * i))) for i in range(12)]
+    spark.createDataFrame(first, schema).write.parquet(table)
+    state_w, state_a = os.path.join(scratch, "w"), os.path.join(scratch, "a")
+    streaming.request_rate_stream_watermarked(spark, tables, state_dir=state_w, lateness="1 hour")
+    streaming.request_rate_stream(spark, tables, state_dir=state_a)
+    late = [(100, base.date(), line(base - dt.timedelta(hours=4))), (101, base.date(), line(base + dt.timedelta(hours=3)))]
+    spark.createDataFrame(late, schema).write.mode("append").parquet(table)
+    watermarked = streaming.request_rate_stream_watermarked(spark, tables, state_dir=state_w, lateness="1 hour")
+    everything = streaming.request_rate_stream(spark, tables, state_dir=state_a)
+    late_window = base - dt.timedelta(hours=4)
+    assert late_window in {r["window_start"] for r in everything.collect()}
+    assert late_window not in {r["window_start"] for r in watermarked.collect()}
+    assert everything.agg({"requests": "sum"}).first()[0] == 14
