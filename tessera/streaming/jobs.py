@@ -2,6 +2,8 @@
 
 Every job here takes ``state_dir`` (checkpoint, ledger and published
 tables). Without it, a new folder under ``spark.checkpoint.dir`` is used.
+Streaming jobs also take ``max_files_per_trigger``, which splits a large
+backlog of input files into bounded micro-batches.
 """
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,17 +61,27 @@ def _state(spark: SparkSession, state_dir: str | None, name: str) -> str:
 # --- streaming aggregations -----------------------------------------------------
 
 
-def streaming_commercial_ratio(logs: DataFrame, identifiers: DataFrame, categories: DataFrame, classes: DataFrame) -> DataFrame:
+def streaming_commercial_ratio(
+    logs: DataFrame,
+    identifiers: DataFrame,
+    categories: DataFrame,
+    classes: DataFrame,
+) -> DataFrame:
     """The commercial-ratio plan over a streaming log and static dimensions
     (stream-static joins; no watermark, so no row is dropped as late)."""
     return commercial_measures(star_join(logs, identifiers, categories, classes), ["LogIdentifierID"])
 
 
-def commercial_ratio_streaming(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+def commercial_ratio_streaming(
+    spark: SparkSession,
+    tables_dir: str,
+    state_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Commercial ratio per channel, maintained over the log read as a stream."""
     state = _state(spark, state_dir, "commercial_ratio_streaming")
     result = streaming_commercial_ratio(
-        stream_table(spark, tables_dir, "broadcast_logs"),
+        stream_table(spark, tables_dir, "broadcast_logs", max_files_per_trigger),
         read_dimension(spark, tables_dir, "log_identifiers"),
         read_dimension(spark, tables_dir, "categories"),
         read_dimension(spark, tables_dir, "program_classes"),
@@ -77,18 +89,28 @@ def commercial_ratio_streaming(spark: SparkSession, tables_dir: str, state_dir:
     return publish_stream(result, state)
 
 
-def candy_totals_streaming(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+def candy_totals_streaming(
+    spark: SparkSession,
+    tables_dir: str,
+    state_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Candy totals per (State, Color) over tallies read as a stream."""
     state = _state(spark, state_dir, "candy_totals_streaming")
-    tallies = stream_table(spark, tables_dir, "candy_counts")
+    tallies = stream_table(spark, tables_dir, "candy_counts", max_files_per_trigger)
     result = tallies.groupBy("State", "Color").agg(F.sum("Count").alias("total"))
     return publish_stream(result, state)
 
 
-def word_count_streaming(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+def word_count_streaming(
+    spark: SparkSession,
+    tables_dir: str,
+    state_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Corpus word counts over book lines read as a stream."""
     state = _state(spark, state_dir, "word_count_streaming")
-    lines = stream_table(spark, tables_dir, "book_lines")
+    lines = stream_table(spark, tables_dir, "book_lines", max_files_per_trigger)
     result = lines.select(F.explode(words("value", LETTERS_AND_APOSTROPHE)).alias("word")).groupBy("word").count()
     return publish_stream(result, state)
 
@@ -111,24 +133,29 @@ def _request_windows(requests: DataFrame) -> DataFrame:
     )
 
 
-def request_rate_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+def request_rate_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    state_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Requests and errors per ten-minute window of request time, over the
     web log read as a stream; late lines still count in their own window."""
     state = _state(spark, state_dir, "request_rate_stream")
-    accepted, _ = parse_lines(stream_table(spark, tables_dir, "web_log_lines"))
+    accepted, _ = parse_lines(stream_table(spark, tables_dir, "web_log_lines", max_files_per_trigger))
     windows = _request_windows(accepted.withColumn("_event", event_time("request_ts")))
     result = windows.select(window_bound_ntz(F.col("w.start")).alias("window_start"), "requests", "errors")
     return publish_stream(result, state)
 
 
 def request_rate_stream_watermarked(
-    spark: SparkSession, tables_dir: str, state_dir: str | None = None, lateness: str = "1 hour"
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger: int | None = None, lateness: str = "1 hour"
 ) -> DataFrame:
     """Requests per ten-minute window, emitted once the watermark (latest
     request time seen minus ``lateness``) passes the window's end; lines
     arriving after that are dropped, which bounds the state kept."""
     state = _state(spark, state_dir, "request_rate_stream_watermarked")
-    accepted, _ = parse_lines(stream_table(spark, tables_dir, "web_log_lines"))
+    accepted, _ = parse_lines(stream_table(spark, tables_dir, "web_log_lines", max_files_per_trigger))
     events = accepted.withColumn("_event", event_time("request_ts")).withWatermark("_event", lateness)
     windows = _request_windows(events)
     result = windows.select(
@@ -141,14 +168,14 @@ def request_rate_stream_watermarked(
 
 
 def hourly_airtime_stream(
-    spark: SparkSession, tables_dir: str, state_dir: str | None = None, lateness: str = "2 hours"
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger: int | None = None, lateness: str = "2 hours"
 ) -> DataFrame:
     """Entries and airtime per service per hour of recording time
     (LogEntryTs), finalised once the watermark passes the hour; entries
     recorded later than ``lateness`` behind the newest one are dropped."""
     state = _state(spark, state_dir, "hourly_airtime_stream")
     logs = (
-        with_duration(stream_table(spark, tables_dir, "broadcast_logs"))
+        with_duration(stream_table(spark, tables_dir, "broadcast_logs", max_files_per_trigger))
         .withColumn("_event", event_time("LogEntryTs"))
         .withWatermark("_event", lateness)
     )

@@ -77,7 +77,7 @@ def test_stream_resumes_over_new_files(spark, sf0001, scratch):
     first = streaming.candy_totals_streaming(spark, tables, state_dir=state).collect()
     assert same_rows(first, candy.totals(parts[0].unionByName(parts[1])).collect())[0]
     parts[2].write.mode("append").parquet(table)
-    final = streaming.candy_totals_streaming(spark, tables, state_dir=state).collect()
+    final = streaming.candy_totals_streaming(spark, tables, state_dir=state, max_files_per_trigger=1).collect()
     assert same_rows(final, candy.totals(tallies).collect())[0]
     assert sum(r["total"] or 0 for r in final) == tallies.agg(F.sum("Count")).first()[0]
 
