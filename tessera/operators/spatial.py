@@ -54,7 +54,9 @@ def _query_cells(lat: Column, lon: Column, radius_km: float, size: float) -> Col
         F.transform(F.sequence(-span, span), lambda d: F.pmod(col + d, F.lit(cols)))
     )
     drows = F.sequence(row - 1, row + 1)
-    return F.flatten(F.transform(drows, lambda r: F.transform(dcols, lambda c: F.struct(r.alias("row"), c.alias("col")))))
+    return F.flatten(
+        F.transform(drows, lambda r: F.transform(dcols, lambda c: F.struct(r.alias("row"), c.alias("col"))))
+    )
 
 
 def _placed(points: DataFrame, size: float) -> DataFrame:
@@ -76,9 +78,10 @@ def pairs_within(points: DataFrame, radius_km: float, queries: DataFrame | None
     """
     size = _cell_degrees(radius_km)
     queries = points if queries is None else queries
-    asks = queries.select(
-        "id", "lat", "lon", F.explode(F.array_distinct(_query_cells(F.col("lat"), F.col("lon"), radius_km, size))).alias("cell")
-    ).select("id", "lat", "lon", "cell.row", "cell.col")
+    cells = F.array_distinct(_query_cells(F.col("lat"), F.col("lon"), radius_km, size))
+    asks = queries.select("id", "lat", "lon", F.explode(cells).alias("cell")).select(
+        "id", "lat", "lon", "cell.row", "cell.col"
+    )
     dist = haversine_km("lat", "lon", "other_lat", "other_lon")
     return (
         asks.join(_placed(points, size), ["row", "col"])

@@ -111,7 +111,9 @@ def word_tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = per_book.join(book_sizes, "book").join(doc_freq, "word")
     tf = F.col("count") / F.col("_book_words")
     idf = F.log(F.col("_books").cast("double") / F.col("_df"))
-    return scored.select("book", "word", tf.alias("tf"), idf.alias("idf")).withColumn("tf_idf", F.col("tf") * F.col("idf"))
+    return scored.select("book", "word", tf.alias("tf"), idf.alias("idf")).withColumn(
+        "tf_idf", F.col("tf") * F.col("idf")
+    )
 
 
 def bigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,7 +137,9 @@ def words_only_in_book(
 def distinct_words_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of each book's vocabulary size (0 for a book with
     lines but no words)."""
-    exploded = _lines(spark, tables_dir).select("book", F.explode_outer(words("value", LETTERS_AND_APOSTROPHE)).alias("w"))
+    exploded = _lines(spark, tables_dir).select(
+        "book", F.explode_outer(words("value", LETTERS_AND_APOSTROPHE)).alias("w")
+    )
     return exploded.groupBy("book").agg(F.approx_count_distinct("w", rsd).cast("double").alias("distinct_words"))
 
 

@@ -337,7 +337,8 @@ def latest_entries(spark: SparkSession, tables_dir: str, *columns: str) -> DataF
     (selected before the dedup, so the scan and the shuffle stay narrow)."""
     log = read_log(spark, tables_dir)
     if columns:
-        log = log.select("BroadcastLogID", "LogEntryTs", *[c for c in columns if c not in ("BroadcastLogID", "LogEntryTs")])
+        rest = [c for c in columns if c not in ("BroadcastLogID", "LogEntryTs")]
+        log = log.select("BroadcastLogID", "LogEntryTs", *rest)
     return latest_per_key(log, ["BroadcastLogID"], "LogEntryTs")
 
 

@@ -99,8 +99,13 @@ def clean_tallies(tallies: DataFrame) -> tuple[DataFrame, DataFrame]:
     state = F.upper(F.trim("State"))
     color = F.trim("Color")
     color = F.concat(F.upper(F.substring(color, 1, 1)), F.lower(F.substring(color, 2, 1 << 30)))
-    normal = tallies.select(state.alias("State"), color.alias("Color"), F.col("Count"), F.col("State").alias("_raw_state"),
-                            F.col("Color").alias("_raw_color"))
+    normal = tallies.select(
+        state.alias("State"),
+        color.alias("Color"),
+        F.col("Count"),
+        F.col("State").alias("_raw_state"),
+        F.col("Color").alias("_raw_color"),
+    )
     reason = (
         F.when(~F.coalesce(F.col("State").rlike("^[A-Z]{2}$"), F.lit(False)), "bad_state")
         .when(F.col("Color").isNull(), "missing_color")

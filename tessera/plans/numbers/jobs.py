@@ -11,7 +11,8 @@ def _lines(spark: SparkSession, tables_dir: str, text_path: str | None = None) -
     """Number lines from the table, or from a text file (ids in file order
     are then not defined, so ``line_id`` is NULL)."""
     if text_path:
-        return read_text(spark, text_path).select(F.lit(None).cast("bigint").alias("line_id"), F.col("value").alias("line"))
+        lines = read_text(spark, text_path)
+        return lines.select(F.lit(None).cast("bigint").alias("line_id"), F.col("value").alias("line"))
     return load_table(spark, tables_dir, "number_lines", "line_id", "line")
 
 

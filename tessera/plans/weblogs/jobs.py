@@ -191,7 +191,13 @@ def host_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800)
 
 # Upper bounds of the session size bands (requests) and length bands (seconds).
 SESSION_REQUEST_BANDS = ((1, "1"), (4, "2-4"), (9, "5-9"), (None, "10+"))
-SESSION_LENGTH_BANDS = ((0, "0 min"), (299, "under 5 min"), (1799, "5-30 min"), (7199, "30-120 min"), (None, "120+ min"))
+SESSION_LENGTH_BANDS = (
+    (0, "0 min"),
+    (299, "under 5 min"),
+    (1799, "5-30 min"),
+    (7199, "30-120 min"),
+    (None, "120+ min"),
+)
 
 
 def _band(value: Column, bands) -> Column:

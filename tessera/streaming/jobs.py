@@ -149,7 +149,11 @@ def request_rate_stream(
 
 
 def request_rate_stream_watermarked(
-    spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger: int | None = None, lateness: str = "1 hour"
+    spark: SparkSession,
+    tables_dir: str,
+    state_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    lateness: str = "1 hour",
 ) -> DataFrame:
     """Requests per ten-minute window, emitted once the watermark (latest
     request time seen minus ``lateness``) passes the window's end; lines
@@ -168,7 +172,11 @@ def request_rate_stream_watermarked(
 
 
 def hourly_airtime_stream(
-    spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger: int | None = None, lateness: str = "2 hours"
+    spark: SparkSession,
+    tables_dir: str,
+    state_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    lateness: str = "2 hours",
 ) -> DataFrame:
     """Entries and airtime per service per hour of recording time
     (LogEntryTs), finalised once the watermark passes the hour; entries
