@@ -28,7 +28,7 @@ from tessera.plans.broadcast.core import (
     read_log,
     with_duration,
 )
-from tessera.sources import write_csv, write_quarantine, write_table
+from tessera.sources import write_csv, write_split
 
 
 
@@ -230,11 +230,8 @@ def broadcast_log_ingest(
     """
     log = with_duration(read_log(spark, tables_dir))
     accepted = log.where(_ds().isNotNull())
-    if output:
-        write_table(accepted, output, partition_by=["LogDate"])
-    if quarantine:
-        rejected = log.where(_ds().isNull()).drop("duration_seconds").withColumn("reason", F.lit("bad_duration"))
-        write_quarantine(rejected, quarantine)
+    rejected = log.where(_ds().isNull()).drop("duration_seconds").withColumn("reason", F.lit("bad_duration"))
+    write_split(log, accepted, rejected, output, quarantine, partition_by=["LogDate"])
     return accepted
 
 

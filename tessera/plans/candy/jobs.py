@@ -3,7 +3,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import pivot_sums, rollup_with_level, top_k
-from tessera.sources import load_table, read_csv_inferred, write_quarantine, write_table
+from tessera.sources import load_table, read_csv_inferred, write_split
 
 # Colour columns of the per-state colour table, in output order.
 STANDARD_COLORS = ("Yellow", "Blue", "Red", "Green", "Orange", "Brown")
@@ -125,11 +125,9 @@ def candy_clean_load(
 ) -> DataFrame:
     """Validated, normalised tallies; with paths, accepted rows are written
     to ``output`` and rejected ones with a reason to ``quarantine``."""
-    accepted, rejected = clean_tallies(_tallies(spark, tables_dir))
-    if output:
-        write_table(accepted, output)
-    if quarantine:
-        write_quarantine(rejected, quarantine)
+    tallies = _tallies(spark, tables_dir)
+    accepted, rejected = clean_tallies(tallies)
+    write_split(tallies, accepted, rejected, output, quarantine)
     return accepted
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import epoch_to_ntz, first_field, integer_token, tab_fields, truncate_ntz
 from tessera.operators import keyed_poisson_sample, poisson_sample, sessions, top_k
-from tessera.sources import load_table, read_text, write_quarantine, write_table, write_text
+from tessera.sources import load_table, read_text, write_split, write_text
 from tessera.sources.storage import checkpoint_root
 
 # Default days for the two-day jobs.
@@ -36,6 +36,13 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     epoch time as a UTC wall-clock timestamp; ``bytes`` is NULL when it is
     ``-``, empty or not an integer. The host is kept as stored.
     """
+    flagged = flag_lines(lines)
+    return accepted_requests(flagged), rejected_lines(flagged)
+
+
+def flag_lines(lines: DataFrame) -> DataFrame:
+    """Data lines (headers dropped) with their parsed request columns and a
+    ``reason`` that is NULL for accepted lines."""
     data = lines.where(~is_header()).withColumn("_f", tab_fields("line"))
 
     def field(i: int) -> Column:
@@ -48,19 +55,28 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(time_s.isNull(), "bad_time")
         .when(response.isNull() | (response != response.try_cast("int")), "bad_response")
     )
-    flagged = data.withColumn("reason", reason)
-    accepted = flagged.where(F.col("reason").isNull()).select(
+    return data.select(
         "line_id",
         "log_day",
+        "line",
+        reason.alias("reason"),
         field(0).alias("host"),
         epoch_to_ntz(time_s).alias("request_ts"),
         F.trim(field(3)).alias("method"),
         F.trim(field(4)).alias("url"),
-        response.cast("int").alias("response"),
+        response.try_cast("int").alias("response"),
         integer_token(field(6)).alias("bytes"),
     )
-    rejected = flagged.where(F.col("reason").isNotNull()).select("line_id", "log_day", "line", "reason")
-    return accepted, rejected
+
+
+def accepted_requests(flagged: DataFrame) -> DataFrame:
+    return flagged.where(F.col("reason").isNull()).select(
+        "line_id", "log_day", "host", "request_ts", "method", "url", "response", "bytes"
+    )
+
+
+def rejected_lines(flagged: DataFrame) -> DataFrame:
+    return flagged.where(F.col("reason").isNotNull()).select("line_id", "log_day", "line", "reason")
 
 
 def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,11 +89,9 @@ def web_log_parse(
 ) -> DataFrame:
     """Typed requests; with paths, written partitioned by log_day, and
     rejected lines with a reason to the quarantine."""
-    accepted, rejected = parse_lines(_lines(spark, tables_dir))
-    if output:
-        write_table(accepted, output, partition_by=["log_day"])
-    if quarantine:
-        write_quarantine(rejected, quarantine)
+    flagged = flag_lines(_lines(spark, tables_dir))
+    accepted = accepted_requests(flagged)
+    write_split(flagged, accepted, rejected_lines(flagged), output, quarantine, partition_by=["log_day"])
     return accepted
 
 

@@ -16,6 +16,7 @@ from tessera.sources.storage import (
     VersionedTable,
     scratch_dir,
     write_quarantine,
+    write_split,
     write_table,
 )
 from tessera.sources.tables import load_table, stream_table
@@ -36,6 +37,7 @@ __all__ = [
     "write_csv",
     "write_json",
     "write_quarantine",
+    "write_split",
     "write_table",
     "write_text",
 ]

@@ -7,7 +7,9 @@ cluster an unset checkpoint folder is an error, since executors must see it.
 """
 import tempfile
 import uuid
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +55,38 @@ def write_quarantine(rejected: DataFrame, path: str, mode: str = "overwrite") ->
     write_table(rejected, path, mode=mode)
 
 
+def write_split(
+    flagged: DataFrame,
+    accepted: DataFrame,
+    rejected: DataFrame,
+    output: str | None,
+    quarantine: str | None,
+    partition_by: list[str] | None = None,
+) -> None:
+    """Write the accepted rows to ``output`` and the rejected ones to
+    ``quarantine`` (either may be None). Both are derived from ``flagged``,
+    which is kept persisted during the two writes so its input is read and
+    parsed once; a lost block is recomputed from its lineage."""
+    with persisted(flagged, when=bool(output and quarantine)):
+        if output:
+            write_table(accepted, output, partition_by=partition_by)
+        if quarantine:
+            write_quarantine(rejected, quarantine)
+
+
+@contextmanager
+def persisted(df: DataFrame, when: bool = True):
+    """Keep ``df`` persisted (memory, spilling to disk) for the duration of
+    a block that runs several actions on it, then release it."""
+    if when:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        if when:
+            df.unpersist()
+
+
 def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet", recursive: bool = False) -> DataFrame | None:
     """Read a folder, or None when it does not exist yet."""
     reader = spark.read.format(fmt)

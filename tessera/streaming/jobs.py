@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tessera.functions import LETTERS_AND_APOSTROPHE, epoch_seconds_ntz, epoch_to_ntz, words
 from tessera.operators import sum_or_zero
 from tessera.plans.broadcast.core import commercial_measures, read_dimension, read_log, star_join, with_duration
-from tessera.plans.weblogs.jobs import parse_lines
+from tessera.plans.weblogs.jobs import accepted_requests, flag_lines, parse_lines, rejected_lines
 from tessera.sources import load_table, scratch_dir, stream_table
-from tessera.sources.storage import BatchLedger, VersionedTable
+from tessera.sources.storage import BatchLedger, VersionedTable, persisted
 from tessera.streaming.keyed import KeyedTable
 
 
@@ -288,15 +288,16 @@ def web_log_daily_ingest(
     for i in range(0, len(pending), days_per_delivery):
         delivery = pending[i : i + days_per_delivery]
         rows = lines.where(F.col("log_day").isin([F.lit(d).cast("date") for d in delivery]))
-        accepted, rejected = parse_lines(rows)
-        for df, name in ((accepted, "requests"), (rejected, "quarantine")):
-            (
-                df.hint("rebalance", "log_day")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("log_day")
-                .parquet(f"{state}/{name}")
-            )
+        # Both outputs come from one parse of the delivery's lines.
+        with persisted(flag_lines(rows)) as flagged:
+            for df, name in ((accepted_requests(flagged), "requests"), (rejected_lines(flagged), "quarantine")):
+                (
+                    df.hint("rebalance", "log_day")
+                    .write.mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic")
+                    .partitionBy("log_day")
+                    .parquet(f"{state}/{name}")
+                )
         ledger.record(*delivery)
     table = f"{state}/requests"
     loaded = spark.read.parquet(table) if days else parse_lines(lines.limit(0))[0]
