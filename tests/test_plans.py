@@ -39,3 +39,20 @@ def test_star_join_broadcasts_dimensions(spark, sf0001):
     plan = plan_of(broadcast.commercial_ratio(spark, sf0001))
     assert plan.count("BroadcastHashJoin") == 3
     assert "SortMergeJoin" not in plan
+
+
+def test_flagship_scans_only_needed_log_columns(spark, sf0001):
+    from tessera.plans.broadcast import jobs as broadcast
+
+    plan = plan_of(broadcast.commercial_ratio(spark, sf0001))
+    assert "ReadSchema: struct<LogServiceID:bigint,CategoryID:int,ProgramClassID:int,Duration:string>" in plan
+    assert plan.count("Exchange hashpartitioning") == 1  # the final aggregate's shuffle only
+
+
+def test_latest_version_dedup_reads_only_needed_columns(spark, sf0001):
+    from tessera.plans.broadcast import jobs as broadcast
+
+    plan = plan_of(broadcast.latest_entries(spark, sf0001, "LogServiceID", "LogDate", "StartTime", "EndTime"))
+    assert "FileScan parquet" in plan
+    for unused in ("ProgramTitle", "ProductionNO", "Duration", "SequenceNO", "CategoryID"):
+        assert unused not in plan
