@@ -113,22 +113,26 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: list | None = None
 
     def _commits(self) -> list:
-        log = read_if_exists(self.spark, f"{self.root}/_commits", "json", recursive=True)
-        if log is None:
-            return []
-        # The ledger holds one small row per merged batch.
-        return log.select("version", "data", "batch").orderBy("version").collect()
+        # Read once per object; commits made through this object are added
+        # to the cached list (one writer per table).
+        if self._known is None:
+            log = read_if_exists(self.spark, f"{self.root}/_commits", "json", recursive=True)
+            # The ledger holds one small row per merged batch.
+            rows = [] if log is None else log.select("version", "data", "batch").orderBy("version").collect()
+            self._known = [(r["version"], r["data"], r["batch"]) for r in rows]
+        return self._known
 
     def processed_batches(self) -> set[str]:
-        return {row["batch"] for row in self._commits()}
+        return {batch for _, _, batch in self._commits()}
 
     def current(self) -> DataFrame | None:
         commits = self._commits()
         if not commits:
             return None
-        return self.spark.read.parquet(commits[-1]["data"])
+        return self.spark.read.parquet(commits[-1][1])
 
     def commit(self, data: DataFrame, batch: str) -> None:
         version = len(self._commits()) + 1
@@ -138,6 +142,7 @@ class VersionedTable:
             F.lit(version).alias("version"), F.lit(data_path).alias("data"), F.lit(batch).alias("batch")
         )
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/v{version:08d}")
+        self._commits().append((version, data_path, batch))
 
 
 class BatchLedger:
@@ -151,15 +156,19 @@ class BatchLedger:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.path = f"{root.rstrip('/')}/_ledger"
+        self._done: set[str] | None = None
 
     def done(self) -> set[str]:
-        log = read_if_exists(self.spark, self.path, "json", recursive=True)
-        if log is None:
-            return set()
-        # One small row per applied batch.
-        return {row["batch"] for row in log.select("batch").collect()}
+        # Read once per object, then kept up to date by record().
+        if self._done is None:
+            log = read_if_exists(self.spark, self.path, "json", recursive=True)
+            # One small row per applied batch.
+            self._done = set() if log is None else {row["batch"] for row in log.select("batch").collect()}
+        return set(self._done)
 
     def record(self, *batches: str) -> None:
         rows = self.spark.createDataFrame([(b,) for b in batches], "batch string")
         rows.coalesce(1).write.mode("errorifexists").json(f"{self.path}/{uuid.uuid4().hex}")
+        self.done()
+        self._done.update(batches)
 
