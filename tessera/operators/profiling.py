@@ -9,10 +9,10 @@ from pyspark.sql import types as T
 from tessera.sources.storage import checkpoint_root
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
-# Text that reads entirely as a decimal number (optional sign, exponent and
-# float suffix) or as infinity / NaN. Checking this first spares
-# ``try_cast`` a failed parse, which is costly, for every other value.
-_MAYBE_NUMBER = r"(?i)^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?[df]?|inf|infinity|nan)\s*$"
+# Text that reads entirely as a decimal number (optional sign and exponent)
+# or as infinity / NaN. Checking this first spares ``try_cast`` a failed
+# parse, which is costly, for every other value.
+_MAYBE_NUMBER = r"(?i)^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity|nan)\s*$"
 
 
 def number_or_null(text: "F.Column") -> "F.Column":

@@ -224,3 +224,13 @@ def test_bucketed_prefix_sum_matches_running_sum(spark):
     pdf = pd.DataFrame(rows, columns=["g", "o", "id", "v", "f"]).sort_values(["g", "o", "id"])
     pdf["run"] = pdf.groupby("g")["v"].cumsum()
     assert got == dict(zip(pdf["id"], pdf["run"]))
+
+
+def test_text_reads_as_number_only_when_whole(spark):
+    from tessera.operators.profiling import number_or_null
+
+    values = ["12", " 3.5 ", "-1e3", ".5", "inf", "1d", "12:00:00", "P0070322", "", None, "1,000", "0x1F"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(number_or_null(F.col("v"))).collect()]
+    assert got[:5] == [12.0, 3.5, -1000.0, 0.5, float("inf")]
+    assert got[5:] == [None] * 7
