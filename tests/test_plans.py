@@ -56,3 +56,24 @@ def test_latest_version_dedup_reads_only_needed_columns(spark, sf0001):
     assert "FileScan parquet" in plan
     for unused in ("ProgramTitle", "ProductionNO", "Duration", "SequenceNO", "CategoryID"):
         assert unused not in plan
+
+
+def test_star_join_falls_back_when_a_dimension_is_too_large(spark, sf0001, monkeypatch):
+    from tests.compare import same_rows
+    from tessera.operators import joins
+    from tessera.plans.broadcast import jobs as broadcast
+
+    expected = broadcast.commercial_ratio(spark, sf0001).collect()
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # With a one-row limit no dimension passes the size check, and with
+    # automatic broadcasting off Spark must shuffle both sides.
+    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(joins.bounded_broadcasts, "__kwdefaults__", {"max_rows": 1})
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = broadcast.commercial_ratio(spark, sf0001)
+        plan = plan_of(df)
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+        assert same_rows(df.collect(), expected)[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
