@@ -109,6 +109,7 @@ def exact_percentiles(
         .where((F.col("cum") >= F.col("r")) & (F.col("cum") - F.col("cnt") < F.col("r")))
         .select("column", "p", "bucket", (F.col("r") - (F.col("cum") - F.col("cnt"))).alias("r_in_bucket"))
     )
+    # One row per column and probability, so this broadcast is bounded too.
     values = (
         bucketed.join(F.broadcast(located), ["column", "bucket"])
         .select("column", "p", "r_in_bucket", "value", F.col("repeats").alias("cnt"))
