@@ -21,24 +21,22 @@ def exact(sf001, sql):
     return dict(duckdb_over(sf001).execute(sql).fetchall())
 
 
+def within_five_percent(estimate, exact) -> bool:
+    return abs(estimate - exact) <= 0.05 * max(1, exact)
+
+
 def test_distinct_estimates_within_five_percent(spark, sf001):
-    cases = [
-        (broadcast.distinct_titles_per_service_approx(spark, sf001),
-         "SELECT LogServiceID, COUNT(DISTINCT ProgramTitle) FROM broadcast_logs GROUP BY 1"),
-        (weblogs.distinct_hosts_approx(spark, sf001), None),
-        (books.distinct_words_approx(spark, sf001), None),
-    ]
-    titles = exact(sf001, cases[0][1])
-    for r in cases[0][0].collect():
-        assert abs(r["distinct_titles"] - titles[r["LogServiceID"]]) <= 0.05 * titles[r["LogServiceID"]]
+    titles = exact(sf001, "SELECT LogServiceID, COUNT(DISTINCT ProgramTitle) FROM broadcast_logs GROUP BY 1")
+    for r in broadcast.distinct_titles_per_service_approx(spark, sf001).collect():
+        assert within_five_percent(r["distinct_titles"], titles[r["LogServiceID"]])
+
     hosts = {r["log_day"]: r["hosts"] for r in weblogs.hosts_per_day(spark, sf001).collect()}
-    for r in cases[1][0].collect():
-        assert abs(r["hosts"] - hosts[r["log_day"]]) <= 0.05 * hosts[r["log_day"]]
-    vocab = {}
-    for r in books.word_count_per_book(spark, sf001).groupBy("book").count().collect():
-        vocab[r["book"]] = r["count"]
-    for r in cases[2][0].collect():
-        assert abs(r["distinct_words"] - vocab.get(r["book"], 0)) <= 0.05 * max(1, vocab.get(r["book"], 0))
+    for r in weblogs.distinct_hosts_approx(spark, sf001).collect():
+        assert within_five_percent(r["hosts"], hosts[r["log_day"]])
+
+    vocab = {r["book"]: r["count"] for r in books.word_count_per_book(spark, sf001).groupBy("book").count().collect()}
+    for r in books.distinct_words_approx(spark, sf001).collect():
+        assert within_five_percent(r["distinct_words"], vocab.get(r["book"], 0))
 
 
 def _rank_ok(values, value, p):
