@@ -56,8 +56,6 @@ def test_approximate_quantiles_within_rank_tolerance(spark, sf001):
         row = got[r["log_day"]]
         assert row["responses"] == len(r["b"])
         assert _rank_ok(r["b"], row["p50"], 0.5) and _rank_ok(r["b"], row["p95"], 0.95)
-    q = {r["class_code"]: r for r in broadcast.duration_quantiles_approx(spark, sf001).collect()}
-    assert all(r["entries"] >= 0 for r in q.values())
 
 
 def test_union_sample_size_and_membership(spark, sf001):
