@@ -94,7 +94,7 @@ def ask(blocks: DataFrame, question: Callable[[Block], Iterator[tuple[int, bytes
         for batch in batches:
             for i in range(batch.num_rows):
                 block = Block(pa.Table.from_batches([batch.slice(i, 1)]))
-                yield _questions(block.key, question(block)).to_batches()[0]
+                yield from _questions(block.key, question(block)).to_batches()
 
     return blocks.mapInArrow(rows, QUESTION_SCHEMA)
 

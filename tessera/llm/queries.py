@@ -6,6 +6,7 @@ that an operator returns are reported here by their digests.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.near_duplicates import near_duplicates
 from tessera.llm.repeated_windows import remove_repeated_windows
 from tessera.sources import load_table
 
@@ -20,3 +21,9 @@ def repeated_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents are removed."""
     kept = remove_repeated_windows(load_table(spark, tables_dir, "documents", "doc_id", "text"), size=50)
     return kept.select("doc_id", "n_words", "n_removed", digest("text").alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents grouped by a shingle similarity of 0.85 or more, with the one
+    of each group that a deduplicated corpus keeps."""
+    return near_duplicates(load_table(spark, tables_dir, "documents", "doc_id", "text"), percent=85, shingle=5)
