@@ -6,6 +6,8 @@ that an operator returns are reported here by their digests.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm import quality
+from tessera.llm.mixing import mix_sources
 from tessera.llm.near_duplicates import near_duplicates
 from tessera.llm.repeated_windows import remove_repeated_windows
 from tessera.sources import load_table
@@ -27,3 +29,18 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents grouped by a shingle similarity of 0.85 or more, with the one
     of each group that a deduplicated corpus keeps."""
     return near_duplicates(load_table(spark, tables_dir, "documents", "doc_id", "text"), percent=85, shingle=5)
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a mix of 1.5 times the corpus takes of each document,
+    with sources weighed 5, 2, 1 in turn and repeated twice at most."""
+    docs = load_table(spark, tables_dir, "documents", "doc_id", "text", "source")
+    mix = mix_sources(docs, weights=(5, 2, 1), share=1.5, max_epochs=2)
+    return mix.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality by text, by page metadata and by both, and
+    whether a clean corpus keeps it."""
+    docs = load_table(spark, tables_dir, "documents")
+    return quality.train(docs, load_table(spark, tables_dir, "labels")).score(docs)

@@ -50,11 +50,12 @@ def packed(texts) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds - bounds[0]
 
 
-def spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and the bounds of each text's words."""
+def spans(data: np.ndarray, bounds: np.ndarray, gap: np.ndarray = GAP) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the bounds of each text's words.
+    ``gap`` tells which bytes separate words."""
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(bounds), np.int64)
-    word = ~GAP[data]
+    word = ~gap[data]
     cut = np.zeros(len(data) + 1, bool)  # a text starts or ends here
     cut[bounds] = True
     starts = word.copy()
@@ -116,3 +117,15 @@ def inside(bounds: np.ndarray, size: int) -> np.ndarray:
 def owner(bounds: np.ndarray) -> np.ndarray:
     """The index of the text that holds each position."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+
+
+def slices(batches, column: int, size: int = 4 << 20):
+    """Cut record batches so that one column holds about ``size`` bytes of
+    text in each; a longer text stays whole."""
+    for batch in batches:
+        _, bounds = packed(batch.column(column))
+        i = 0
+        while i < batch.num_rows:
+            j = max(i + 1, int(np.searchsorted(bounds, bounds[i] + size, "right")) - 1)
+            yield batch.slice(i, j - i)
+            i = j
