@@ -235,10 +235,16 @@ def _rows(sets: _Sets, told: dict[int, bytes], parts: int, percent: int) -> pa.T
 def _linked(members: DataFrame, percent: int) -> DataFrame:
     """The component of every class that is similar to another."""
     spark = members.sparkSession
-    lists = members.select("class", "alone", "n", F.explode("keys").alias("key"))
+    # Shingles that a class alone has come first, so ``rest`` is how many of
+    # its shingles are left from this one on, in an order common to all.
+    lists = members.select("class", "alone", "n", F.posexplode("keys").alias("place", "key")).withColumn(
+        "rest", F.col("n") - F.col("alone") - F.col("place")
+    )
     # The least edited class of each list, by shingles that it alone has.
-    hubs = lists.groupBy("key").agg(F.min(F.struct("alone", "class", "n")).alias("hub"), F.count("*").alias("size")).where("size > 1")
-    near = lists.join(hubs, "key").where(_sizes_fit(F.col("n"), F.col("hub.n"), percent) & (F.col("class") != F.col("hub.class")))
+    hubs = lists.groupBy("key").agg(F.min(F.struct("alone", "class", "n", "rest")).alias("hub"), F.count("*").alias("size")).where("size > 1")
+    near = lists.join(hubs, "key").where(
+        _may_fit(F.col("n"), F.col("rest"), F.col("hub.n"), F.col("hub.rest"), percent) & (F.col("class") != F.col("hub.class"))
+    )
     pairs = near.select(F.col("hub.class").alias("a"), F.col("class").alias("b")).distinct()
     path = scratch_dir(spark, "links")
     _similar(pairs, members, percent).write.parquet(path)
@@ -247,21 +253,24 @@ def _linked(members: DataFrame, percent: int) -> DataFrame:
 
     # Lists whose classes are not all in one component: compare across.
     placed = lists.join(groups, lists["class"] == groups["node"], "left").select(
-        "key", "class", "n", F.coalesce("component", "class").alias("component")
+        "key", "class", "n", "rest", F.coalesce("component", "class").alias("component")
     )
     open_lists = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     placed = placed.join(open_lists.select("key"), "key")
     x, y = placed.alias("x"), placed.alias("y")
-    across = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & _sizes_fit(F.col("x.n"), F.col("y.n"), percent))
+    fit = _may_fit(F.col("x.n"), F.col("x.rest"), F.col("y.n"), F.col("y.rest"), percent)
+    across = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & fit)
     pairs = across.select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
     path = scratch_dir(spark, "links")
     _similar(pairs, members, percent).write.parquet(path)
     return connected_components(links.union(spark.read.parquet(path)))
 
 
-def _sizes_fit(m, n, percent: int):
-    """Sets of sizes this far apart cannot be similar."""
-    return (m * 100 >= n * percent) & (n * 100 >= m * percent)
+def _may_fit(m, rest_m, n, rest_n, percent: int):
+    """Whether two sets of sizes m and n can be similar if their first common
+    shingle leaves this many of each: they must share percent / (100 +
+    percent) of m + n, and so have at least as many left."""
+    return F.least(rest_m, rest_n) * (100 + percent) >= (m + n) * percent
 
 
 def _similar(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:

@@ -3,14 +3,29 @@
 Each query is a function of ``(spark, tables_dir)`` over whole tables; texts
 that an operator returns are reported here by their digests.
 """
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import quality
+from tessera.llm import quality, secrets
+from tessera.llm.decontamination import find_benchmark_texts
+from tessera.llm.fingerprints import edited_fingerprints
+from tessera.llm.length_histogram import length_histogram
 from tessera.llm.mixing import mix_sources
 from tessera.llm.near_duplicates import near_duplicates
 from tessera.llm.repeated_windows import remove_repeated_windows
+from tessera.llm.token_files import read_tokens, write_tokens
 from tessera.sources import load_table
+from tessera.sources.storage import scratch_dir
+
+# The id that ends a document in token files.
+END_ID = 2
+
+
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def digest(text: str) -> Column:
@@ -44,3 +59,39 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     whether a clean corpus keeps it."""
     docs = load_table(spark, tables_dir, "documents")
     return quality.train(docs, load_table(spark, tables_dir, "labels")).score(docs)
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint, and how near it is to that of an edited
+    version and to the next document's."""
+    found = edited_fingerprints(load_table(spark, tables_dir, "documents", "doc_id", "text"))
+    return found.withColumn("edited_sha256", digest("edited")).drop("edited")
+
+
+def token_output(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents written as token ids, and what the files hold of each."""
+    path = scratch_dir(spark, "tokens")
+    write_tokens(load_table(spark, tables_dir, "documents", "doc_id", "text"), path, tokenizer_file(), END_ID)
+    return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, also with other values in it."""
+    docs = load_table(spark, tables_dir, "documents", "doc_id", "text")
+    return find_benchmark_texts(docs, load_table(spark, tables_dir, "benchmark"))
+
+
+def token_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many tokens the corpus has under every context limit."""
+    return length_histogram(load_table(spark, tables_dir, "documents", "text"), tokenizer_file())
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The secrets of every document: how many each pattern finds, a digest of
+    those, and all spans with those that a learnt format adds."""
+    docs = load_table(spark, tables_dir, "documents", "doc_id", "text")
+    found = secrets.find_secrets(docs, secrets.learn_formats(docs))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"].isin(*secrets.KINDS))
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in secrets.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
