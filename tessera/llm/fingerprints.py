@@ -18,8 +18,8 @@ _PIECES = rf"[^\x20\x09-\x0D]{{1,{PIECE}}}"
 
 def anchors(text: Column, k: int = 10, s: int = 2) -> Column:
     """The closed syncmers of a text as ``array<struct<at, code>>``: the index
-    of the first piece, and a 32-bit hash of the ``k`` pieces. A text shorter
-    than that has one anchor, the hash of all it has."""
+    of the first piece, and a 32-bit hash of the ``k`` pieces. A text without
+    any, such as one shorter than that, has one anchor: the hash of all."""
     width = k - s + 1
 
     def closed(codes: Column, inner: Column) -> Column:
@@ -33,7 +33,7 @@ def anchors(text: Column, k: int = 10, s: int = 2) -> Column:
     def of(codes: Column) -> Column:
         inner = F.transform(positions(F.lit(1), F.size(codes) - s + 1), lambda i: F.xxhash64(F.slice(codes, i, s)))
         whole = F.array(F.struct(F.lit(0).alias("at"), F.hash(codes).alias("code")))
-        return F.when(F.size(codes) < k, whole).otherwise(let(inner, lambda x: closed(codes, x)))
+        return let(let(inner, lambda x: closed(codes, x)), lambda found: F.when(F.size(found) > 0, found).otherwise(whole))
 
     pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_PIECES), F.lit(0))
     return let(F.transform(pieces, lambda x: F.xxhash64(x)), of)

@@ -41,6 +41,12 @@ def test_anchors_do_not_depend_on_what_surrounds_them(spark):
     assert {(at + 7, code) for at, code in plain} <= shifted
 
 
+def test_every_text_has_an_anchor(spark):
+    rows = [(i, " ".join(f"{i}x{j}" for j in range(i % 14))) for i in range(300)]
+    got = edited_fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.fingerprint and 0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1 for r in got)
+
+
 def test_repeated_ids_and_empty_tables(spark):
     rows = [(1, "b b b"), (1, "a a a"), (0, "zzz zzz"), (0, "zzz zzz")]
     got = edited_fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).collect()
