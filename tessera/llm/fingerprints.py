@@ -83,22 +83,26 @@ def edited_fingerprints(docs: DataFrame, k: int = 10, s: int = 2) -> DataFrame:
     ``doc_id`` is followed by an empty text and follows none. Other columns
     are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    text = F.coalesce("text", F.lit(""))
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"))
     links = next_ids(texts)
     sized = texts.groupBy("doc_id").agg(F.max(F.char_length("text")).alias("longest"))
     wanted = links.join(sized, "doc_id").select(F.col("doc_id").alias("before"), "next_id", F.floor(F.col("longest") / 3).cast("int").alias("need"))
+    # Both joins below read one shuffle of the texts. For that they need the
+    # same key, which is never NULL; rows without an id are spread.
+    texts = texts.withColumn("key", F.coalesce("doc_id", F.xxhash64("text")))
     # What a document lends to the one before it: its start, and its anchors.
-    heads = texts.join(wanted, F.col("doc_id") == F.col("next_id")).select(
-        "before", F.struct(F.expr("substring(text, 1, need)").alias("head"), anchors(F.col("text"), k, s).alias("anchors")).alias("next")
-    )
-    heads = heads.groupBy(F.col("before").alias("doc_id")).agg(F.min("next").alias("next"))
+    lent = F.struct(F.expr("substring(text, 1, need)").alias("head"), anchors(F.col("text"), k, s).alias("anchors"))
+    heads = texts.join(wanted, F.col("key") == F.col("next_id")).select("before", F.when(F.col("doc_id").isNotNull(), lent).alias("next"))
+    heads = heads.groupBy(F.col("before").alias("key")).agg(F.min("next").alias("following"))
+    following = F.when(F.col("doc_id").isNotNull(), F.col("following"))
     n = F.char_length("text")
     cut = F.floor(n / 3).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - cut), F.substring(F.coalesce("next.head", F.lit("")), F.lit(1), cut))
+    edited = F.concat(F.substring("text", F.lit(1), n - cut), F.substring(F.coalesce(following["head"], F.lit("")), F.lit(1), cut))
     nothing = anchors(F.lit(""), k, s)
     return (
-        texts.join(heads, "doc_id", "left")
-        .select("doc_id", n.cast("bigint").alias("n_chars"), edited.alias("edited"), anchors(F.col("text"), k, s).alias("own"), F.coalesce("next.anchors", nothing).alias("following"))
+        texts.join(heads, "key", "left")
+        .select("doc_id", n.cast("bigint").alias("n_chars"), edited.alias("edited"), anchors(F.col("text"), k, s).alias("own"), F.coalesce(following["anchors"], nothing).alias("following"))
         .select("*", anchors(F.col("edited"), k, s).alias("changed"))
         .select(
             "doc_id",
