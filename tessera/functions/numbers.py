@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions._cols import as_column
 
-_INTEGER = r"^[+-]?[0-9]+$"
+# \z, unlike $, does not match before a final line break.
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def tab_fields(line: "Column | str") -> Column:

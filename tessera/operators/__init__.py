@@ -1,7 +1,7 @@
 """DataFrame-to-DataFrame operators shared by the jobs."""
 from tessera.operators.aggregates import pivot_sums, rollup_with_level, sum_or_zero, sum_where
 from tessera.operators.dedup import latest_per_key
-from tessera.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, bounded_broadcasts, lookup_join
+from tessera.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, bounded_broadcasts
 from tessera.operators.profiling import describe_columns, exact_percentiles
 from tessera.operators.ranking import top_k, top_k_per_group
 from tessera.operators.sampling import keyed_poisson_sample, poisson_cdf, poisson_sample
@@ -23,7 +23,6 @@ __all__ = [
     "exact_percentiles",
     "keyed_poisson_sample",
     "latest_per_key",
-    "lookup_join",
     "overlapping_pair_counts",
     "pivot_sums",
     "poisson_cdf",

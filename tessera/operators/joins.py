@@ -32,15 +32,3 @@ def bounded_broadcasts(*dims: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     # At most one row per dimension.
     sizes = {r["_dim"]: r["n"] for r in union.groupBy("_dim").agg(F.count("*").alias("n")).collect()}
     return [F.broadcast(d) if sizes.get(i, 0) <= max_rows else d for i, d in enumerate(dims)]
-
-
-def lookup_join(
-    fact: DataFrame,
-    dim: DataFrame,
-    key: str,
-    how: str = "left",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Equi-join on one key column; the key appears once and NULL keys never
-    match. Duplicate dimension keys multiply fact rows, as in SQL."""
-    return fact.join(bounded_broadcast(dim, max_broadcast_rows), key, how)

@@ -9,10 +9,10 @@ from pyspark.sql import types as T
 from tessera.sources.storage import checkpoint_root
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
-# Text that reads entirely as a decimal number (optional sign and exponent)
-# or as infinity / NaN. Checking this first spares ``try_cast`` a failed
+# Text that reads entirely as a decimal number (optional sign and exponent);
+# words such as "nan" and "inf" are text. Checking this first spares ``try_cast`` a failed
 # parse, which is costly, for every other value.
-_MAYBE_NUMBER = r"(?i)^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity|nan)\s*$"
+_MAYBE_NUMBER = r"(?i)^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?\s*\z"
 
 
 def number_or_null(text: "F.Column") -> "F.Column":
@@ -90,8 +90,9 @@ def exact_percentiles(
     )
     # One row per column, so the broadcast is bounded by the column list.
     stats = F.broadcast(stats)
-    width = (F.col("max") - F.col("min") + 1).cast("decimal(38,0)")
-    bucket = F.floor((F.col("value") - F.col("min")).cast("decimal(38,0)") * bins / width).cast("bigint")
+    # In decimals, since the range may exceed 64 bits.
+    low, high, value = (F.col(c).cast("decimal(20,0)") for c in ("min", "max", "value"))
+    bucket = F.floor((value - low) * bins / (high - low + 1)).cast("bigint")
     bucketed = long.join(stats, "column").withColumn("bucket", bucket)
 
     hist = bucketed.groupBy("column", "bucket").agg(F.sum("repeats").alias("cnt"))

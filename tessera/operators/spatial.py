@@ -18,7 +18,7 @@ from tessera.sources.storage import checkpoint_root
 _KM_PER_DEGREE = EARTH_RADIUS_KM * math.pi / 180.0
 # Search radii, in km, tried in turn by the nearest-neighbour search; the
 # last one covers the whole sphere.
-NEAREST_RADII_KM = (25.0, 100.0, 400.0, 1600.0, 6400.0, math.pi * EARTH_RADIUS_KM)
+NEAREST_RADII_KM = (1.0, 5.0, 25.0, 100.0, 400.0, 1600.0, 6400.0, math.pi * EARTH_RADIUS_KM)
 
 
 def _cell_degrees(radius_km: float) -> float:

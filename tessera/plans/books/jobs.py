@@ -6,7 +6,7 @@ Counting is one explode and one hash aggregate with map-side combining, so a
 very common word costs one row per task before the shuffle.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import LETTERS, LETTERS_AND_APOSTROPHE, words
@@ -100,17 +100,12 @@ def word_tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Used three times below; checkpointed so the corpus is tokenised once.
     checkpoint_root(spark)
     per_book = word_count_per_book(spark, tables_dir).checkpoint()
-    # One row per book; the number of books rides along on every row of this
-    # small table, so the corpus is counted in the same pass as the words.
-    book_sizes = (
-        per_book.groupBy("book")
-        .agg(F.sum("count").alias("_book_words"))
-        .withColumn("_books", F.count("*").over(Window.partitionBy()))
-    )
+    book_sizes = per_book.groupBy("book").agg(F.sum("count").alias("_book_words"))
+    books = per_book.select(F.count_distinct("book")).scalar()
     doc_freq = per_book.groupBy("word").agg(F.count("*").alias("_df"))
     scored = per_book.join(book_sizes, "book").join(doc_freq, "word")
     tf = F.col("count") / F.col("_book_words")
-    idf = F.log(F.col("_books").cast("double") / F.col("_df"))
+    idf = F.log(books.cast("double") / F.col("_df"))
     return scored.select("book", "word", tf.alias("tf"), idf.alias("idf")).withColumn(
         "tf_idf", F.col("tf") * F.col("idf")
     )
@@ -149,7 +144,7 @@ def book_line_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _lines(spark, tables_dir).groupBy("book").agg(
         F.count("*").alias("lines"),
         F.count(F.when(v == "", 1)).alias("empty_lines"),
-        F.count(F.when(v.rlike("^[ \t]*$"), 1)).alias("blank_lines"),
+        F.count(F.when(v.rlike(r"^[ \t]*\z"), 1)).alias("blank_lines"),
         F.sum(F.char_length(v)).alias("chars"),
         F.max(F.char_length(v)).cast("int").alias("max_line_chars"),
     )

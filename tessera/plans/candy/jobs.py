@@ -107,7 +107,7 @@ def clean_tallies(tallies: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("Color").alias("_raw_color"),
     )
     reason = (
-        F.when(~F.coalesce(F.col("State").rlike("^[A-Z]{2}$"), F.lit(False)), "bad_state")
+        F.when(~F.coalesce(F.col("State").rlike(r"^[A-Z]{2}\z"), F.lit(False)), "bad_state")
         .when(F.col("Color").isNull(), "missing_color")
         .when(F.col("Count").isNull(), "missing_count")
         .when(F.col("Count") < 0, "negative_count")

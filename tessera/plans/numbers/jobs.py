@@ -38,13 +38,16 @@ def number_line_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sum_numbers(spark: SparkSession, tables_dir: str, text_path: str | None = None) -> DataFrame:
-    """Sum of all integers; empty tokens are skipped and any other token that
-    is not an integer fails the job. NULL when there is no token. With
+    """Sum of all integers; empty tokens are skipped. Any other token that is
+    not an integer fails the job, and so does one beyond 64 bits. NULL when there is no token. With
     ``text_path`` the lines come from that text file."""
     checked = line_checks(_lines(spark, tables_dir, text_path))
     line_total = F.when(
         F.col("bad_fields") > 0,
         F.raise_error(F.concat(F.lit("not an integer token in line "), F.col("line_id").cast("string"))),
+    ).when(
+        (F.col("integers") > 0) & F.col("line_total").isNull(),
+        F.raise_error(F.concat(F.lit("an integer beyond 64 bits in line "), F.coalesce(F.col("line_id").cast("string"), F.lit("?")))),
     ).otherwise(F.col("line_total"))
     return checked.agg(F.sum(line_total.cast("bigint")).alias("total"))
 

@@ -4,7 +4,7 @@ A raw line is ``host, logname, time, method, url, response, bytes`` joined
 by tabs; each day's file starts with a header line. Lines that start with
 ``host`` and contain ``bytes`` are treated as headers wherever they occur.
 """
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import epoch_to_ntz, first_field, integer_token, tab_fields, truncate_ntz
@@ -139,6 +139,13 @@ def hosts_only_on_day(
     return only.where(F.col("host") != HEADER_HOST)
 
 
+def web_log_union(
+    spark: SparkSession, tables_dir: str, day_a: str = DEFAULT_DAY_A, day_b: str = DEFAULT_DAY_B
+) -> DataFrame:
+    """All data lines of two days, with every repeat."""
+    return _day_lines(spark, tables_dir, day_a).unionByName(_day_lines(spark, tables_dir, day_b)).where(~is_header())
+
+
 def web_log_union_sample(
     spark: SparkSession,
     tables_dir: str,
@@ -237,17 +244,18 @@ def session_length_distribution(spark: SparkSession, tables_dir: str, gap_second
 
 def host_return_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per log day: distinct hosts with accepted requests, how many of them
-    have requests in the next day's log too, and that share."""
+    have requests in the next day's log too, and that share. Both are NULL
+    where there is no log of the next day."""
     days = requests(spark, tables_dir).select("host", "log_day").distinct()
-    next_day = days.select("host", F.date_sub("log_day", 1).alias("log_day"))
-    returning = days.join(next_day, ["host", "log_day"], "left_semi").groupBy("log_day").agg(
-        F.count("*").alias("returning")
+    following = F.lead("log_day").over(Window.partitionBy("host").orderBy("log_day"))
+    returns = (following == F.date_add("log_day", 1)).cast("bigint")
+    per_day = days.withColumn("returns", F.coalesce(returns, F.lit(0))).groupBy("log_day").agg(
+        F.count("*").alias("hosts"), F.sum("returns").alias("returning")
     )
-    hosts = days.groupBy("log_day").agg(F.count("*").alias("hosts"))
-    return (
-        hosts.join(returning, "log_day", "left")
-        .select("log_day", "hosts", F.coalesce("returning", F.lit(0)).alias("returning"))
-        .withColumn("return_rate", F.col("returning") / F.col("hosts"))
+    # One row per day from here on.
+    has_next = F.lead("log_day").over(Window.orderBy("log_day")) == F.date_add("log_day", 1)
+    return per_day.withColumn("returning", F.when(has_next, F.col("returning"))).withColumn(
+        "return_rate", F.col("returning") / F.col("hosts")
     )
 
 

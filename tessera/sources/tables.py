@@ -17,12 +17,13 @@ def stream_table(
 ) -> DataFrame:
     """Read a table as a stream of the files that appear under its path.
 
-    The path may be one Parquet file or a folder of part files; a glob with
-    ``basePath`` covers both, since the file source wants a folder.
+    The path may be one Parquet file or a folder of part files. The file source
+    wants a folder or a glob, so the name is written as a glob that only it
+    matches.
     """
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("basePath", tables_dir)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path + "*")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")

@@ -5,6 +5,8 @@ tables). Without it, a new folder under ``spark.checkpoint.dir`` is used.
 Streaming jobs also take ``max_files_per_trigger``, which splits a large
 backlog of input files into bounded micro-batches.
 """
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +28,8 @@ def publish_stream(
     """Run a streaming query until the available input is consumed and return
     the published table.
 
-    In ``complete`` mode each micro-batch replaces the published table with
-    the full current result; in ``append`` mode each micro-batch's finalised
+    In ``complete`` mode each micro-batch publishes the full current result as
+    a new version, so readers never find the table missing; in ``append`` mode each micro-batch's finalised
     rows go to their own ``batch=<id>`` folder. Either way a micro-batch that
     is retried after a failure (``foreachBatch`` runs at least once)
     replaces its own output instead of adding to it. Progress and state live
@@ -36,9 +38,15 @@ def publish_stream(
     """
     table = f"{state_dir}/table"
 
+    spark = result.sparkSession
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        target = table if output_mode == "complete" else f"{table}/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(target)
+        if output_mode != "complete":
+            batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+            return
+        versions = VersionedTable(spark, table)
+        if str(batch_id) not in versions.processed_batches():
+            versions.commit(batch, str(batch_id))
 
     writer = (
         result.writeStream.outputMode(output_mode)
@@ -47,11 +55,11 @@ def publish_stream(
     )
     writer = writer.trigger(availableNow=True) if trigger_available_now else writer
     writer.start().awaitTermination()
-    reader = result.sparkSession.read.schema(result.schema)
-    if output_mode != "complete":
-        # Every batch folder, read with the result's schema even if none holds rows yet.
-        reader = reader.option("recursiveFileLookup", "true")
-    return reader.parquet(table)
+    if output_mode == "complete":
+        current = VersionedTable(spark, table).current()
+        return spark.createDataFrame([], result.schema) if current is None else current
+    # Every batch folder, read with the result's schema even if none holds rows yet.
+    return spark.read.schema(result.schema).option("recursiveFileLookup", "true").parquet(table)
 
 
 def _state(spark: SparkSession, state_dir: str | None, name: str) -> str:
@@ -199,70 +207,68 @@ def hourly_airtime_stream(
 # --- incremental batch jobs --------------------------------------------------------
 
 
-def _month_batches(df: DataFrame, column: str) -> list[str]:
-    # The distinct months present: a short list of batch names.
-    months = df.select(F.date_format(column, "yyyy-MM").alias("m")).distinct().orderBy("m")
-    return [r["m"] for r in months.collect() if r["m"] is not None]
+def _merge_deliveries(log: DataFrame, state: str, merge: Callable[[DataFrame, str], None]) -> None:
+    """Call ``merge`` with each delivery of new files and its name. The stream's
+    checkpoint remembers which files were delivered; a delivery that was
+    merged but not yet remembered comes again under the same name."""
+    (
+        log.writeStream.option("checkpointLocation", f"{state}/checkpoint")
+        .foreachBatch(lambda rows, number: merge(rows, str(number)))
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
 
 
 def commercial_ratio_incremental(
-    spark: SparkSession, tables_dir: str, state_dir: str | None = None, batches: list[str] | None = None
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Per-channel commercial airtime kept up to date batch by batch.
+    """Per-channel commercial airtime kept up to date delivery by delivery.
 
-    The log arrives in monthly batches of LogDate. Each new batch is joined
-    to the current dimensions and its per-channel sums are added to a
-    persistent running-totals table, committed together with the batch name;
-    batches already committed are skipped, so stops, restarts and replays
-    never double count. Ratios are derived from the totals after each batch.
+    A delivery is whatever files of the log are new since the last run, with
+    rows of any day. It is joined to the current dimensions, and its
+    per-channel sums are added to a running-totals table, committed together
+    with the delivery's number, so every delivered row counts exactly once
+    through stops, restarts and replays. Ratios are derived from the totals.
     """
     state = _state(spark, state_dir, "commercial_ratio_incremental")
-    totals = VersionedTable(spark, f"{state}/totals")
-    log = read_log(spark, tables_dir)
-    identifiers = read_dimension(spark, tables_dir, "log_identifiers")
-    categories = read_dimension(spark, tables_dir, "categories")
-    classes = read_dimension(spark, tables_dir, "program_classes")
-    done = totals.processed_batches()
-    for batch in batches or _month_batches(log, "LogDate"):
-        if batch in done:
-            continue
-        rows = log.where(F.date_format("LogDate", "yyyy-MM") == batch)
-        partial = commercial_measures(star_join(rows, identifiers, categories, classes), ["LogIdentifierID"]).drop(
-            "commercial_ratio"
-        )
+    dimensions = [read_dimension(spark, tables_dir, x) for x in ("log_identifiers", "categories", "program_classes")]
+
+    def merge(rows: DataFrame, delivery: str) -> None:
+        totals = VersionedTable(spark, f"{state}/totals")
+        if delivery in totals.processed_batches():
+            return
+        partial = commercial_measures(star_join(rows, *dimensions), ["LogIdentifierID"]).drop("commercial_ratio")
         current = totals.current()
         merged = partial if current is None else current.drop("commercial_ratio").unionByName(partial)
         summed = merged.groupBy("LogIdentifierID").agg(
             F.sum("duration_commercial").alias("duration_commercial"), F.sum("duration_total").alias("duration_total")
         )
-        ratios = summed.withColumn(
-            "commercial_ratio",
-            F.coalesce(F.try_divide(F.col("duration_commercial").cast("double"), F.col("duration_total")), F.lit(0.0)),
-        )
-        totals.commit(ratios, batch)
-    current = totals.current()
+        ratio = F.try_divide(F.col("duration_commercial").cast("double"), F.col("duration_total"))
+        totals.commit(summed.withColumn("commercial_ratio", F.coalesce(ratio, F.lit(0.0))), delivery)
+
+    _merge_deliveries(stream_table(spark, tables_dir, "broadcast_logs", max_files_per_trigger), state, merge)
+    current = VersionedTable(spark, f"{state}/totals").current()
     if current is None:
-        return commercial_measures(star_join(log.limit(0), identifiers, categories, classes), ["LogIdentifierID"])
+        return commercial_measures(star_join(read_log(spark, tables_dir).limit(0), *dimensions), ["LogIdentifierID"])
     return current.select("LogIdentifierID", "duration_commercial", "duration_total", "commercial_ratio")
 
 
 def broadcast_log_upsert(
-    spark: SparkSession, tables_dir: str, state_dir: str | None = None, batches: list[str] | None = None
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Merge delivered log rows into a table keyed by BroadcastLogID where
     the latest recorded version (largest LogEntryTs) wins.
 
-    Deliveries are the monthly batches of LogEntryTs. The table is stored by
-    LogDate (see :class:`KeyedTable`), so a merge rewrites only the days its
-    rows belong to; batches already merged are skipped, and merging the same
-    rows again would change nothing anyway.
+    A delivery is whatever files of the log are new since the last run, with
+    rows of any day. The table is stored by LogDate (see :class:`KeyedTable`),
+    so a merge rewrites only the days its entries belong to. The result does
+    not depend on how or in which order the rows arrive.
     """
     state = _state(spark, state_dir, "broadcast_log_upsert")
     table = KeyedTable(spark, f"{state}/table", ["BroadcastLogID"], "LogEntryTs", partition_of="LogDate")
-    log = read_log(spark, tables_dir)
-    for batch in batches or _month_batches(log, "LogEntryTs"):
-        table.merge(log.where(F.date_format("LogEntryTs", "yyyy-MM") == batch), batch)
-    current = table.current()
+    _merge_deliveries(stream_table(spark, tables_dir, "broadcast_logs", max_files_per_trigger), state, table.merge)
+    log, current = read_log(spark, tables_dir), table.current()
     return log.limit(0) if current is None else current.select(*log.columns)
 
 

@@ -232,5 +232,5 @@ def test_text_reads_as_number_only_when_whole(spark):
     values = ["12", " 3.5 ", "-1e3", ".5", "inf", "1d", "12:00:00", "P0070322", "", None, "1,000", "0x1F"]
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(number_or_null(F.col("v"))).collect()]
-    assert got[:5] == [12.0, 3.5, -1000.0, 0.5, float("inf")]
+    assert got[:5] == [12.0, 3.5, -1000.0, 0.5, None]
     assert got[5:] == [None] * 7

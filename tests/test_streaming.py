@@ -2,11 +2,15 @@
 the same state folder must not count anything twice."""
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.compare import same_rows
 from tessera.plans.broadcast import jobs as broadcast
 from tessera.plans.candy import jobs as candy
 from tessera.plans.weblogs import jobs as weblogs
 from tessera.streaming import jobs as streaming
+from tessera.streaming.keyed import KeyedTable
 
 
 def test_streaming_ratio_resumes_without_recounting(spark, sf0001, scratch):
@@ -24,24 +28,54 @@ def test_streaming_totals_resume(spark, sf0001, scratch):
     assert same_rows(again, candy.totals(candy._tallies(spark, sf0001)).collect())[0]
 
 
-def test_incremental_ratio_survives_a_stop_and_replays(spark, sf0001, scratch):
+def deliver(spark, source, folder):
+    """Put the log's rows into the table of ``folder`` as two files, both with
+    rows of every month; yields after each."""
+    for name in ("log_identifiers", "categories", "program_classes"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    log = spark.read.parquet(f"{source}/broadcast_logs.parquet")
+    for part in (0, 1):
+        rows = log.where(F.pmod(F.xxhash64("LogServiceID", "SequenceNO", "LogEntryTs"), F.lit(2)) == part)
+        rows.coalesce(1).write.mode("append").parquet(f"{folder}/broadcast_logs.parquet")
+        yield part
+
+
+def test_incremental_ratio_counts_every_delivery_once(spark, sf0001, scratch):
     state = os.path.join(scratch, "incremental")
-    months = ["2021-09", "2021-10", "2021-11"]
-    # Stop after the first batch, then restart with every batch (the first is a replay).
-    streaming.commercial_ratio_incremental(spark, sf0001, state_dir=state, batches=months[:1])
-    streaming.commercial_ratio_incremental(spark, sf0001, state_dir=state, batches=months)
-    final = streaming.commercial_ratio_incremental(spark, sf0001, state_dir=state, batches=months).collect()
-    assert same_rows(final, broadcast.commercial_ratio(spark, sf0001).collect())[0]
-
-
-def test_upsert_is_batch_order_free(spark, sf0001, scratch):
-    forward = streaming.broadcast_log_upsert(spark, sf0001, state_dir=os.path.join(scratch, "f"))
-    backward_state = os.path.join(scratch, "b")
-    months = ["2021-12", "2021-11", "2021-10", "2021-09"]
-    streaming.broadcast_log_upsert(spark, sf0001, state_dir=backward_state, batches=months[:2])
-    backward = streaming.broadcast_log_upsert(spark, sf0001, state_dir=backward_state, batches=months)
-    assert same_rows(forward.collect(), backward.collect())[0]
-    assert forward.count() == forward.select("BroadcastLogID").distinct().count()
+    for _ in deliver(spark, sf0001, scratch):
+        for _ in range(2):  # the second run finds nothing new
+            got = streaming.commercial_ratio_incremental(spark, scratch, state_dir=state).collect()
+        assert same_rows(got, broadcast.commercial_ratio(spark, scratch).collect())[0]
+
+
+def test_upsert_does_not_depend_on_deliveries(spark, sf0001, scratch):
+    whole = streaming.broadcast_log_upsert(spark, sf0001, state_dir=os.path.join(scratch, "whole"))
+    for _ in deliver(spark, sf0001, scratch):
+        got = streaming.broadcast_log_upsert(spark, scratch, state_dir=os.path.join(scratch, "parts"))
+    assert same_rows(got.collect(), whole.collect())[0]
+    assert whole.count() == whole.select("BroadcastLogID").distinct().count()
+
+
+def test_keyed_table_survives_a_stop_before_the_commit(spark, scratch, monkeypatch):
+    rows = lambda *x: spark.createDataFrame(x, "id long, v long, day string")
+    table = KeyedTable(spark, f"{scratch}/table", ["id"], "v", partition_of="day")
+    table.merge(rows((1, 1, "a"), (2, 1, "a"), (3, 1, None)), "0")
+    with monkeypatch.context() as m:
+        m.setattr(KeyedTable, "_commit", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            table.merge(rows((1, 2, "b"), (4, 1, "b")), "1")
+    assert sorted(r.id for r in table.current().collect()) == [1, 2, 3]
+    for _ in range(2):
+        table.merge(rows((1, 2, "b"), (4, 1, "b")), "1")
+    assert sorted((r.id, r.v) for r in table.current().collect()) == [(1, 2), (2, 1), (3, 1), (4, 1)]
+
+
+def test_streams_read_only_the_named_table(spark, scratch):
+    one = spark.createDataFrame([("CA", "Red", 5)], "State string, Color string, Count int")
+    one.write.parquet(f"{scratch}/candy_counts.parquet")
+    one.write.parquet(f"{scratch}/candy_counts.parquet.bak")
+    got = streaming.candy_totals_streaming(spark, scratch, state_dir=f"{scratch}/state").collect()
+    assert [r[-1] for r in got] == [5]
 
 
 def test_daily_ingest_loads_each_line_once(spark, sf0001, scratch):
