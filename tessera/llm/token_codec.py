@@ -15,7 +15,7 @@ import zlib
 import numpy as np
 
 BLOCK_IDS = 1 << 14
-LANES = 1024
+LANES = 512
 
 _MAGIC = b"TI1"
 _HEADER = 12  # magic, width, ids, crc32 of the ids as little-endian uint32
@@ -90,9 +90,11 @@ class _Coder:
 
 
 class _Encoder(_Coder):
-    def __init__(self, lanes: int, length: int):
+    def __init__(self, lanes: int, length: int, width: int):
         super().__init__(lanes)
-        self.out, self.size = np.zeros((lanes, 2 * length + 2), "<u4"), np.zeros(lanes, np.int64)
+        # An id takes a symbol of at most 15 bits and its digits.
+        words = length * (1 + (width > _DIGITS + 1)) + 3
+        self.out, self.size = np.zeros((lanes, words), "<u4"), np.zeros(lanes, np.int64)
 
     def shift(self) -> None:
         lane, word = self.settle()
@@ -147,7 +149,7 @@ def encode(ids: np.ndarray) -> list[bytes]:
 
 
 def _encode(rows: np.ndarray, width: int) -> list[bytes]:
-    model, coder = _Model(len(rows), width), _Encoder(*rows.shape)
+    model, coder = _Model(len(rows), width), _Encoder(*rows.shape, width)
     one_more = np.ones(len(rows), np.int64)
     for ids in np.ascontiguousarray(rows.T):
         two, one = model.predict()

@@ -18,7 +18,7 @@ from tessera.llm import token_codec as codec
 from tessera.llm import words as w
 from tessera.llm.tokens import word_encoder
 
-SEGMENT_BYTES = 32 << 20  # of text
+SEGMENT_BYTES = 16 << 20  # of text
 FILE_BYTES = 32 << 20  # of text in one file, about
 
 _SCHEMA = "file bigint, segment bigint, doc_id array<bigint>, size array<bigint>, block array<binary>"
