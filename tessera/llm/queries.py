@@ -14,6 +14,7 @@ from tessera.llm.fingerprints import edited_fingerprints
 from tessera.llm.length_histogram import length_histogram
 from tessera.llm.mixing import mix_sources
 from tessera.llm.near_duplicates import near_duplicates
+from tessera.llm.repeated_bytes import remove_repeated_bytes
 from tessera.llm.repeated_windows import remove_repeated_windows
 from tessera.llm.token_files import read_tokens, write_tokens
 from tessera.sources import load_table
@@ -95,3 +96,10 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"].isin(*secrets.KINDS))
     counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in secrets.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the bytes that remain once every 200-byte string that
+    occurs more than once is removed."""
+    kept = remove_repeated_bytes(load_table(spark, tables_dir, "documents", "doc_id", "text"), size=200)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", digest("kept").alias("kept_sha256"))

@@ -125,12 +125,11 @@ def _merge(asked: list[bytes]) -> list[bytes]:
     return [np.packbits(count[read(body)[0]] > 1).tobytes() for body in asked]
 
 
-def _suspects(win: _Windows, told: dict[int, bytes], segments: int, parts: int) -> Iterator[tuple[int, bytes]]:
-    """The windows estimated repeated, each once, with the block's smallest
-    document that has it."""
-    suspect = np.ones(len(win.hash), bool)
+def estimated_repeated(hashes: np.ndarray, told: dict[int, bytes], segments: int) -> np.ndarray:
+    """Which windows have no cell to themselves in any row of the sketch."""
+    suspect = np.ones(len(hashes), bool)
     for row in range(DEPTH):
-        cells = _row(win.hash, row, segments)
+        cells = _row(hashes, row, segments)
         own = np.unique(cells)
         hit = np.concatenate(
             [np.zeros(0, np.uint8)]
@@ -140,6 +139,13 @@ def _suspects(win: _Windows, told: dict[int, bytes], segments: int, parts: int)
             ]
         )
         suspect &= hit[np.searchsorted(own, cells)] > 0
+    return suspect
+
+
+def _suspects(win: _Windows, told: dict[int, bytes], segments: int, parts: int) -> Iterator[tuple[int, bytes]]:
+    """The windows estimated repeated, each once, with the block's smallest
+    document that has it."""
+    suspect = estimated_repeated(win.hash, told, segments)
     at, hashes = win.at[suspect], win.hash[suspect]
     if not len(at):
         return
