@@ -2,7 +2,7 @@
 overlapping intervals, all as window functions over shuffled partitions."""
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import epoch_seconds_ntz
@@ -70,46 +70,35 @@ def run_starts(
     return with_prev.withColumn("run_start", (F.col(flag) & ~prev).cast("int")).drop(f"prev_{flag}")
 
 
-def overlapping_pair_counts(
-    df: DataFrame, groups: Sequence[str], start: str, end: str, ident: str, bucket_width: int = 600
-) -> DataFrame:
+def overlapping_pair_counts(df: DataFrame, groups: Sequence[str], start: str, end: str) -> DataFrame:
     """Per group, the number of intervals and of unordered pairs of intervals
-    ``[start, end)`` that intersect, by a sweep over start and end events.
-
-    When an interval starts, every interval already open overlaps it, so the
-    pair count is the sum over starts of the open count; ends sort before
-    starts at the same instant because touching intervals do not overlap.
-    The open count is a running sum split into time buckets of
-    ``bucket_width`` (see :func:`bucketed_prefix_sum`), and no pair is ever
-    materialised. Both events of an interval come from one pass over
-    ``df``; an interval without a start or end is counted but overlaps
-    nothing (its events weigh 0).
+    ``[start, end)`` that intersect. ``end`` must be greater than ``start``.
+
+    Starts and ends are first counted per instant, so a group has no more
+    rows than it has different instants, however many intervals it holds. A
+    running sum then tells how many intervals are open: ``n`` that start
+    while ``o`` are open add ``n * o`` pairs, and ``n * (n - 1) / 2`` among
+    themselves. Those that end at an instant are closed before others start,
+    because touching intervals do not overlap. An interval without a start or
+    end is counted but overlaps nothing.
     """
     placed = F.col(start).isNotNull() & F.col(end).isNotNull()
-    events = (
-        df.select(
-            *groups,
-            placed.alias("_placed"),
-            F.explode(
-                F.array(
-                    F.struct(F.col(start).alias("_t"), F.lit(1).alias("_kind"), F.col(ident).alias("_id")),
-                    F.struct(F.col(end).alias("_t"), F.lit(0).alias("_kind"), F.col(ident).alias("_id")),
-                )
-            ).alias("_e"),
-        )
-        .select(*groups, "_placed", "_e.*")
-        .withColumn(
-            "_delta", F.when(~F.col("_placed"), 0).when(F.col("_kind") == 1, 1).otherwise(-1)
-        )
-        .withColumn("_bucket", F.floor(F.col("_t") / bucket_width))
+    known, none = placed.cast("bigint"), F.lit(0).cast("bigint")
+
+    def event(at: str, entries: Column, begun: Column, ended: Column) -> Column:
+        instant = F.when(placed, F.col(at).cast("bigint"))
+        return F.struct(instant.alias("_at"), entries.alias("_n"), begun.alias("_begun"), ended.alias("_ended"))
+
+    both = F.array(event(start, F.lit(1).cast("bigint"), known, none), event(end, none, none, known))
+    instants = df.select(*groups, F.inline(both)).groupBy(*groups, "_at").agg(
+        *[F.sum(c).alias(c) for c in ("_n", "_begun", "_ended")]
     )
-    swept = bucketed_prefix_sum(events, groups, "_bucket", ["_t", "_kind", "_id"], "_delta", "_open")
-    is_start = F.col("_kind") == 1
-    return swept.groupBy(*groups).agg(
-        F.count(F.when(is_start, 1)).alias("entries"),
-        F.coalesce(F.sum(F.when(is_start & F.col("_placed"), F.col("_open") - 1)), F.lit(0))
-        .cast("bigint")
-        .alias("overlapping_pairs"),
+    earlier = Window.partitionBy(*groups).orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(F.col("_begun") - F.col("_ended")).over(earlier), none)
+    begun = F.col("_begun")
+    pairs = begun * (F.col("_before") - F.col("_ended")) + F.floor(begun * (begun - 1) / 2)
+    return instants.withColumn("_before", before).groupBy(*groups).agg(
+        F.sum("_n").alias("entries"), F.sum(pairs).cast("bigint").alias("overlapping_pairs")
     )
 
 

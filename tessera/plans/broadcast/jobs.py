@@ -224,15 +224,14 @@ def broadcast_log_ingest(
 ) -> DataFrame:
     """Accepted log rows (readable Duration) with ``duration_seconds``.
 
-    With ``output``, accepted rows are written to a table partitioned by
-    LogDate and, with ``quarantine``, rejected rows with reason
-    ``bad_duration``; a rerun replaces both.
+    They are written to a table partitioned by LogDate, and rejected rows go
+    to a quarantine table with reason ``bad_duration``; a rerun on the same
+    paths replaces both. Without paths, new scratch folders are used.
     """
     log = with_duration(read_log(spark, tables_dir))
     accepted = log.where(_ds().isNotNull())
     rejected = log.where(_ds().isNull()).drop("duration_seconds").withColumn("reason", F.lit("bad_duration"))
-    write_split(log, accepted, rejected, output, quarantine, partition_by=["LogDate"])
-    return accepted
+    return write_split(log, accepted, rejected, output, quarantine, partition_by=["LogDate"])
 
 
 def airtime_by_audience_age(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -371,11 +370,10 @@ def overlapping_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     spans = latest.select(
         "LogServiceID",
         "LogDate",
-        "BroadcastLogID",
         clock_seconds("StartTime").alias("_start"),
         (clock_seconds("StartTime") + _ds()).alias("_end"),
     )
-    return overlapping_pair_counts(spans, ["LogServiceID", "LogDate"], "_start", "_end", "BroadcastLogID")
+    return overlapping_pair_counts(spans, ["LogServiceID", "LogDate"], "_start", "_end")
 
 
 def commercial_breaks(spark: SparkSession, tables_dir: str, slot_size: int = 64) -> DataFrame:
@@ -428,6 +426,37 @@ def correction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def title_duration_outliers(
+    spark: SparkSession, tables_dir: str, factor: int = 3, min_entries: int = 3
+) -> DataFrame:
+    """Entries more than ``factor`` times longer or shorter than usual.
+
+    Usual is the lower median of the durations that the same title has on the
+    same service, over the latest version of each entry. Titles with fewer
+    than ``min_entries`` entries on a service have no usual duration. The
+    median is one aggregate that counts different durations, so a title that
+    airs all day costs no more than one row per duration.
+    """
+    latest = with_duration(
+        latest_entries(spark, tables_dir, "LogServiceID", "LogDate", "ProgramTitle", "Duration")
+    ).where(_ds().isNotNull() & F.col("ProgramTitle").isNotNull())
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY duration_seconds)")
+    usual = (
+        latest.groupBy(F.col("LogServiceID").alias("_service"), F.col("ProgramTitle").alias("_title"))
+        .agg(median.cast("int").alias("usual_seconds"), F.count("*").alias("entries"))
+        .where(F.col("entries") >= min_entries)
+    )
+    same = F.col("LogServiceID").eqNullSafe(F.col("_service")) & (F.col("ProgramTitle") == F.col("_title"))
+    seconds, expected = _ds().cast("bigint"), F.col("usual_seconds").cast("bigint")
+    return (
+        latest.join(usual, same)
+        .where((seconds > expected * factor) | (seconds * factor < expected))
+        .select(
+            "BroadcastLogID", "LogServiceID", "LogDate", "ProgramTitle", "duration_seconds", "usual_seconds", "entries"
+        )
+    )
+
+
 def duration_clock_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries whose Duration disagrees (mod one day) with EndTime - StartTime."""
     log = read_log(spark, tables_dir).select(

@@ -123,11 +123,11 @@ def clean_tallies(tallies: DataFrame) -> tuple[DataFrame, DataFrame]:
 def candy_clean_load(
     spark: SparkSession, tables_dir: str, output: str | None = None, quarantine: str | None = None
 ) -> DataFrame:
-    """Validated, normalised tallies; with paths, accepted rows are written
-    to ``output`` and rejected ones with a reason to ``quarantine``."""
+    """Load validated, normalised tallies into the table ``output``, and
+    rejected ones with a reason into ``quarantine``; without paths, into new
+    scratch folders."""
     tallies = _tallies(spark, tables_dir)
     accepted, rejected = clean_tallies(tallies)
-    write_split(tallies, accepted, rejected, output, quarantine)
-    return accepted
+    return write_split(tallies, accepted, rejected, output, quarantine)
 
 

@@ -87,12 +87,12 @@ def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def web_log_parse(
     spark: SparkSession, tables_dir: str, output: str | None = None, quarantine: str | None = None
 ) -> DataFrame:
-    """Typed requests; with paths, written partitioned by log_day, and
-    rejected lines with a reason to the quarantine."""
+    """Load typed requests into the table ``output``, partitioned by log_day,
+    and rejected lines with a reason into ``quarantine``; without paths, into
+    new scratch folders."""
     flagged = flag_lines(_lines(spark, tables_dir))
     accepted = accepted_requests(flagged)
-    write_split(flagged, accepted, rejected_lines(flagged), output, quarantine, partition_by=["log_day"])
-    return accepted
+    return write_split(flagged, accepted, rejected_lines(flagged), output, quarantine, partition_by=["log_day"])
 
 
 # --- two-day set operations and samples ---------------------------------------

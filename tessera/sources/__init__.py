@@ -14,6 +14,7 @@ from tessera.sources.files import (
 )
 from tessera.sources.storage import (
     VersionedTable,
+    load_into,
     scratch_dir,
     write_quarantine,
     write_split,
@@ -32,6 +33,7 @@ __all__ = [
     "read_delimited_tables",
     "read_text",
     "read_text_glob",
+    "load_into",
     "scratch_dir",
     "stream_table",
     "write_csv",

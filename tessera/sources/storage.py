@@ -1,11 +1,9 @@
 """Output tables, quarantines and versioned tables.
 
 Scratch and state folders live under the shared folder named by
-``spark.checkpoint.dir``. Only when that is unset and the session runs in
-local mode (tests, a laptop) is a fresh local temporary folder used; on a
-cluster an unset checkpoint folder is an error, since executors must see it.
+``spark.checkpoint.dir``. Where that is unset they go into the session's
+warehouse folder, which executors share as well.
 """
-import tempfile
 import uuid
 from contextlib import contextmanager
 
@@ -23,13 +21,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured and not sc.getCheckpointDir():
         sc.setCheckpointDir(configured)
     root = sc.getCheckpointDir() or configured
-    if root:
-        return root.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="tessera-")
-        spark.sparkContext.setCheckpointDir(root)
-        return spark.sparkContext.getCheckpointDir() or root
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    if not root:
+        sc.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_scratch")
+        root = sc.getCheckpointDir()
+    return root.rstrip("/")
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
@@ -59,19 +54,32 @@ def write_split(
     flagged: DataFrame,
     accepted: DataFrame,
     rejected: DataFrame,
-    output: str | None,
-    quarantine: str | None,
+    output: str | None = None,
+    quarantine: str | None = None,
     partition_by: list[str] | None = None,
-) -> None:
+) -> DataFrame:
     """Write the accepted rows to ``output`` and the rejected ones to
-    ``quarantine`` (either may be None). Both are derived from ``flagged``,
-    which is kept persisted during the two writes so its input is read and
-    parsed once; a lost block is recomputed from its lineage."""
-    with persisted(flagged, when=bool(output and quarantine)):
-        if output:
-            write_table(accepted, output, partition_by=partition_by)
-        if quarantine:
-            write_quarantine(rejected, quarantine)
+    ``quarantine``, each a new scratch folder where not given, and return the
+    accepted rows (see :func:`load_into`). Both are derived from ``flagged``, which is kept
+    persisted during the two writes so its input is read and parsed once; a
+    lost block is recomputed from its lineage."""
+    spark = flagged.sparkSession
+    with persisted(flagged):
+        write_quarantine(rejected, quarantine or scratch_dir(spark, "quarantine"))
+        return load_into(accepted, output, partition_by)
+
+
+def load_into(df: DataFrame, output: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a table to ``output`` and return it. Where no path is
+    given, a new scratch folder is written and its rows are returned as
+    stored; the files of a given path may be replaced by a later run."""
+    if output:
+        write_table(df, output, partition_by=partition_by)
+        return df
+    output = scratch_dir(df.sparkSession, "table")
+    write_table(df, output, partition_by=partition_by)
+    # The declared types also hold for partition values, which are text.
+    return df.sparkSession.read.schema(df.schema).parquet(output).select(df.columns)
 
 
 @contextmanager

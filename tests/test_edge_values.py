@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tessera.functions import is_integer_token
-from tessera.operators import describe_columns, exact_percentiles
+from tessera.operators import describe_columns, exact_percentiles, overlapping_pair_counts
 from tessera.plans.numbers import jobs as numbers
 from tessera.plans.weblogs import jobs as weblogs
 
@@ -42,3 +42,9 @@ def test_union_keeps_repeats_and_return_rate_needs_a_next_day(spark, scratch):
     assert sorted(both) == sorted([line("a", 0), line("b", 0), line("a", 0)])
     rates = {r["log_day"].day: (r["hosts"], r["returning"], r["return_rate"]) for r in weblogs.host_return_rate(spark, scratch).collect()}
     assert rates == {1: (2, 1, 0.5), 2: (1, None, None), 4: (1, None, None)}
+
+
+def test_intervals_without_start_or_group_are_counted(spark):
+    df = spark.createDataFrame([(None, 1, 5), (None, 4, 6), (1, None, 3), (1, 2, None)], "g int, s int, e int")
+    got = {r["g"]: (r["entries"], r["overlapping_pairs"]) for r in overlapping_pair_counts(df, ["g"], "s", "e").collect()}
+    assert got == {None: (2, 1), 1: (2, 0)}

@@ -137,6 +137,16 @@ def test_clean_loads_split_all_rows(spark, sf001, scratch):
         os.path.join(sf001, "airport_lines.parquet")).count()
 
 
+def test_loads_without_paths_return_stored_rows(spark, sf001):
+    jobs = [
+        (broadcast.broadcast_log_ingest, "LogDate="), (weblogs.web_log_parse, "log_day="),
+        (airports.airports_load, "Country="), (candy.candy_clean_load, "part-"), (airports.airport_lines_parse, "part-"),
+    ]
+    for job, part in jobs:
+        files = job(spark, sf001).inputFiles()
+        assert files and all(part in f for f in files), job.__name__
+
+
 def test_airports_load_is_idempotent(spark, sf001, scratch):
     out = os.path.join(scratch, "airports")
     airports.airports_load(spark, sf001, output=out)

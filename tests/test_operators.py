@@ -71,7 +71,7 @@ def test_overlapping_pairs_match_all_pairs(spark):
         rows.append((rng.randint(0, 3), i, s, s + rng.choice([1, 5, 30, 90])))
     rows += [(9, 1000, 10, 20), (9, 1001, 20, 30), (9, 1002, 10, 20)]  # touching and identical spans
     df = spark.createDataFrame(rows, "g int, id int, s int, e int")
-    got = {r["g"]: (r["entries"], r["overlapping_pairs"]) for r in overlapping_pair_counts(df, ["g"], "s", "e", "id").collect()}
+    got = {r["g"]: (r["entries"], r["overlapping_pairs"]) for r in overlapping_pair_counts(df, ["g"], "s", "e").collect()}
     want = {}
     for g in {r[0] for r in rows}:
         spans = [r for r in rows if r[0] == g]
