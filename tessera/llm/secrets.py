@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.sources.storage import scratch_dir
+
 KINDS = ("assign", "access", "hex")
 _PATTERNS = (
     (re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII), 1, 12),
@@ -171,6 +173,10 @@ def learn_formats(docs: DataFrame, max_examples: int = 2_000, margin: float = 0.
             )
 
     counted = docs.select("text").mapInArrow(rows, "kind string, shape string, n bigint").groupBy("kind", "shape").agg(F.sum("n").alias("n"))
+    # Written once, so that the texts are not searched again for each kind.
+    path = scratch_dir(docs.sparkSession, "shapes")
+    counted.write.parquet(path)
+    counted = docs.sparkSession.read.parquet(path)
     kinds = {}
     for kind in (*KINDS, "ordinary"):
         top = counted.where(F.col("kind") == kind).orderBy(F.desc("n"), "shape").limit(max_examples)
