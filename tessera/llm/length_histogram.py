@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import words as w
 from tessera.llm.tokens import token_counts
+from tessera.sources.storage import scratch_dir
 
 # Lengths summed at once; sums of whole ranges are carried between them.
 RANGE = 1 << 12
@@ -36,6 +37,10 @@ def length_histogram(docs: DataFrame, tokenizer: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(token_counts(batch.column(0), tokenizer))], ["length"])
 
     counted = docs.select("text").mapInArrow(lengths, "length bigint").groupBy("length").agg(F.count("*").alias("documents"))
+    # Written once, as the plan below reads it twice and encoding is costly.
+    path = scratch_dir(docs.sparkSession, "lengths")
+    counted.write.parquet(path)
+    counted = docs.sparkSession.read.parquet(path)
     counted = counted.withColumn("tokens", F.col("length") * F.col("documents")).withColumn("range", F.floor(F.col("length") / RANGE))
 
     ranges = counted.groupBy("range").agg(F.sum("documents").alias("d"), F.sum("tokens").alias("t"))
