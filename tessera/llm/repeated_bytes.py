@@ -1,10 +1,19 @@
 """Remove long byte strings that occur more than once.
 
-Every string of ``size`` bytes is grouped by a 128-bit hash. A count-min
-sketch first drops strings that occur once, as in
-:mod:`tessera.llm.repeated_windows`; the rest are counted exactly.
+Equal strings hold the same *seeds* (short inner strings), so also the same
+smallest one by hash. Seeds are counted first. The text around those that
+occur again is cut into fragments, and each range of seeds, a *segment*,
+receives the fragments of all blocks of documents.
+
+A block sends its fragments as a Burrows-Wheeler transform: its suffixes are
+sorted once, where they are. A segment merges these transforms without
+sorting suffixes anew. It names each row's first bytes, then refines the
+interleave of all blocks' rows by the name of the row that continues each, up
+to the length asked for. Every block's rows are in order already, so each
+pass merges sorted runs. Rows with equal names at the end share a prefix of
+that length: a repeated interval.
 """
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm import blocks as b
-from tessera.llm import repeated_windows as r
 from tessera.llm import words as w
 
 SCHEMA = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
 
-# Text of one block: each byte starts a string with a hash of its own.
-BLOCK_BYTES = 1 << 20
+# Text of one block; every byte of it takes some 100 bytes of memory.
+BLOCK_BYTES = 2 << 20
+# Text per segment, on average, if all of it repeats.
+SEGMENT_BYTES = 4 << 20
+# Seeds that occur more often are told apart by a second seed of the string.
+OFTEN = 1 << 12
 
 
 def remove_repeated_bytes(docs: DataFrame, size: int = 200) -> DataFrame:
@@ -33,73 +45,191 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 200) -> DataFrame:
     are ignored.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cells = max(1, -(-total * r.SPARSITY // r.SEGMENT_CELLS))
-    parts = max(1, total // r.SEGMENT_WINDOWS)
+    parts = 1 + total // SEGMENT_BYTES
     packed = b.pack(docs, BLOCK_BYTES)
-    sketch = b.answer(b.ask(packed, lambda block: r._cells(_Strings(block, size), cells)), r._merge)
-    counted = b.answer(b.ask_again(packed, sketch, lambda block, told: _suspects(_Strings(block, size), told, cells, parts)), _repeated)
-    return b.conclude(packed, counted, lambda block, told: _kept(_Strings(block, size), told), SCHEMA)
+    seeds = b.answer(b.ask(packed, lambda block: _seeds(block, size, parts)), _counted)
+    shards = b.ask_again(packed, seeds, lambda block, told: _transforms(block, told, size, parts))
+    merged = b.answer(shards, lambda bodies: _merge(bodies, size)).withColumn("segment", -1 - F.col("segment"))
+    return b.conclude(packed, seeds.unionByName(merged), lambda block, told: _kept(block, told, size, parts), SCHEMA)
 
 
-class _Strings:
-    """The hashes of all strings of ``size`` bytes within a document."""
+def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """The least or greatest of every ``width`` consecutive values."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = pick(values[:-step], values[step:])
+        done += step
+    return values
 
-    def __init__(self, block: b.Block, size: int):
-        self.block, self.size = block, size
-        self.at = w.inside(block.bounds, size)
-        self.hash = self._hashes(0)[self.at]
 
-    def _hashes(self, lane: int) -> np.ndarray:
-        return w.windows(w._CODES[lane][self.block.data], self.size, lane)
+def _hashes(block: b.Block, size: int) -> tuple[np.ndarray, int]:
+    """The hash of every seed, and how many seeds a string has."""
+    seed = max(1, size // 4)
+    return w.windows(w._CODES[0][block.data], seed), size - seed + 1
 
-    def second(self, at: np.ndarray) -> np.ndarray:
-        return self._hashes(1)[at]
 
+def _seeds(block: b.Block, size: int, parts: int) -> Iterator[tuple[int, bytes]]:
+    """Every seed that is the smallest of some string, with its count here."""
+    if len(block.data) < size:
+        return
+    hashes, width = _hashes(block, size)
+    low = np.pad(_slide(hashes, width, np.minimum), width - 1)
+    found, count = np.unique(hashes[_slide(low, width, np.maximum) == hashes], return_counts=True)
+    part = w.mix(found) % np.uint64(parts)
+    for k in np.unique(part):
+        mine = part == k
+        yield int(k), b.squeeze(found[mine].tobytes() + count[mine].astype("<u4").tobytes())
+
+
+def _counted(asked: list[bytes]) -> list[bytes]:
+    """Tell each block which of its seeds occur again, and which do often."""
+    bodies = [b.unsqueeze(x) for x in asked]
+    sizes = [len(x) // 12 for x in bodies]
+    seeds = np.concatenate([np.frombuffer(x, np.uint64, n) for x, n in zip(bodies, sizes, strict=True)])
+    count = np.concatenate([np.frombuffer(x, "<u4", n, 8 * n) for x, n in zip(bodies, sizes, strict=True)])
+    _, which = np.unique(seeds, return_inverse=True)
+    total = np.bincount(which, count)[which]
+    edges = np.cumsum(sizes)[:-1]
+    return [
+        b.squeeze(s[n > 1].tobytes() + (n[n > 1] > OFTEN).tobytes())
+        for s, n in zip(np.split(seeds, edges), np.split(total, edges), strict=True)
+    ]
+
+
+def _expand(first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """first, first + 1, ... for ``n`` values each."""
+    return np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+
+
+class _Shard:
+    """The different fragments that one block has for one segment.
+
+    ``at`` and ``n`` tell where the strings of each occurrence start in the
+    block, and ``piece`` which fragment it is.
+    """
 
-def _suspects(strings: _Strings, told: dict[int, bytes], segments: int, parts: int) -> Iterator[tuple[int, bytes]]:
-    """The strings estimated repeated, each once, and whether this block has
-    them more than once."""
-    suspect = r.estimated_repeated(strings.hash, told, segments)
-    at, hashes = strings.at[suspect], strings.hash[suspect]
-    hashes, first, count = np.unique(hashes, return_index=True, return_counts=True)
-    if not len(hashes):
+    def __init__(self, raw: bytes, at: np.ndarray, n: np.ndarray, size: int):
+        known: dict[bytes, int] = {}
+        ends = at + n + size - 1
+        self.piece = np.array([known.setdefault(raw[i:j], len(known)) for i, j in zip(at.tolist(), ends.tolist(), strict=True)])
+        self.at, self.n = at, n
+        length = np.fromiter(map(len, known), np.int64, len(known))
+        self.first = np.cumsum(length) - length
+        self.text = np.frombuffer(b"".join(known), np.uint8)
+        self.starts = np.zeros(len(self.text), bool)  # of whole strings
+        self.starts[_expand(self.first, length - size + 1)] = True
+        self.rows = np.argsort(_names(self.text, lambda x, k: np.roll(x, -k), size, None), kind="stable")
+
+    def transform(self) -> bytes:
+        """The byte before each sorted suffix, and which begin a string."""
+        return b.squeeze(self.text[self.rows - 1].tobytes() + np.packbits(self.starts[self.rows]).tobytes())
+
+    def repeated(self, told: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Where strings start in the block, and which of them occur again."""
+        again = np.empty(len(self.text), bool)
+        again[self.rows] = np.unpackbits(np.frombuffer(b.unsqueeze(told), np.uint8), count=len(again)).astype(bool)
+        twice = np.bincount(self.piece)[self.piece] > 1
+        return _expand(self.at, self.n), again[_expand(self.first[self.piece], self.n)] | np.repeat(twice, self.n)
+
+
+def _names(first: np.ndarray, later: Callable[[np.ndarray, int], np.ndarray], size: int, kind: str | None) -> np.ndarray:
+    """Number all suffixes in the order of their first ``size`` bytes; equal
+    ones share a number. ``later(x, k)`` is what ``x`` says of the suffix that
+    starts k bytes later. Each pass joins two neighbouring prefixes."""
+    names, depth = first.astype(np.uint64), 1
+    while 2 * depth <= min(size, 8):
+        names = names << np.uint64(8 * depth) | later(names, depth)
+        depth *= 2
+    while True:
+        order = np.argsort(names, kind=kind)
+        ordered = names[order]
+        names = np.empty(len(order), np.uint64)
+        names[order] = np.cumsum(np.append(False, ordered[1:] != ordered[:-1]))
+        if depth == size:
+            return names
+        step = min(depth, size - depth)
+        names = names * np.uint64(len(names)) + later(names, step)
+        depth += step
+
+
+def _shards(block: b.Block, told: dict[int, bytes], size: int, parts: int) -> Iterator[tuple[int, _Shard]]:
+    """The fragments around seeds that occur again, by segment."""
+    bodies = [b.unsqueeze(x) for k, x in told.items() if k >= 0]
+    seeds = np.concatenate([np.zeros(0, np.uint64)] + [np.frombuffer(x, np.uint64, len(x) // 9) for x in bodies])
+    often = np.concatenate([np.zeros(0, bool)] + [np.frombuffer(x, bool, offset=len(x) // 9 * 8) for x in bodies])
+    at = w.inside(block.bounds, size)
+    if not len(seeds) or not len(at):
+        return
+    order = np.argsort(seeds)
+    seeds, often = seeds[order], often[order]
+    hashes, width = _hashes(block, size)
+    key = _slide(hashes, width, np.minimum)[at]
+    begin, n = _runs(at, key)
+    near = np.minimum(np.searchsorted(seeds, key[begin]), len(seeds) - 1)
+    again = np.repeat(seeds[near] == key[begin], n)
+    split = np.repeat(often[near], n) & again
+    if split.any():
+        second = _slide(hashes, width, np.maximum)[at[split]]
+        key[split] = w.mix(key[split] ^ w.mix(second))
+    at, key = at[again], key[again]
+    if not len(at):
         return
-    second = strings.second(at[first])
-    edges = np.array([k * 2**64 // parts for k in range(1, parts)], np.uint64)
-    edges = np.concatenate([[0], np.searchsorted(hashes, edges), [len(hashes)]]).astype(np.int64)
-    for k in np.flatnonzero(np.diff(edges)):
-        part = slice(edges[k], edges[k + 1])
-        yield int(k), b.squeeze(hashes[part].tobytes() + second[part].tobytes() + np.minimum(count[part], 2).astype(np.uint8).tobytes())
+    begin, n = _runs(at, key)
+    part = w.mix(key[begin]) % np.uint64(parts)
+    order = np.argsort(part, kind="stable")
+    cuts = np.flatnonzero(np.diff(part[order])) + 1
+    raw = block.data.tobytes()
+    for mine in np.split(order, cuts):
+        yield int(part[mine[0]]), _Shard(raw, at[begin[mine]], n[mine], size)
+
+
+def _runs(at: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and length of the runs of adjacent positions with one key."""
+    begin = np.flatnonzero(np.append(True, (np.diff(at) != 1) | (key[1:] != key[:-1])))
+    return begin, np.diff(np.append(begin, len(at)))
 
 
-def _repeated(asked: list[bytes]) -> list[bytes]:
-    """Tell each block which of its strings start at least twice overall."""
-    columns, sizes = [[], [], []], []
+def _transforms(block: b.Block, told: dict[int, bytes], size: int, parts: int) -> Iterator[tuple[int, bytes]]:
+    for segment, shard in _shards(block, told, size, parts):
+        yield segment, shard.transform()
+
+
+def _merge(asked: list[bytes], size: int) -> list[bytes]:
+    """Merge the transforms of all blocks; tell each which of its rows begin
+    with a string that at least two rows have."""
+    before, starts, ahead, n = [], [], [], 0
     for body in map(b.unsqueeze, asked):
-        n = len(body) // 17
-        sizes.append(n)
-        for i, (kind, at) in enumerate(((np.uint64, 0), (np.uint64, 8 * n), (np.uint8, 16 * n))):
-            columns[i].append(np.frombuffer(body, kind, n, at))
-    first, second, count = map(np.concatenate, columns)
-    order = np.lexsort((second, first))
-    x, y = first[order], second[order]
-    new = np.append(True, (x[1:] != x[:-1]) | (y[1:] != y[:-1]))
-    total = np.add.reduceat(count[order].astype(np.int64), np.flatnonzero(new))
-    often = np.empty(len(order), bool)
-    often[order] = (total > 1)[np.cumsum(new) - 1]
-    edges = np.cumsum(sizes)[:-1]
-    return [b.squeeze(h[m].tobytes()) for h, m in zip(np.split(first, edges), np.split(often, edges), strict=True)]
-
-
-def _kept(strings: _Strings, told: dict[int, bytes]) -> pa.Table:
-    block, n = strings.block, len(strings.block.data)
-    often = np.sort(np.concatenate([np.zeros(0, np.uint64)] + [np.frombuffer(b.unsqueeze(x), np.uint64) for x in told.values()]))
-    edge = np.zeros(n + 1, np.int64)
-    if len(often):
-        near = np.minimum(np.searchsorted(often, strings.hash), len(often) - 1)
-        at = strings.at[often[near] == strings.hash]
-        edge[at] += 1
-        edge[at + strings.size] -= 1
+        rows = len(body) * 8 // 9
+        before.append(np.frombuffer(body, np.uint8, rows))
+        starts.append(np.unpackbits(np.frombuffer(body, np.uint8, offset=rows), count=rows))
+        # The rows in order of the byte before them: the i-th of these is
+        # the suffix that follows the first byte of row i.
+        ahead.append(np.argsort(before[-1], kind="stable").astype(np.int32) + np.int32(n))
+        n += rows
+    jumps = [np.concatenate(ahead)]  # 1, 2, 4, ... bytes ahead
+    while 2 << len(jumps) <= size:
+        jumps.append(jumps[-1][jumps[-1]])
+
+    def later(x: np.ndarray, k: int) -> np.ndarray:
+        for i, jump in enumerate(jumps):
+            if k >> i & 1:
+                x = x[jump]
+        return x
+
+    names = _names(np.concatenate(before)[jumps[0]], later, size, "stable")
+    names = names.astype(np.int64)
+    again = np.bincount(names, np.concatenate(starts))[names] > 1
+    return [b.squeeze(np.packbits(x).tobytes()) for x in np.split(again, np.cumsum([len(x) for x in before])[:-1])]
+
+
+def _kept(block: b.Block, told: dict[int, bytes], size: int, parts: int) -> pa.Table:
+    n = len(block.data)
+    edge = np.zeros(n + 1, np.int32)
+    for segment, shard in _shards(block, told, size, parts):
+        at, again = shard.repeated(told[-1 - segment])
+        edge[at[again]] += 1
+        edge[at[again] + size] -= 1
     removed = np.cumsum(edge)[:n] > 0
     begins = removed.copy()
     begins[1:] &= ~removed[:-1]

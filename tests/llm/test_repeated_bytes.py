@@ -29,5 +29,14 @@ def test_random_texts_and_odd_rows(spark):
     assert [(*r[:4], bytes(r[4])) for r in got] == sorted(brute_force(rows, 20), key=key)
 
 
+def test_a_very_frequent_line_between_different_texts(spark):
+    pick = random.Random(4)
+    text = lambda: "".join(pick.choices("abcd", k=14))
+    rows = [(i, text() + "one common line" + text()) for i in range(5000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(map(tuple, remove_repeated_bytes(docs, 20).collect()))
+    assert [(*r[:4], bytes(r[4])) for r in got] == brute_force(rows, 20)
+
+
 def test_empty_table(spark):
     assert remove_repeated_bytes(spark.createDataFrame([], "doc_id long, text string")).collect() == []
