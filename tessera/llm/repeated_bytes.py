@@ -119,7 +119,8 @@ class _Shard:
         self.text = np.frombuffer(b"".join(known), np.uint8)
         self.starts = np.zeros(len(self.text), bool)  # of whole strings
         self.starts[_expand(self.first, length - size + 1)] = True
-        self.rows = np.argsort(_names(self.text, lambda x, k: np.roll(x, -k), size, None), kind="stable")
+        turned = lambda x, k: np.roll(x, -k)
+        self.rows = _names(self.text, turned, size, None)[1]
 
     def transform(self) -> bytes:
         """The byte before each sorted suffix, and which begin a string."""
@@ -133,24 +134,29 @@ class _Shard:
         return _expand(self.at, self.n), again[_expand(self.first[self.piece], self.n)] | np.repeat(twice, self.n)
 
 
-def _names(first: np.ndarray, later: Callable[[np.ndarray, int], np.ndarray], size: int, kind: str | None) -> np.ndarray:
+def _names(first: np.ndarray, later: Callable[[np.ndarray, int], np.ndarray], size: int, kind: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Number all suffixes in the order of their first ``size`` bytes; equal
-    ones share a number. ``later(x, k)`` is what ``x`` says of the suffix that
-    starts k bytes later. Each pass joins two neighbouring prefixes."""
-    names, depth = first.astype(np.uint64), 1
-    while 2 * depth <= min(size, 8):
-        names = names << np.uint64(8 * depth) | later(names, depth)
-        depth *= 2
+    ones share a number. Returns the numbers and that order.
+
+    ``later(x, k)`` is what ``x`` says of the suffix that starts k bytes
+    later. Each pass joins the names of as many neighbouring prefixes as fit
+    into 64 bits.
+    """
+    names, depth, bits = first, 1, 8
     while True:
-        order = np.argsort(names, kind=kind)
-        ordered = names[order]
-        names = np.empty(len(order), np.uint64)
-        names[order] = np.cumsum(np.append(False, ordered[1:] != ordered[:-1]))
+        keys, reach, used = names.astype(np.uint64), depth, bits
+        while reach < size and used + bits <= 64:
+            more, length, room = (keys, reach, used) if 2 * used <= 64 and 2 * reach <= size else (names, depth, bits)
+            at = min(reach, size - length)
+            keys = keys << np.uint64(room) | later(more, at)
+            reach, used = at + length, used + room
+        order = np.argsort(keys, kind=kind)
+        keys = keys[order]
+        number = np.cumsum(np.append(False, keys[1:] != keys[:-1]))
+        names, depth, bits = np.empty(len(order), np.uint32), reach, max(1, int(number[-1]).bit_length())
+        names[order] = number
         if depth == size:
-            return names
-        step = min(depth, size - depth)
-        names = names * np.uint64(len(names)) + later(names, step)
-        depth += step
+            return names, order
 
 
 def _shards(block: b.Block, told: dict[int, bytes], size: int, parts: int) -> Iterator[tuple[int, _Shard]]:
@@ -208,7 +214,7 @@ def _merge(asked: list[bytes], size: int) -> list[bytes]:
         ahead.append(np.argsort(before[-1], kind="stable").astype(np.int32) + np.int32(n))
         n += rows
     jumps = [np.concatenate(ahead)]  # 1, 2, 4, ... bytes ahead
-    while 2 << len(jumps) <= size:
+    while 1 << len(jumps) < size:
         jumps.append(jumps[-1][jumps[-1]])
 
     def later(x: np.ndarray, k: int) -> np.ndarray:
@@ -217,8 +223,7 @@ def _merge(asked: list[bytes], size: int) -> list[bytes]:
                 x = x[jump]
         return x
 
-    names = _names(np.concatenate(before)[jumps[0]], later, size, "stable")
-    names = names.astype(np.int64)
+    names = _names(np.concatenate(before)[jumps[0]], later, size, "stable")[0].astype(np.int64)
     again = np.bincount(names, np.concatenate(starts))[names] > 1
     return [b.squeeze(np.packbits(x).tobytes()) for x in np.split(again, np.cumsum([len(x) for x in before])[:-1])]
 
