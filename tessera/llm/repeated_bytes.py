@@ -120,7 +120,7 @@ class _Shard:
         self.starts = np.zeros(len(self.text), bool)  # of whole strings
         self.starts[_expand(self.first, length - size + 1)] = True
         turned = lambda x, k: np.roll(x, -k)
-        self.rows = _names(self.text, turned, size, None)[1]
+        self.rows = _names(self.text, turned, size)[1]
 
     def transform(self) -> bytes:
         """The byte before each sorted suffix, and which begin a string."""
@@ -134,9 +134,10 @@ class _Shard:
         return _expand(self.at, self.n), again[_expand(self.first[self.piece], self.n)] | np.repeat(twice, self.n)
 
 
-def _names(first: np.ndarray, later: Callable[[np.ndarray, int], np.ndarray], size: int, kind: str | None) -> tuple[np.ndarray, np.ndarray]:
+def _names(first: np.ndarray, later: Callable[[np.ndarray, int], np.ndarray], size: int, kind: str | None = None, wanted: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
     """Number all suffixes in the order of their first ``size`` bytes; equal
-    ones share a number. Returns the numbers and that order.
+    ones share a number. Returns the numbers and that order, of the ``wanted``
+    suffixes only.
 
     ``later(x, k)`` is what ``x`` says of the suffix that starts k bytes
     later. Each pass joins the names of as many neighbouring prefixes as fit
@@ -150,6 +151,8 @@ def _names(first: np.ndarray, later: Callable[[np.ndarray, int], np.ndarray], si
             at = min(reach, size - length)
             keys = keys << np.uint64(room) | later(more, at)
             reach, used = at + length, used + room
+        if reach == size:
+            keys = keys[wanted]
         order = np.argsort(keys, kind=kind)
         keys = keys[order]
         number = np.cumsum(np.append(False, keys[1:] != keys[:-1]))
@@ -203,7 +206,7 @@ def _transforms(block: b.Block, told: dict[int, bytes], size: int, parts: int) -
 
 def _merge(asked: list[bytes], size: int) -> list[bytes]:
     """Merge the transforms of all blocks; tell each which of its rows begin
-    with a string that at least two rows have."""
+    with a whole string that another row has too."""
     before, starts, ahead, n = [], [], [], 0
     for body in map(b.unsqueeze, asked):
         rows = len(body) * 8 // 9
@@ -223,8 +226,10 @@ def _merge(asked: list[bytes], size: int) -> list[bytes]:
                 x = x[jump]
         return x
 
-    names = _names(np.concatenate(before)[jumps[0]], later, size, "stable")[0].astype(np.int64)
-    again = np.bincount(names, np.concatenate(starts))[names] > 1
+    wanted = np.flatnonzero(np.concatenate(starts))
+    names = _names(np.concatenate(before)[jumps[0]], later, size, "stable", wanted)[0]
+    again = np.zeros(n, bool)
+    again[wanted] = np.bincount(names)[names] > 1
     return [b.squeeze(np.packbits(x).tobytes()) for x in np.split(again, np.cumsum([len(x) for x in before])[:-1])]
 
 
