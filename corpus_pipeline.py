@@ -25,9 +25,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest
-    ``doc_id``, and one row of it. Rows without a ``doc_id`` stay."""
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
+    """One document of each group of near copies (a shingle similarity of 0.8 or
+    more), the one with the smallest ``doc_id``, and one row of it. Rows without
+    a ``doc_id`` stay."""
+    kept = near_duplicates(docs, percent=80).where("kept and doc_id is not null").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
 
 

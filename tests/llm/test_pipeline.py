@@ -14,3 +14,15 @@ def test_stages_on_a_small_corpus(spark):
     assert 0 < docs.select("doc_id").distinct().count() < before
     written = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert written.count() == docs.count()
+
+
+def test_near_copies_go_from_a_similarity_of_080(spark):
+    words = [f"w{i}" for i in range(110)]
+    # Two replaced words leave 96 of 116 different shingles in common: 0.83.
+    edited = [f"x{i}" if i in (30, 70) else w for i, w in enumerate(words)]
+    # Three leave 91 of 121: 0.75.
+    other = [f"y{i}" if i in (20, 50, 90) else w for i, w in enumerate(words)]
+    rows = [(1, " ".join(words)), (2, " ".join(edited)), (3, " ".join(other))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
