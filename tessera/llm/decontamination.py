@@ -3,10 +3,10 @@
 Texts become templates: numbers, names and units turn into typed
 placeholders. Windows of template words are joined by hash. A question that
 was given new numbers and names still has the same templates, and swaps each
-of its values for the same new one wherever it occurs; text that merely looks
-alike does not. SQL functions only.
+of its values for the same new one throughout; text that merely looks alike does
+not. SQL functions only.
 """
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.expressions import let, positions
@@ -16,7 +16,7 @@ from tessera.sources.storage import scratch_dir
 # Numbers, or runs of letters and marks.
 _TOKENS = r"\d+(?:[.,]\d+)*|[\p{L}\p{M}]+"
 # A name is a word that starts with a capital and goes on in lower case.
-_NAMES = r"(?<![\p{L}\p{M}])\p{Lu}\p{Ll}[\p{L}\p{M}]*"
+_NAME = r"^\p{Lu}\p{Ll}"
 NAME, NUMBER, UNIT = "\u0001", "\u0002", "\u0003"
 UNITS = (
     "cm", "days", "dollars", "euros", "feet", "ft", "grams", "hours", "inches", "kg", "km", "lb", "litres", "liters",
@@ -29,13 +29,22 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKENS), F.lit(0))
 
 
-def template(text: Column) -> Column:
-    """The hashes of a text's tokens, in lower case, with one and the same
-    for all names, for all numbers and for all units."""
-    text = F.regexp_replace(F.coalesce(text, F.lit("")), f"[{NAME}{NUMBER}{UNIT}]", " ")
-    text = F.lower(F.regexp_replace(F.regexp_replace(text, _NAMES, NAME), r"\d+(?:[.,]\d+)*", NUMBER))
-    words = F.regexp_extract_all(text, F.lit(rf"[{NAME}{NUMBER}]|[\p{{L}}\p{{M}}]+"), F.lit(0))
-    return F.transform(words, lambda x: F.when(x.isin(*UNITS), F.xxhash64(F.lit(UNIT))).otherwise(F.xxhash64(x)))
+def plain_template(words: Column) -> Column:
+    """The hashes of words in lower case, with one and the same for all
+    numbers and for all units."""
+
+    def code(x: Column) -> Column:
+        # Of all words, only numbers sort before a colon.
+        low = F.lower(x)
+        return F.when(x < ":", F.xxhash64(F.lit(NUMBER))).when(low.isin(*UNITS), F.xxhash64(F.lit(UNIT))).otherwise(F.xxhash64(low))
+
+    return F.transform(words, code)
+
+
+def template(words: Column, plain: Column) -> Column:
+    """``plain``, the plain template of ``words``, with one and the same hash
+    for all names."""
+    return F.zip_with(words, plain, lambda x, code: F.when(x.rlike(_NAME), F.xxhash64(F.lit(NAME))).otherwise(code))
 
 
 def is_slot(code: Column) -> Column:
@@ -44,15 +53,17 @@ def is_slot(code: Column) -> Column:
 
 
 def template_windows(text: Column, size: int) -> Column:
-    """``array<struct<at, code>>``: the hash of every ``size`` template words
-    of a text, by the index of the first."""
-    return let(
-        template(text),
-        lambda codes: F.transform(
-            positions(F.lit(1), F.size(codes) - size + 1),
-            lambda i: F.struct((i - 1).alias("at"), F.xxhash64(F.slice(codes, i, size)).alias("code")),
-        ),
-    )
+    """``array<struct<at, codes>>``: the hash of every ``size`` words of a
+    text's template, by the index of the first word."""
+
+    def of(plain: Column, named: Column) -> Column:
+        code = lambda codes, i: F.xxhash64(F.slice(codes, i, size))
+        return F.transform(
+            positions(F.lit(1), F.size(plain) - size + 1),
+            lambda i: F.struct((i - 1).alias("at"), F.array(code(named, i)).alias("codes")),
+        )
+
+    return let(tokens(text), lambda words: let(plain_template(words), lambda plain: let(template(words, plain), lambda named: of(plain, named))))
 
 
 def find_benchmark_texts(
@@ -64,53 +75,83 @@ def find_benchmark_texts(
     and item it holds: ``doc_id``, ``item_id``, ``share`` (of the item's
     template windows found), ``consistent`` (the share of the item's numbers,
     names and units that are always swapped for the same value) and
-    ``changed`` (whether any value differs).
+    ``changed`` (whether any value differs, apart from its case). They
+    describe the fullest occurrence, if possible one without changes.
+
+    An occurrence is judged by itself, so a document may hold an item several
+    times with different values. An item whose parts are scattered over a
+    document is found if all of them agree.
 
     An item shorter than a window cannot be found. NULL texts hold nothing.
     Rows that share a ``doc_id`` count as one document; rows without one are
     not searched. Other columns are ignored.
     """
-    window = lambda df, key: df.where(F.col(key).isNotNull()).select(key, F.explode(template_windows(F.col("text"), size)).alias("w"))
-    # A window of which more than half are placeholders says too little.
-    telling = benchmark.withColumn("codes", template(F.col("text"))).select(
-        "item_id", "text", F.transform("codes", lambda c: is_slot(c).cast("int")).alias("slots")
+    asked = benchmark.where("item_id is not null").select("item_id", tokens(F.col("text")).alias("words"))
+    asked = asked.withColumn("plain", plain_template(F.col("words")))
+    kind = lambda named, codes: F.struct(F.lit(named).alias("named"), codes.alias("codes"))
+    kinds = F.explode(F.array(kind(True, template(F.col("words"), F.col("plain")))))
+    lower = lambda words: F.transform(words, F.lower)
+    asked = asked.select("item_id", lower(F.col("words")).alias("asked"), kinds.alias("kind")).select(
+        "item_id", "asked", "kind.named", "kind.codes", F.transform("kind.codes", is_slot).alias("swaps")
     )
-    telling = window(telling.select("item_id", "text"), "item_id").join(telling.select("item_id", "slots").dropDuplicates(["item_id"]), "item_id")
-    slots = F.aggregate(F.slice("slots", F.col("w.at") + 1, size), F.lit(0), lambda a, x: a + x)
-    items = telling.where(slots * 2 <= size).select("item_id", F.col("w.at").alias("item_at"), F.col("w.code").alias("code"))
-    totals = items.groupBy("item_id").agg(F.countDistinct("code").alias("windows"))
-    found = window(docs, "doc_id").select("doc_id", F.col("w.at").alias("doc_at"), F.col("w.code").alias("code"))
+    items = asked.select("item_id", "named", "codes", "swaps", F.explode(positions(F.lit(0), F.size("codes") - size)).alias("item_at"))
+    part = lambda name: F.slice(name, F.col("item_at") + 1, size)
+    # A window of which more than half are placeholders says too little.
+    items = items.where(F.size(F.filter(part("swaps"), lambda x: x)) * 2 <= size)
+    items = items.select("item_id", "named", "item_at", F.xxhash64(part("codes")).alias("code"))
+    totals = items.groupBy("item_id", "named").agg(F.countDistinct("code").alias("windows"))
+    found = docs.where("doc_id is not null").select("doc_id", F.explode(template_windows(F.col("text"), size)).alias("w"))
+    found = found.select("doc_id", F.col("w.at").alias("doc_at"), F.explode("w.codes").alias("code"))
     found = found.join(bounded_broadcast(items), "code")
+    enough = F.col("hits") >= F.col("windows") * F.lit(least_share)
+    key = ["doc_id", "item_id", "named"]
     likely = (
-        found.groupBy("doc_id", "item_id")
-        # One place of each window suffices to compare the values.
-        .agg(F.countDistinct("code").alias("hits"), F.collect_set(F.struct("item_at", "doc_at")).alias("places"))
-        .join(bounded_broadcast(totals), "item_id")
-        .where(F.col("hits") >= F.col("windows") * F.lit(least_share))
-        .select("doc_id", "item_id", (F.col("hits") / F.col("windows")).alias("share"), "places")
+        found.groupBy(*key)
+        .agg(F.countDistinct("code").alias("hits"), F.collect_set(F.struct("item_at", "doc_at", "code")).alias("places"))
+        .join(bounded_broadcast(totals), ["item_id", "named"])
+        .where(enough)
+        .select(*key, "windows", "places")
     )
     path = scratch_dir(docs.sparkSession, "likely")
     likely.write.parquet(path)
     likely = docs.sparkSession.read.parquet(path)
-    text = F.col("text")
-    asked = benchmark.where("item_id is not null").select("item_id", tokens(text).alias("asked"), F.transform(template(text), is_slot).alias("swaps"))
-    given = docs.join(bounded_broadcast(likely.select("doc_id").distinct()), "doc_id", "left_semi").select("doc_id", tokens(F.col("text")).alias("given"))
+    given = docs.join(bounded_broadcast(likely.select("doc_id").distinct()), "doc_id", "left_semi").select("doc_id", lower(tokens(F.col("text"))).alias("given"))
 
     def pairs(place: Column) -> Column:
         part = lambda name, at: F.slice(F.col(name), place[at] + 1, size).alias(name)
         both = F.arrays_zip(part("asked", "item_at"), part("swaps", "item_at"), part("given", "doc_at"))
         return F.transform(F.filter(both, lambda x: x["swaps"]), lambda x: F.struct(x["asked"].alias("asked"), x["given"].alias("given")))
 
+    key.append("occurrence")
     slots = (
-        likely.join(bounded_broadcast(asked), "item_id")
+        _occurrences(likely, size // 2)
+        .groupBy(*key, "windows")
+        .agg(F.countDistinct("place.code").alias("hits"), F.collect_list("place").alias("places"))
+        .where(enough)
+        .join(bounded_broadcast(asked.select("item_id", "named", "asked", "swaps")), ["item_id", "named"])
         .join(given, "doc_id")
-        .select("doc_id", "item_id", "share", F.explode_outer(F.array_distinct(F.flatten(F.transform("places", pairs)))).alias("slot"))
+        .select(*key, (F.col("hits") / F.col("windows")).alias("share"), F.explode_outer(F.flatten(F.transform("places", pairs))).alias("slot"))
     )
-    by_value = slots.groupBy("doc_id", "item_id", "share", F.col("slot.asked").alias("asked")).agg(
-        F.countDistinct("slot.given").alias("values"), F.max(F.col("slot.asked") != F.col("slot.given")).alias("changed")
+    by_value = slots.groupBy(*key, "share", F.col("slot.asked").alias("asked")).agg(
+        (F.min("slot.given") < F.max("slot.given")).alias("mixed"), F.max(F.col("slot.asked") != F.col("slot.given")).alias("changed")
     )
-    return (
-        by_value.groupBy("doc_id", "item_id", "share")
-        .agg(F.avg((F.col("values") <= 1).cast("double")).alias("consistent"), F.coalesce(F.max("changed"), F.lit(False)).alias("changed"))
+    judged = (
+        by_value.groupBy(*key, "share")
+        .agg(F.avg(F.when(F.col("mixed"), 0.0).otherwise(1.0)).alias("consistent"), F.coalesce(F.max("changed"), F.lit(False)).alias("changed"))
         .where(F.col("consistent") >= least_consistent)
     )
+    best = F.max(F.struct("share", (~F.col("changed")).alias("same"), "consistent")).alias("best")
+    return judged.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.share", "best.consistent", (~F.col("best.same")).alias("changed"))
+
+
+def _occurrences(likely: DataFrame, slack: int) -> DataFrame:
+    """Each place of ``likely`` once for every ``occurrence`` it may belong to:
+    the places that are aligned word by word, those whose alignment shifts by
+    no more than ``slack`` words at a time, and all of the document."""
+    places = likely.select("doc_id", "item_id", "named", "windows", F.explode("places").alias("place"))
+    places = places.withColumn("start", F.col("place.doc_at") - F.col("place.item_at"))
+    order = Window.partitionBy("doc_id", "item_id", "named").orderBy("start")
+    places = places.withColumn("apart", (F.col("start") - F.lag("start").over(order) > slack).cast("int"))
+    places = places.withColumn("run", F.coalesce(F.sum("apart").over(order), F.lit(0)))
+    one = lambda kind, at: F.struct(F.lit(kind).alias("kind"), at.cast("bigint").alias("at"))
+    return places.withColumn("occurrence", F.explode(F.array(one(0, F.col("start")), one(1, F.col("run")), one(2, F.lit(0)))))

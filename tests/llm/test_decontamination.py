@@ -41,6 +41,23 @@ def test_copies_and_reparameterised_questions(spark):
     assert unsure[0].consistent < 1
 
 
+def found(spark, texts, items):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r.doc_id, r.item_id): r.changed for r in find_benchmark_texts(docs, items).collect()}
+
+
+def test_each_occurrence_is_judged_by_itself(spark):
+    pick = random.Random(3)
+    item = ITEMS[0][1]
+    one = item.replace("12", "31").replace("5", "7").replace("3 km", "8 km").replace("Anna", "Carla").replace("Ben", "Dirk")
+    two = item.replace("12", "44").replace("5", "9").replace("3 km", "6 km").replace("Anna", "Edith").replace("Ben", "Frank")
+    longer = lambda text: text.replace("at the market", "at the old market")
+    clauses = "Anna has 3 red apples in the bag and Ben has 5 red apples in the bag"
+    texts = [f"{item} {noise(pick, 30)} {one}", f"{one} {two}", f"{longer(one)} {noise(pick, 9)} {longer(two)}", clauses]
+    assert found(spark, texts, [item, clauses]) == {(0, 0): False, (1, 0): True, (2, 0): True, (3, 1): False}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
