@@ -4,7 +4,8 @@ Texts become templates: numbers, names and units turn into typed
 placeholders. Windows of template words are joined by hash. A question that
 was given new numbers and names still has the same templates, and swaps each
 of its values for the same new one throughout; text that merely looks alike does
-not. SQL functions only.
+not. As names show by their capital only, windows that take them as plain words
+are joined too, which finds copies in any case. SQL functions only.
 """
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,14 +54,15 @@ def is_slot(code: Column) -> Column:
 
 
 def template_windows(text: Column, size: int) -> Column:
-    """``array<struct<at, codes>>``: the hash of every ``size`` words of a
-    text's template, by the index of the first word."""
+    """``array<struct<at, codes>>``: the hashes of every ``size`` words of a
+    text in its template and its plain template, by the index of the first
+    word. A window without names has one hash."""
 
     def of(plain: Column, named: Column) -> Column:
         code = lambda codes, i: F.xxhash64(F.slice(codes, i, size))
         return F.transform(
             positions(F.lit(1), F.size(plain) - size + 1),
-            lambda i: F.struct((i - 1).alias("at"), F.array(code(named, i)).alias("codes")),
+            lambda i: F.struct((i - 1).alias("at"), F.array_distinct(F.array(code(named, i), code(plain, i))).alias("codes")),
         )
 
     return let(tokens(text), lambda words: let(plain_template(words), lambda plain: let(template(words, plain), lambda named: of(plain, named))))
@@ -89,7 +91,7 @@ def find_benchmark_texts(
     asked = benchmark.where("item_id is not null").select("item_id", tokens(F.col("text")).alias("words"))
     asked = asked.withColumn("plain", plain_template(F.col("words")))
     kind = lambda named, codes: F.struct(F.lit(named).alias("named"), codes.alias("codes"))
-    kinds = F.explode(F.array(kind(True, template(F.col("words"), F.col("plain")))))
+    kinds = F.explode(F.array(kind(True, template(F.col("words"), F.col("plain"))), kind(False, F.col("plain"))))
     lower = lambda words: F.transform(words, F.lower)
     asked = asked.select("item_id", lower(F.col("words")).alias("asked"), kinds.alias("kind")).select(
         "item_id", "asked", "kind.named", "kind.codes", F.transform("kind.codes", is_slot).alias("swaps")

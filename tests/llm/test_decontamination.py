@@ -58,6 +58,11 @@ def test_each_occurrence_is_judged_by_itself(spark):
     assert found(spark, texts, [item, clauses]) == {(0, 0): False, (1, 0): True, (2, 0): True, (3, 1): False}
 
 
+def test_copies_in_any_case(spark):
+    item = "Anna met Ben in Paris. Then Carla asked Dirk for 12 apples. Edith and Frank walked 3 km to Rome with Greta."
+    assert found(spark, [item.lower(), item.upper(), item.title(), item], [item]) == dict.fromkeys([(i, 0) for i in range(4)], False)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
