@@ -63,6 +63,24 @@ class Automaton:
             total += p
         return (total + self.moves[state].get(_END, (0, -10.0))[1]) / (len(symbols) + 1)
 
+    def path(self, symbols: str) -> Iterator[tuple[int, str]]:
+        """The moves that a word takes; an unseen one leads to the start."""
+        state = 0
+        for c in symbols:
+            yield state, c
+            state = self.moves[state].get(c, (0, 0.0))[0]
+        yield state, _END
+
+    def weighed(self, taken: Counter) -> "Automaton":
+        """The same states, with the moves that ``taken`` counts."""
+        total = Counter()
+        for (state, _), n in taken.items():
+            total[state] += n
+        moves = [{} for _ in self.moves]
+        for (state, c), n in taken.items():
+            moves[state][c] = (self.moves[state].get(c, (0, 0.0))[0], math.log(n / total[state]))
+        return Automaton(moves)
+
 
 def infer(examples: Counter, alpha: float = 0.05) -> Automaton:
     """Fold the prefix tree of counted examples into an automaton.
@@ -152,8 +170,9 @@ def learn_formats(docs: DataFrame, max_examples: int = 2_000, margin: float = 0.
     """Automata from the credentials that the patterns find in all of
     ``docs``, and from its other long tokens, as counted shapes.
 
-    Shapes are counted over the whole corpus; of each kind at most the
-    ``max_examples`` most frequent teach the grammar.
+    Shapes are counted over the whole corpus. Of a kind with more than
+    ``max_examples``, a draw by hash and count gives the automaton's states;
+    the moves between them are then counted over all of its shapes.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,15 +196,42 @@ def learn_formats(docs: DataFrame, max_examples: int = 2_000, margin: float = 0.
     path = scratch_dir(docs.sparkSession, "shapes")
     counted.write.parquet(path)
     counted = docs.sparkSession.read.parquet(path)
+    # Priority sampling: what is drawn stands for the tokens, not the shapes.
+    chance = (F.shiftrightunsigned(F.xxhash64("shape", F.lit(1)), 11) + 0.5) / 2.0**53
     kinds = {}
     for kind in (*KINDS, "ordinary"):
-        top = counted.where(F.col("kind") == kind).orderBy(F.desc("n"), "shape").limit(max_examples)
-        examples = Counter({r["shape"]: r["n"] for r in top.collect()})
-        if examples:
-            kinds[kind] = infer(examples)
+        shapes = counted.where(F.col("kind") == kind).select("shape", "n")
+        drawn = shapes.withColumn("priority", F.col("n") / chance).orderBy(F.desc("priority"), "shape").limit(max_examples + 1).collect()
+        if len(drawn) > max_examples:
+            one = max(1.0, drawn.pop()["priority"])
+            states = infer(Counter({r["shape"]: max(1, round(r["n"] / one)) for r in drawn}))
+            kinds[kind] = states.weighed(_taken(shapes, states))
+        elif drawn:
+            kinds[kind] = infer(Counter({r["shape"]: r["n"] for r in drawn}))
     return Formats({k: a for k, a in kinds.items() if k != "ordinary"}, kinds.get("ordinary"), margin)
 
 
+def _taken(shapes: DataFrame, automaton: Automaton) -> Counter:
+    """How often all counted shapes take each move of an automaton."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken = Counter()
+        for batch in batches:
+            for symbols, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                for move in automaton.path(symbols):
+                    taken[move] += n
+        yield pa.RecordBatch.from_pydict(
+            {
+                "state": pa.array([s for s, _ in taken], pa.int64()),
+                "symbol": pa.array([c for _, c in taken], pa.string()),
+                "n": pa.array(taken.values(), pa.int64()),
+            }
+        )
+
+    moves = shapes.mapInArrow(rows, "state bigint, symbol string, n bigint").groupBy("state", "symbol").agg(F.sum("n").alias("n"))
+    return Counter({(r["state"], r["symbol"]): r["n"] for r in moves.collect()})
+
+
 def _others(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
     """Candidate tokens that touch no span found by a pattern."""
     taken = sorted((start, end) for start, _, end in taken)

@@ -36,6 +36,24 @@ def test_learnt_formats_find_bare_credentials(spark):
     assert all([s.kind for s in r.spans][:1] == ["assign"] for r in got if r.doc_id is not None and r.doc_id < 200)
 
 
+def test_formats_whose_keys_all_differ_in_shape(spark):
+    # Made-up keys of two formats: few shapes that recur, and many that do not.
+    pick = random.Random(5)
+    common = lambda i: "0" * (12 + i % 30)
+    key = lambda: "_" + made_up(pick, "abcdefABCDEF234567", 20) + "_"
+    word = lambda: made_up(pick, "abcdefghij", pick.randrange(12, 18))
+    rows = [(i, f"{word()} password={common(i)} {word()} {word()}") for i in range(300)]
+    rows += [(i, f"{word()} password={key()} {word()} {word()}") for i in range(300, 600)]
+    rows += [(i, f"{word()} {key()} {word()}") for i in range(600, 610)]
+    rows += [(i, f"{word()} /{made_up(pick, 'abAB01', 14)}/") for i in range(610, 700)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    formats = secrets.learn_formats(docs, max_examples=30)
+    learnt = {r.doc_id for r in secrets.find_secrets(docs, formats).collect() if any(s.kind == "like-assign" for s in r.spans)}
+    assert learnt == set(range(600, 610))
+    ordinary = [secrets.shape(token) for i, text in rows[610:] for token in text.split()]
+    assert all(formats.ordinary.score(symbols) > float("-inf") for symbols in ordinary)
+
+
 def test_automaton_generalises_lengths():
     learnt = secrets.infer(Counter({"a" * n: int(5000 * 0.8**n) for n in range(1, 30)}))
     assert len(learnt.moves) < 6
