@@ -5,6 +5,9 @@ points. Of all runs of ``k`` pieces, those are kept whose smallest inner run
 of ``s`` pieces (by hash) lies at either end. Whether a run is kept depends
 on nothing outside it, so texts that share a passage keep the same anchors in
 it wherever it stands, and an edit changes only the anchors that touch it.
+
+In a short text an edit may touch every such run, so it also keeps runs of
+code points, found in the same way.
 """
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,13 +19,18 @@ PIECE = 12
 _PIECES = rf"[^\x20\x09-\x0D]{{1,{PIECE}}}"
 
 
-def anchors(text: Column, k: int = 10, s: int = 2) -> Column:
-    """The closed syncmers of a text as ``array<struct<at, code>>``: the index
-    of the first piece, and a 32-bit hash of the ``k`` pieces. A text without
-    any, such as one shorter than that, has one anchor: the hash of all."""
+# Texts of fewer code points than the first number also keep runs of ``k``
+# code points by inner runs of ``s``. Two thirds of a longer text hold a
+# syncmer of the next larger kind.
+_SHORT = ((400, 8, 4), (24, 2, 1))
+
+
+def syncmers(codes: Column, k: int, s: int) -> Column:
+    """The closed syncmers of an array of hashes as ``array<struct<at, code>>``:
+    the index of the first, and a 32-bit hash of all ``k``."""
     width = k - s + 1
 
-    def closed(codes: Column, inner: Column) -> Column:
+    def closed(inner: Column) -> Column:
         def at_an_end(i: Column) -> Column:
             low = F.array_min(F.slice(inner, i, width))
             return (F.element_at(inner, i) == low) | (F.element_at(inner, i + width - 1) == low)
@@ -30,13 +38,24 @@ def anchors(text: Column, k: int = 10, s: int = 2) -> Column:
         found = F.filter(positions(F.lit(1), F.size(codes) - k + 1), at_an_end)
         return F.transform(found, lambda i: F.struct((i - 1).alias("at"), F.hash(F.slice(codes, i, k)).alias("code")))
 
+    return let(F.transform(positions(F.lit(1), F.size(codes) - s + 1), lambda i: F.xxhash64(F.slice(codes, i, s))), closed)
+
+
+def anchors(text: Column, k: int = 10, s: int = 2) -> Column:
+    """The closed syncmers of a text's pieces, and those of its code points if
+    it is short. A text without any has one anchor: the hash of all pieces."""
+    text = F.coalesce(text, F.lit(""))
+    hashes = lambda pattern: F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda x: F.xxhash64(x))
+    none = F.array().cast("array<struct<at:int,code:int>>")
+    below = lambda n, found: F.when(F.char_length(text) < n, found).otherwise(none)
+
     def of(codes: Column) -> Column:
-        inner = F.transform(positions(F.lit(1), F.size(codes) - s + 1), lambda i: F.xxhash64(F.slice(codes, i, s)))
+        short = let(hashes("(?s)."), lambda points: F.concat(*(below(n, syncmers(points, *size)) for n, *size in _SHORT)))
         whole = F.array(F.struct(F.lit(0).alias("at"), F.hash(codes).alias("code")))
-        return let(let(inner, lambda x: closed(codes, x)), lambda found: F.when(F.size(found) > 0, found).otherwise(whole))
+        found = F.concat(syncmers(codes, k, s), below(_SHORT[0][0], short))
+        return let(found, lambda found: F.when(F.size(found) > 0, found).otherwise(whole))
 
-    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_PIECES), F.lit(0))
-    return let(F.transform(pieces, lambda x: F.xxhash64(x)), of)
+    return let(hashes(_PIECES), of)
 
 
 def fingerprint(found: Column) -> Column:

@@ -47,6 +47,15 @@ def test_every_text_has_an_anchor(spark):
     assert all(r.fingerprint and 0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1 for r in got)
 
 
+def test_edited_short_texts_keep_an_anchor(spark):
+    pick = random.Random(4)
+    word = lambda: "".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=pick.randrange(1, 13)))
+    rows = [(i, " ".join(word() for _ in range(1 + i % 80))) for i in range(320)]
+    got = edited_fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.doc_id for r in got if r.near_edited == 0] == []
+    assert sum(r.near_next for r in got) / len(got) < 0.02
+
+
 def test_repeated_ids_and_empty_tables(spark):
     rows = [(1, "b b b"), (1, "a a a"), (0, "zzz zzz"), (0, "zzz zzz")]
     got = edited_fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).collect()
