@@ -25,11 +25,25 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies (a shingle similarity of 0.8 or
-    more), the one with the smallest ``doc_id``, and one row of it. Rows without
-    a ``doc_id`` stay."""
-    kept = near_duplicates(docs, percent=80).where("kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    """One row of each group of near copies (a shingle similarity of 0.8 or
+    more), the one with the smallest ``doc_id``. Rows that share a ``doc_id``
+    are judged by their own texts. Rows without a ``doc_id`` stay."""
+    rows = _numbered(spark, docs)
+    kept = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), percent=80).where("kept and doc_id is not null")
+    kept = rows.join(kept.select(F.col("doc_id").alias("_row")), "_row", "left_semi")
+    return kept.unionByName(rows.where("_row is null")).select(docs.columns)
+
+
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Each different row with its own ``_row``, in the order of ``doc_id``;
+    NULL without one."""
+    named = docs.where("doc_id is not null")
+    if named.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs.withColumn("_row", F.col("doc_id").cast("bigint"))
+    path = scratch_dir(spark, "rows")
+    named = named.dropDuplicates(["doc_id", "text"]).sort("doc_id", "text").withColumn("_row", F.monotonically_increasing_id())
+    named.unionByName(docs.where("doc_id is null").withColumn("_row", F.lit(None).cast("bigint"))).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

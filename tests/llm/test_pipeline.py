@@ -1,4 +1,5 @@
 import os
+from collections import Counter
 
 import corpus_pipeline
 
@@ -26,3 +27,12 @@ def test_near_copies_go_from_a_similarity_of_080(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.drop_near_copies(spark, docs, "")
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark):
+    text = lambda letter: " ".join(f"{letter}{i}" for i in range(60))
+    rows = [(1, text("a")), (2, text("b")), (2, text("b")), (2, text("c")), (2, text("a")), (3, text("c")), (4, None), (4, None), (None, text("a"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert kept.schema == docs.schema
+    assert Counter(map(tuple, kept.collect())) == Counter(rows[i] for i in (0, 1, 3, 6, 8))
