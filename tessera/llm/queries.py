@@ -16,6 +16,7 @@ from tessera.llm.mixing import mix_sources
 from tessera.llm.near_duplicates import near_duplicates
 from tessera.llm.repeated_bytes import remove_repeated_bytes
 from tessera.llm.repeated_windows import remove_repeated_windows
+from tessera.llm.token_alignment import align_tokenizers
 from tessera.llm.token_files import read_tokens, write_tokens
 from tessera.sources import load_table
 from tessera.sources.storage import scratch_dir
@@ -103,3 +104,12 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     occurs more than once is removed."""
     kept = remove_repeated_bytes(load_table(spark, tables_dir, "documents", "doc_id", "text"), size=200)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", digest("kept").alias("kept_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document's tokens under a byte-level tokenizer line up with
+    those under a sentence-piece model."""
+    docs = load_table(spark, tables_dir, "documents", "doc_id", "text")
+    found = align_tokenizers(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    groups = F.when(F.col("groups") != "", digest("groups")).otherwise("")
+    return found.withColumn("groups_sha256", groups).drop("groups")
