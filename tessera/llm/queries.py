@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tessera.llm import quality, secrets
 from tessera.llm.decontamination import find_benchmark_texts
 from tessera.llm.fingerprints import edited_fingerprints
+from tessera.llm.html_text import main_text
 from tessera.llm.length_histogram import length_histogram
 from tessera.llm.mixing import mix_sources
 from tessera.llm.near_duplicates import near_duplicates
@@ -113,3 +114,8 @@ def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = align_tokenizers(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
     groups = F.when(F.col("groups") != "", digest("groups")).otherwise("")
     return found.withColumn("groups_sha256", groups).drop("groups")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text(load_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))

@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 from tessera.llm import words as w
 from tessera.sources.storage import scratch_dir
 
-SLICE_BYTES = 4 << 20  # of text in a row of words and links; a longer text has its own
+SLICE_BYTES = 1 << 20  # of text in a row of words and links; a longer text has its own
 PIECE = 1 << 15  # tokens of both sides in one piece of the merge
 
 # Encoding a text equals encoding these parts, each after its own space.
