@@ -14,8 +14,10 @@ aligned once. How often an id pair is linked is counted over the whole corpus
 in Spark, from each slice's counts.
 """
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -26,33 +28,39 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm import words as w
+from tessera.llm.blocks import squeeze, unsqueeze
+
 from tessera.sources.storage import scratch_dir
 
-SLICE_BYTES = 1 << 20  # of text in a row of words and links; a longer text has its own
+SLICE_BYTES = 2 << 20  # of text in a row of words and links; a longer text has its own
 PIECE = 1 << 15  # tokens of both sides in one piece of the merge
 
 # Encoding a text equals encoding these parts, each after its own space.
 _WORDS = re.compile(r"(?<=\S) (?=\S)")
 _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 
+# After an id in the list of groups: another of its side, the other side, another group, another word.
+_AFTER = (",", "|", ";", "\n")
+
 _PAIR = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("n", pa.int64())])
+# A slice's arrays are compressed; only its pairs are for Spark to read.
 _SLICE = pa.schema(
     [
         ("slice", pa.int64()),
         ("doc_id", pa.list_(pa.int64())),
-        ("size", pa.list_(pa.int64())),  # words of each document
-        ("word", pa.list_(pa.int32())),  # of all documents, in order
-        ("groups", pa.list_(pa.string())),  # of each different word, as are the next three
-        ("n_a", pa.list_(pa.int32())),
-        ("n_b", pa.list_(pa.int32())),
-        ("n_links", pa.list_(pa.int32())),
-        ("link", pa.list_(pa.int32())),  # the pair of each link of each different word
+        ("size", pa.binary()),  # words of each document
+        ("word", pa.binary()),  # of all documents, in order
+        ("n_a", pa.binary()),  # of each different word, as are the next three
+        ("n_b", pa.binary()),
+        ("n_links", pa.binary()),
+        ("groups", pa.binary()),  # as lines
+        ("link", pa.binary()),  # the pair of each link of each different word
         ("pair", pa.list_(_PAIR)),  # the different pairs, and their links in this slice
     ]
 )
 _SLICE_DDL = (
-    "slice bigint, doc_id array<bigint>, size array<bigint>, word array<int>, groups array<string>, n_a array<int>, "
-    "n_b array<int>, n_links array<int>, link array<int>, pair array<struct<a:int,b:int,n:bigint>>"
+    "slice bigint, doc_id array<bigint>, size binary, word binary, n_a binary, n_b binary, n_links binary, groups binary, "
+    "link binary, pair array<struct<a:int,b:int,n:bigint>>"
 )
 _RESULT = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups string"
 
@@ -81,7 +89,8 @@ def align_tokenizers(docs: DataFrame, byte_level: str, piece_model: str) -> Data
         aligner = _aligner(byte_level, piece_model)
         for n, batch in enumerate(w.slices(batches, 1, SLICE_BYTES)):
             row = {"slice": TaskContext.get().partitionId() << 32 | n, "doc_id": batch.column(0)}
-            row |= aligner.slice(batch.column(1).to_pylist())
+            for name, value in aligner.slice(batch.column(1).to_pylist()).items():
+                row[name] = value if name == "pair" else squeeze(value if name == "groups" else value.astype(np.int32).tobytes())
             lists = [pa.array([row[f.name]], f.type) for f in _SLICE]
             yield pa.RecordBatch.from_arrays(lists, schema=_SLICE)
 
@@ -101,26 +110,26 @@ def align_tokenizers(docs: DataFrame, byte_level: str, piece_model: str) -> Data
 
 def _documents(row: pa.Table, told: pa.Table) -> pa.Table:
     """A slice's documents, given the corpus-wide counts of its pairs."""
-    values = {name: row[name].combine_chunks().flatten() for name in _SLICE.names[1:-1]}
-    column = lambda name: values[name].to_numpy(zero_copy_only=False)
+    read = lambda name: unsqueeze(row[name][0].as_py())
+    size, word, n_a, n_b, n_links, link = (np.frombuffer(read(x), np.int32) for x in ("size", "word", "n_a", "n_b", "n_links", "link"))
     count, best = np.zeros((2, told.num_rows), np.int64)
     count[told["at"].to_numpy()] = told["count"].to_numpy()
     best[told["at"].to_numpy()] = told["best"].to_numpy()
-    links = np.concatenate([[0], np.cumsum(column("n_links"), dtype=np.int64)])
-    by_word = lambda of_pair: np.diff(np.concatenate([[0], np.cumsum(of_pair[column("link")])])[links])
-    word, cuts = column("word"), np.concatenate([[0], np.cumsum(column("size"))])
-    total = lambda of_word: np.diff(np.concatenate([[0], np.cumsum(of_word[word], dtype=np.int64)])[cuts])
-    n_links, groups = total(column("n_links")), np.array(values["groups"].to_pylist(), object)
+    cuts = lambda sizes: np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    links, texts = cuts(n_links), cuts(size)
+    by_word = lambda of_pair: np.diff(cuts(of_pair[link])[links])
+    total = lambda of_word: np.diff(cuts(of_word[word])[texts])
+    groups = np.array(read("groups").decode().split("\n"), object)[word]
     return pa.table(
         {
-            "doc_id": values["doc_id"],
-            "n_a": total(column("n_a")),
-            "n_b": total(column("n_b")),
-            "n_groups": n_links,
-            "n_links": n_links,
+            "doc_id": row["doc_id"].combine_chunks().flatten(),
+            "n_a": total(n_a),
+            "n_b": total(n_b),
+            "n_groups": total(n_links),
+            "n_links": total(n_links),
             "n_best": total(by_word(best)),
             "count_sum": total(by_word(count)),
-            "groups": pa.array([";".join(groups[word[i:j]]) for i, j in zip(cuts[:-1], cuts[1:], strict=True)], pa.string()),
+            "groups": pa.array([";".join(groups[i:j]) for i, j in zip(texts[:-1], texts[1:], strict=True)], pa.string()),
         }
     )
 
@@ -137,6 +146,9 @@ class Aligner:
         # Special tokens never occur, so their names need no decoding.
         self.a_bytes = [bytes(map(chars.get, x)) if set(x) <= chars.keys() else x.encode() for x in names]
         self.b_bytes = [self._piece_bytes(i) for i in range(self.b.get_piece_size())]
+        # Every id as text with what may follow it; B's ids come after A's.
+        names = [str(i) for side in (self.a_bytes, self.b_bytes) for i in range(len(side))]
+        self.listed = [x + after for x in names for after in _AFTER]
         self.a_size, self.b_size = (np.array([len(x) for x in side], np.int64) for side in (self.a_bytes, self.b_bytes))
 
     def _piece_bytes(self, i: int) -> bytes:
@@ -146,54 +158,69 @@ class Aligner:
 
     def slice(self, texts: list[str | None]) -> dict:
         """The words of some texts, and what each different word aligns to."""
-        index: dict[str, int] = {}
-        place = lambda part: index.setdefault(part, len(index))
-        split = [list(map(place, _WORDS.split(x))) if x else [] for x in texts]
+        index: defaultdict[str, int] = defaultdict(count().__next__)
+        split = [list(map(index.__getitem__, _WORDS.split(x))) if x else [] for x in texts]
         words = list(index)
         ids_a = [x.ids for x in self.a.encode_batch_fast([" " + x for x in words], add_special_tokens=False)]
         ids_b = self.b.encode(words, num_threads=1) if words else []
-        a_bytes, b_bytes = self.a_bytes, self.b_bytes
-        changed = set()
-        for k, (x, a, b) in enumerate(zip(words, ids_a, ids_b, strict=True)):
-            x = b" " + x.encode()
-            if b"".join([a_bytes[i] for i in a]) != x or b"".join([b_bytes[i] for i in b]) != x:
-                changed.add(k)
-                ids_a[k] = ids_b[k] = []
+        changed = self._changed(words, ids_a, ids_b)
         if changed:
             split = [[] if changed.intersection(x) else x for x in split]
+            for k in changed:
+                ids_a[k] = ids_b[k] = []
 
-        n_a, n_b = (np.fromiter(map(len, side), np.int64, len(words)) for side in (ids_a, ids_b))
-        a, b = (np.fromiter((i for x in side for i in x), np.int64, n.sum()) for side, n in ((ids_a, n_a), (ids_b, n_b)))
+        (n_a, a), (n_b, b) = _flat(ids_a), _flat(ids_b)
         # All words end to end: both sides end together where a word does.
         at_a, at_b = common_ends(np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b]))
         n_links = np.diff(np.concatenate([[0], np.searchsorted(at_a, np.cumsum(n_a))]))
-        word = np.fromiter((i for x in split for i in x), np.int64, sum(map(len, split)))
+        size, word = _flat(split)
         pair, link = np.unique(a[at_a] << 32 | b[at_b], return_inverse=True)
         times = np.repeat(np.bincount(word, minlength=len(words)), n_links)
         n = np.bincount(link, times, len(pair)).astype(np.int64)
-        used = n > 0  # words of changed texts alone link nothing
-        place_of = np.cumsum(used) - 1
-        pair, n = pair[used], n[used]
+        columns = [pa.array(x, t) for x, t in ((pair >> 32, pa.int32()), (pair & 0xFFFFFFFF, pa.int32()), (n, pa.int64()))]
         return {
-            "size": [len(x) for x in split],
+            "size": size,
             "word": word,
-            "groups": _listed(a, b, at_a, at_b, n_links),
             "n_a": n_a,
             "n_b": n_b,
             "n_links": n_links,
-            "link": np.maximum(place_of[link], 0),
-            "pair": pa.StructArray.from_arrays([pa.array(x, t) for x, t in ((pair >> 32, pa.int32()), (pair & 0xFFFFFFFF, pa.int32()), (n, pa.int64()))], fields=list(_PAIR)),
+            "groups": self._lines(a, b, at_a, at_b, n_links),
+            "link": link,
+            "pair": pa.StructArray.from_arrays(columns, fields=list(_PAIR)),
         }
 
-
-def _listed(a: np.ndarray, b: np.ndarray, at_a: np.ndarray, at_b: np.ndarray, n_links: np.ndarray) -> list[str]:
-    """The groups of each word as text."""
-    a, b, groups, i, j = list(map(str, a.tolist())), list(map(str, b.tolist())), [], 0, 0
-    for i2, j2 in zip((at_a + 1).tolist(), (at_b + 1).tolist(), strict=True):
-        groups.append(f"{a[i] if i2 == i + 1 else ','.join(a[i:i2])}|{b[j] if j2 == j + 1 else ','.join(b[j:j2])}")
-        i, j = i2, j2
-    cuts = np.concatenate([[0], np.cumsum(n_links)]).tolist()
-    return [";".join(groups[i:j]) for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
+    def _changed(self, words: list[str], ids_a: list[list[int]], ids_b: list[list[int]]) -> set[int]:
+        """The words whose bytes, after a space, are not those of their tokens."""
+        sides = ((ids_a, self.a_bytes), (ids_b, self.b_bytes))
+        raw = "".join([" " + x for x in words]).encode()
+        if all(b"".join(map(known.__getitem__, chain.from_iterable(ids))) == raw for ids, known in sides):
+            return set()
+        spelt = lambda ids, known: b"".join([known[i] for i in ids])
+        return {k for k, x in enumerate(words) if any(spelt(ids[k], known) != b" " + x.encode() for ids, known in sides)}
+
+    def _lines(self, a: np.ndarray, b: np.ndarray, at_a: np.ndarray, at_b: np.ndarray, n_links: np.ndarray) -> bytes:
+        """The groups of each word, in lines."""
+        last = np.full(len(at_b), _AFTER.index(";"))
+        last[np.cumsum(n_links)[n_links > 0] - 1] = _AFTER.index("\n")
+        a, b = a * len(_AFTER), (b + len(self.a_bytes)) * len(_AFTER)
+        a[at_a] += _AFTER.index("|")
+        b[at_b] += last
+        # A's ids of a group stand before B's.
+        group_a, group_b = np.searchsorted(at_a, np.arange(len(a))), np.searchsorted(at_b, np.arange(len(b)))
+        out = np.empty(len(a) + len(b), np.int64)
+        out[np.arange(len(a)) + np.concatenate([[0], at_b + 1])[group_a]] = a
+        out[np.arange(len(b)) + at_a[group_b] + 1] = b
+        lines = "".join(map(self.listed.__getitem__, out.tolist()))
+        if (n_links == 0).any():  # words of changed texts have an empty line
+            given = iter(lines.split("\n"))
+            lines = "\n".join([next(given) if n else "" for n in n_links.tolist()]) + "\n"
+        return lines.encode()
+
+
+def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The sizes of some lists, and all their values."""
+    size = np.fromiter(map(len, lists), np.int64, len(lists))
+    return size, np.fromiter(chain.from_iterable(lists), np.int64, size.sum())
 
 
 def common_ends(a: np.ndarray, b: np.ndarray, piece: int = PIECE) -> tuple[np.ndarray, np.ndarray]:
