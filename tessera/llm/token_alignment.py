@@ -25,14 +25,13 @@ import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tessera.llm import words as w
 from tessera.llm.blocks import squeeze, unsqueeze
-
+from tessera.llm.tokens import load_tokenizer
 from tessera.sources.storage import scratch_dir
 
-SLICE_BYTES = 2 << 20  # of text in a row of words and links; a longer text has its own
+SLICE_BYTES = 1 << 20  # of text in a row of words and links; a longer text has its own
 PIECE = 1 << 15  # tokens of both sides in one piece of the merge
 
 # Encoding a text equals encoding these parts, each after its own space.
@@ -138,7 +137,7 @@ class Aligner:
     """Encodes and aligns the words of slices of texts."""
 
     def __init__(self, byte_level: str, piece_model: str):
-        self.a = Tokenizer.from_file(byte_level)
+        self.a = load_tokenizer(byte_level)
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_model)
         chars = _byte_chars()

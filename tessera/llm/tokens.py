@@ -6,6 +6,7 @@ piece is encoded once, and the ids are put together again. That equals
 encoding the whole texts for tokenizers that drop white space and never
 join across it, which :func:`word_encoder` checks on a probe text.
 """
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -20,11 +21,18 @@ PROBE = "It's  a\tprobe,\n\n(with 12.5% of) Ünïcode\r\n\x0b\x0cand don't--stop
 _REMEMBERED = 200_000
 
 
+def load_tokenizer(file: str) -> Tokenizer:
+    """A tokenizer that encodes in the calling thread: Spark runs a task on
+    every core already, and each further thread would keep memory of its own."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Tokenizer.from_file(file)
+
+
 class WordEncoder:
     """Encodes slices of texts with one tokenizer."""
 
     def __init__(self, file: str):
-        self.tokenizer = Tokenizer.from_file(file)
+        self.tokenizer = load_tokenizer(file)
         self.known: dict[bytes, np.ndarray] = {}
         whole = self._ids([PROBE])[0]
         parts = np.concatenate(self._ids([x.decode() for x in PROBE.encode().split()]))
