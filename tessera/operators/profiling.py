@@ -1,13 +1,11 @@
 """Column profiles and exact percentiles."""
 from collections.abc import Sequence
-from decimal import Decimal
+from decimal import ROUND_CEILING, Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.sources.storage import checkpoint_root
-
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 # Text that reads entirely as a decimal number (optional sign and exponent);
 # words such as "nan" and "inf" are text. Checking this first spares ``try_cast`` a failed
@@ -15,9 +13,11 @@ _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.D
 _MAYBE_NUMBER = r"(?i)^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?\s*\z"
 
 
-def number_or_null(text: "F.Column") -> "F.Column":
-    """``try_cast(text as double)``, skipping values that cannot be numbers."""
-    return F.when(text.rlike(_MAYBE_NUMBER), text.try_cast("double"))
+def number_or_null(text: Column) -> Column:
+    """``try_cast(text as double)``, skipping values that cannot be numbers.
+    Numbers too large for a double are text."""
+    number = F.when(text.rlike(_MAYBE_NUMBER), text.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -47,84 +47,98 @@ def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     return df.agg(F.array(*stats).alias("_stats")).select(F.inline("_stats"))
 
 
-def _rank_for(probability: float, n: str) -> "F.Column":
-    # ceil(p * n) in exact decimal arithmetic, at least 1.
-    p = Decimal(str(probability))
-    return F.greatest(F.lit(1), F.ceil(F.lit(p) * F.col(n)).cast("bigint"))
+# A sketch proposes where a rank lies by this many steps, with an error far
+# below one step. Values still in question are listed once they are few.
+_STEPS = 200
+_ACCURACY = 2000
+_FEW = 1000
 
 
-def exact_percentiles(
-    df: DataFrame,
-    columns: Sequence[str],
-    probabilities: Sequence[float],
-    bins: int = 65536,
-) -> DataFrame:
+def exact_percentiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
     """Exact lower percentiles of integer columns: for each probability p the
     smallest value v with at least ``p`` of the non-NULL values ``<= v`` (for
     1..10, p=0.1 gives 1 and p=0.9 gives 9). One row per column with ``min``,
     ``p<100p>`` for each probability, and ``max``; all NULL for an empty column.
 
-    The data is read once, into counts of each distinct value per column
-    (combined on the map side, so repeats cost nothing), which are
-    checkpointed. Then, never gathering a whole column: value range and count
-    per column; a histogram of ``bins`` equal-width buckets per column, whose
-    running counts locate the bucket holding each target rank; and the
-    distinct values of only those buckets, ranked exactly.
+    Ranks are selected, not sorted for. Each scan sketches the values still in
+    question, and the next one counts exactly how many lie below and within
+    the narrow bracket that the sketch proposes, for all columns and
+    probabilities at once. A scan leaves about a fiftieth of the values, so a
+    few suffice at any size, and each sends one row per task to the driver: no
+    column is shuffled or stored, however its values are spread.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    long = (
-        df.select(
-            F.explode(
-                F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("bigint").alias("value")) for c in columns])
-            ).alias("_e")
-        )
-        .select("_e.*")
-        .where(F.col("value").isNotNull())
-        .groupBy("column", "value")
-        .agg(F.count("*").alias("repeats"))
-        .checkpoint()
-    )
-    stats = long.groupBy("column").agg(
-        F.sum("repeats").alias("n"), F.min("value").alias("min"), F.max("value").alias("max")
-    )
-    # One row per column, so the broadcast is bounded by the column list.
-    stats = F.broadcast(stats)
-    # In decimals, since the range may exceed 64 bits.
-    low, high, value = (F.col(c).cast("decimal(20,0)") for c in ("min", "max", "value"))
-    bucket = F.floor((value - low) * bins / (high - low + 1)).cast("bigint")
-    bucketed = long.join(stats, "column").withColumn("bucket", bucket)
-
-    hist = bucketed.groupBy("column", "bucket").agg(F.sum("repeats").alias("cnt"))
-    by_bucket = Window.partitionBy("column").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
-    hist = hist.withColumn("cum", F.sum("cnt").over(by_bucket))
-
-    targets = stats.select(
-        "column",
-        F.explode(
-            F.array(*[F.struct(F.lit(p).alias("p"), _rank_for(p, "n").alias("r")) for p in probabilities])
-        ).alias("_t"),
-    ).select("column", "_t.*")
-    located = (
-        hist.join(targets, "column")
-        .where((F.col("cum") >= F.col("r")) & (F.col("cum") - F.col("cnt") < F.col("r")))
-        .select("column", "p", "bucket", (F.col("r") - (F.col("cum") - F.col("cnt"))).alias("r_in_bucket"))
-    )
-    # One row per column and probability, so this broadcast is bounded too.
-    values = (
-        bucketed.join(F.broadcast(located), ["column", "bucket"])
-        .select("column", "p", "r_in_bucket", "value", F.col("repeats").alias("cnt"))
-    )
-    by_value = Window.partitionBy("column", "p").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    picked = (
-        values.withColumn("cum", F.sum("cnt").over(by_value))
-        .where((F.col("cum") >= F.col("r_in_bucket")) & (F.col("cum") - F.col("cnt") < F.col("r_in_bucket")))
-        .groupBy("column")
-        .agg(*[F.max(F.when(F.col("p") == p, F.col("value"))).alias(_label(p)) for p in probabilities])
-    )
-    names = spark.createDataFrame([(c,) for c in columns], "column string")
-    out = names.join(stats, "column", "left").join(picked, "column", "left")
-    return out.select("column", "min", *[_label(p) for p in probabilities], "max")
+    value = {c: F.col(c).cast("bigint") for c in columns}
+    whole = [F.struct(F.count(v).alias("n"), F.min(v).alias("min"), F.max(v).alias("max"), _sketch(v).alias("grid")) for v in value.values()]
+    stats = dict(zip(columns, df.agg(*whole).first(), strict=True))
+    open_ = {
+        (c, p): _Bracket(_rank_for(p, stats[c].n), stats[c].min, stats[c].max, stats[c].n, stats[c].grid)
+        for c in columns
+        for p in probabilities
+        if stats[c].n
+    }
+    searched = [(value[c], bracket) for (c, _), bracket in open_.items()]
+    while narrowed := [x for x in searched if x[1].n > _FEW and x[1].low < x[1].high]:
+        for (_, bracket), found in zip(narrowed, df.agg(*[b.count(v) for v, b in narrowed]).first(), strict=True):
+            bracket.narrow(found)
+    listed = [x for x in searched if x[1].low < x[1].high]
+    if listed:
+        for (_, bracket), found in zip(listed, df.agg(*[b.pick(v) for v, b in listed]).first(), strict=True):
+            bracket.low = found
+    rows = [(c, stats[c].min, *[open_[c, p].low if stats[c].n else None for p in probabilities], stats[c].max) for c in columns]
+    names = ["min", *map(_label, probabilities), "max"]
+    return df.sparkSession.createDataFrame(rows, "column string, " + ", ".join(f"{x} bigint" for x in names))
+
+
+def _sketch(value: Column) -> Column:
+    """Values near each of the ranks 0, n / steps, ... n."""
+    return F.percentile_approx(value, [k / _STEPS for k in range(_STEPS + 1)], _ACCURACY)
+
+
+class _Bracket:
+    """The values from ``low`` to ``high``: ``n`` of them, of which the one
+    looked for is the ``rank``-th. ``start`` to ``end`` is where to look next."""
+
+    def __init__(self, rank: int, low: int, high: int, n: int, grid: Sequence[int]):
+        self.rank = rank
+        self._set(low, high, n, grid)
+
+    def _set(self, low: int, high: int, n: int, grid: Sequence[int]) -> None:
+        self.low, self.high, self.n = low, high, n
+        step = self.rank * _STEPS // n
+        self.start = min(max(low, grid[max(step - 1, 0)]), high)
+        self.end = min(max(self.start, grid[min(step + 2, _STEPS)]), high)
+        if (self.start, self.end) == (low, high):  # one value fills most of it: settle that one
+            self.start = self.end = min(max(low, grid[step]), high)
+
+    def count(self, value: Column) -> Column:
+        """How many values lie before the part to look at next, and in it."""
+        inside = F.when(value.between(self.start, self.end), value)
+        before = F.count_if((value >= self.low) & (value < self.start))
+        return F.struct(before.alias("before"), F.count(inside).alias("inside"), _sketch(inside).alias("grid"))
+
+    def narrow(self, found) -> None:
+        if found.before < self.rank <= found.before + found.inside:
+            self.rank -= found.before
+            self._set(self.start, self.end, found.inside, found.grid)
+            return
+        # The sketch misled, as it does for integers that doubles cannot tell
+        # apart. Its counts still exclude a part; halve what is left.
+        if self.rank <= found.before:
+            self.high, self.n = self.start - 1, found.before
+        else:
+            self.low, self.n = self.end + 1, self.n - found.before - found.inside
+            self.rank -= found.before + found.inside
+        self.start, self.end = self.low, (self.low + self.high) // 2
+
+    def pick(self, value: Column) -> Column:
+        """The value looked for, from a list of those few in question."""
+        few = F.sort_array(F.collect_list(F.when(value.between(self.low, self.high), value)))
+        return F.get(few, F.lit(self.rank - 1))
+
+
+def _rank_for(probability: float, n: int) -> int:
+    """ceil(p * n) in exact decimal arithmetic, at least 1."""
+    return max(1, int((Decimal(str(probability)) * n).to_integral_value(ROUND_CEILING)))
 
 
 def _label(p: float) -> str:

@@ -84,7 +84,7 @@ def test_exact_percentiles_match_definition(spark):
     rng = random.Random(11)
     values = [rng.choice([None, rng.randint(-50, 50), 10**12 + rng.randint(0, 5)]) for _ in range(997)]
     df = spark.createDataFrame([(v, v if v is None or v < 10**9 else None, None) for v in values], "a long, b long, c long")
-    got = {r["column"]: tuple(r)[1:] for r in exact_percentiles(df, ["a", "b", "c"], [0.1, 0.9], bins=16).collect()}
+    got = {r["column"]: tuple(r)[1:] for r in exact_percentiles(df, ["a", "b", "c"], [0.1, 0.9]).collect()}
 
     def definition(col):
         vs = sorted(v for v in col if v is not None)
@@ -107,6 +107,22 @@ def test_percentiles_of_one_to_ten(spark):
     assert (row["min"], row["p10"], row["p90"], row["max"]) == (1, 1, 9, 10)
 
 
+def test_percentiles_of_many_unique_values_with_outliers(spark):
+    ids, n = F.col("id"), 60_000
+    top = 2**63 - 1
+    df = spark.range(n).repartition(5).select(
+        ids.alias("plain"),
+        F.when(ids == 5, top).when(ids == 6, -top - 1).otherwise(ids).alias("outlier"),
+        (ids + (2**62 + 1)).alias("close"),  # doubles cannot tell these apart
+        F.when(ids % 3 == 0, 7).otherwise(ids * ids).alias("heavy"),
+    )
+    names, shares = df.columns, [0.0001, 0.1, 0.333, 0.5, 0.9, 1]
+    got = {r["column"]: list(r)[2:-1] for r in exact_percentiles(df, names, shares).collect()}
+    for name, values in zip(names, zip(*df.collect())):
+        values = sorted(values)
+        assert got[name] == [values[math.ceil(round(p * n, 6)) - 1] for p in shares], name
+
+
 def test_describe_columns(spark):
     df = spark.createDataFrame([(i, str(i), f"x{i}") for i in range(1, 11)], "n int, s string, t string")
     rows = {r["column"]: r for r in describe_columns(df).collect()}
@@ -229,8 +245,8 @@ def test_bucketed_prefix_sum_matches_running_sum(spark):
 def test_text_reads_as_number_only_when_whole(spark):
     from tessera.operators.profiling import number_or_null
 
-    values = ["12", " 3.5 ", "-1e3", ".5", "inf", "1d", "12:00:00", "P0070322", "", None, "1,000", "0x1F"]
+    values = ["12", " 3.5 ", "-1e3", ".5", "inf", "1d", "12:00:00", "P0070322", "", None, "1,000", "0x1F", "1e999"]
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(number_or_null(F.col("v"))).collect()]
     assert got[:5] == [12.0, 3.5, -1000.0, 0.5, None]
-    assert got[5:] == [None] * 7
+    assert got[5:] == [None] * 8
