@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tessera.llm import words as w
 
 BUCKETS = 1 << 18  # of hashed words; the first two mark shouting and stuttering
+SLICE_BYTES = 1 << 20  # of text viewed at once
 PLACES = 64  # of hashed languages and sources
 
 # Between the words of the text view: all ASCII but letters and digits.
@@ -149,7 +150,7 @@ class QualityModel:
         ``score``, and ``kept`` (``score`` at least ``least``) of each row."""
 
         def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in w.slices(batches, 0):
+            for batch in w.slices(batches, 0, SLICE_BYTES):
                 text, page, both = self.scores(batch)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(3), pa.array(text), pa.array(page), pa.array(both), pa.array(both >= least)],
@@ -164,7 +165,7 @@ class QualityModel:
         names = docs.columns
 
         def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in w.slices(batches, names.index("text")):
+            for batch in w.slices(batches, names.index("text"), SLICE_BYTES):
                 view = batch.select(["text", "lang", "source"])
                 yield batch.filter(pa.array(self.scores(view)[2] >= least))
 
@@ -199,7 +200,7 @@ def train(
     chosen = known.orderBy(order, "doc_id").limit(max_labelled).union(others.orderBy(order, "doc_id").limit(max_unlabelled))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in w.slices(batches, 0):
+        for batch in w.slices(batches, 0, SLICE_BYTES):
             bucket, cut, page = features(batch)
             yield pa.RecordBatch.from_arrays(
                 [
