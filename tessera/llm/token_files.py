@@ -20,6 +20,7 @@ from tessera.llm.tokens import word_encoder
 
 SEGMENT_BYTES = 16 << 20  # of text
 FILE_BYTES = 32 << 20  # of text in one file, about
+ENCODED_BYTES = 1 << 20  # of text encoded at once
 
 _SCHEMA = "file bigint, segment bigint, doc_id array<bigint>, size array<bigint>, block array<binary>"
 
@@ -38,7 +39,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
         encoder = word_encoder(tokenizer)
         for n, batch in enumerate(w.slices(batches, 1, SEGMENT_BYTES)):
             pieces, size = [], []
-            for part in w.slices([batch], 1):
+            for part in w.slices([batch], 1, ENCODED_BYTES):
                 ids, bounds = encoder.encode(part.column(1))
                 pieces.append(np.insert(ids, bounds[1:], np.uint32(end_id)))
                 size.append(np.diff(bounds) + 1)
