@@ -85,9 +85,12 @@ def find_benchmark_texts(
     document is found if all of them agree.
 
     An item shorter than a window cannot be found. NULL texts hold nothing.
-    Rows that share a ``doc_id`` count as one document; rows without one are
-    not searched. Other columns are ignored.
+    Each row is searched by itself; rows that share a ``doc_id`` are reported
+    together, and rows without one are not searched. Other columns are ignored.
     """
+    # Places in one text say nothing about another under the same id.
+    row = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    docs = docs.where("doc_id is not null").select(row.alias("doc_id"), "text")
     asked = benchmark.where("item_id is not null").select("item_id", tokens(F.col("text")).alias("words"))
     asked = asked.withColumn("plain", plain_template(F.col("words")))
     kind = lambda named, codes: F.struct(F.lit(named).alias("named"), codes.alias("codes"))
@@ -102,7 +105,7 @@ def find_benchmark_texts(
     items = items.where(F.size(F.filter(part("swaps"), lambda x: x)) * 2 <= size)
     items = items.select("item_id", "named", "item_at", F.xxhash64(part("codes")).alias("code"))
     totals = items.groupBy("item_id", "named").agg(F.countDistinct("code").alias("windows"))
-    found = docs.where("doc_id is not null").select("doc_id", F.explode(template_windows(F.col("text"), size)).alias("w"))
+    found = docs.select("doc_id", F.explode(template_windows(F.col("text"), size)).alias("w"))
     found = found.select("doc_id", F.col("w.at").alias("doc_at"), F.explode("w.codes").alias("code"))
     found = found.join(bounded_broadcast(items), "code")
     enough = F.col("hits") >= F.col("windows") * F.lit(least_share)
@@ -143,7 +146,7 @@ def find_benchmark_texts(
         .where(F.col("consistent") >= least_consistent)
     )
     best = F.max(F.struct("share", (~F.col("changed")).alias("same"), "consistent")).alias("best")
-    return judged.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.share", "best.consistent", (~F.col("best.same")).alias("changed"))
+    return judged.groupBy("doc_id.doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.share", "best.consistent", (~F.col("best.same")).alias("changed"))
 
 
 def _occurrences(likely: DataFrame, slack: int) -> DataFrame:

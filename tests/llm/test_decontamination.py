@@ -68,3 +68,11 @@ def test_empty_tables(spark):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     assert find_benchmark_texts(docs, items).collect() == []
     assert find_benchmark_texts(items.withColumnRenamed("item_id", "doc_id"), items.limit(0)).collect() == []
+
+
+def test_rows_that_share_an_id_are_searched_one_by_one(spark):
+    pick = random.Random(9)
+    docs = [(1, noise(pick, 700)), (1, f"{noise(pick, 300)} {ITEMS[1][1]}"), (2, noise(pick, 50)), (2, noise(pick, 50))]
+    items = spark.createDataFrame(ITEMS, "item_id long, text string")
+    found = find_benchmark_texts(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert [(r.doc_id, r.item_id, r.share, r.changed) for r in found] == [(1, 2, 1.0, False)]
