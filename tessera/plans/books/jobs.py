@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tessera.functions import LETTERS, LETTERS_AND_APOSTROPHE, words
 from tessera.operators import top_k, top_k_per_group
 from tessera.sources import load_table, read_text, read_text_glob, write_csv
-from tessera.sources.storage import checkpoint_root
+from tessera.sources.storage import checkpoint_root, load_into
 
 # Default book for the single-book jobs.
 DEFAULT_BOOK = "bk00_00000.txt"
@@ -120,6 +120,19 @@ def bigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.where(F.col("second").isNotNull()).groupBy("first", "second").count()
 
 
+def word_line_index(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """For every word and book, the numbers of the lines that hold it.
+
+    The index is written as a table to ``output``, or to a new folder, in
+    ranges of words and sorted within each: a look-up by ``word`` reads only
+    the part of a file whose bounds hold it.
+    """
+    lines = load_table(spark, tables_dir, "book_lines", "book", "line_no", "value")
+    found = lines.select("book", "line_no", F.explode(F.array_distinct(words("value", LETTERS_AND_APOSTROPHE))).alias("word"))
+    index = found.groupBy("word", "book").agg(F.sort_array(F.collect_set("line_no")).alias("lines"))
+    return load_into(index.repartitionByRange("word", "book").sortWithinPartitions("word", "book"), output)
+
+
 def words_only_in_book(
     spark: SparkSession, tables_dir: str, book_a: str = DEFAULT_BOOK, book_b: str = DEFAULT_OTHER_BOOK
 ) -> DataFrame:

@@ -23,6 +23,8 @@ def _norm(v):
         if math.isnan(v):
             return ("nan",)
         return round(v, 6) if abs(v) < 1e6 else float(f"{v:.9e}")
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
     return v

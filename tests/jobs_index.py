@@ -7,11 +7,13 @@ from tessera.plans.oracles import sql_files
 JOB_MODULES = (
     "tessera.plans.airports.jobs",
     "tessera.plans.books.jobs",
+    "tessera.plans.broadcast.airtime",
     "tessera.plans.broadcast.jobs",
     "tessera.plans.broadcast.learning",
     "tessera.plans.candy.jobs",
     "tessera.plans.numbers.jobs",
     "tessera.plans.weblogs.jobs",
+    "tessera.plans.weblogs.paths",
     "tessera.streaming.jobs",
 )
 
