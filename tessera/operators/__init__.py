@@ -4,6 +4,7 @@ from tessera.operators.dedup import latest_per_key
 from tessera.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, bounded_broadcasts
 from tessera.operators.profiling import describe_columns, exact_percentiles
 from tessera.operators.ranking import top_k, top_k_per_group
+from tessera.operators.similarity import similar_pairs
 from tessera.operators.sampling import keyed_poisson_sample, poisson_cdf, poisson_sample
 from tessera.operators.sequences import (
     bucketed_neighbour,
@@ -30,6 +31,7 @@ __all__ = [
     "rollup_with_level",
     "run_starts",
     "sessions",
+    "similar_pairs",
     "sum_or_zero",
     "sum_where",
     "top_k",

@@ -13,6 +13,7 @@ from tessera.operators import (
     pivot_sums,
     rollup_with_level,
     run_starts,
+    similar_pairs,
     sum_or_zero,
     top_k,
     top_k_per_group,
@@ -338,6 +339,18 @@ def latest_entries(spark: SparkSession, tables_dir: str, *columns: str) -> DataF
     return latest_per_key(log, ["BroadcastLogID"], "LogEntryTs")
 
 
+def similar_titles(spark: SparkSession, tables_dir: str, max_edits: int = 2) -> DataFrame:
+    """Pairs of programme titles that differ by a few characters, apart from
+    case and outer spaces, with the entries of each: likely misspellings."""
+    title = F.lower(F.trim("ProgramTitle"))
+    titles = latest_entries(spark, tables_dir, "ProgramTitle").groupBy(title.alias("title")).agg(F.count("*").alias("entries"))
+    titles = titles.where("title != ''")
+    pairs = similar_pairs(titles, "title", max_edits)
+    for side in "ab":
+        pairs = pairs.join(titles.select(F.col("title").alias(f"title_{side}"), F.col("entries").alias(f"entries_{side}")), f"title_{side}")
+    return pairs.select("title_a", "title_b", "edits", "entries_a", "entries_b")
+
+
 def schedule_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seconds between each entry's end and the next entry's start on the
     same service and day (negative for an overlap).
