@@ -91,7 +91,9 @@ def exact_percentiles(df: DataFrame, columns: Sequence[str], probabilities: Sequ
 
 def _sketch(value: Column) -> Column:
     """Values near each of the ranks 0, n / steps, ... n."""
-    return F.percentile_approx(value, [k / _STEPS for k in range(_STEPS + 1)], _ACCURACY)
+    # As one expression: a list would be sent to the JVM value by value.
+    shares = F.expr(f"array({', '.join(f'{k / _STEPS}D' for k in range(_STEPS + 1))})")
+    return F.percentile_approx(value, shares, _ACCURACY)
 
 
 class _Bracket:
