@@ -272,6 +272,79 @@ def broadcast_log_upsert(
     return log.limit(0) if current is None else current.select(*log.columns)
 
 
+def first_answers(failures: DataFrame, successes: DataFrame, max_seconds: int) -> DataFrame:
+    """``failures`` with ``answered``: the second of the first success for the
+    same host and URL that is 1 to ``max_seconds`` seconds later, or NULL.
+
+    Both have ``host``, ``url`` and ``time`` in whole seconds. Successes are
+    gathered per slot of ``max_seconds``, which holds at most as many
+    different seconds, and serve the failures of their own and the previous
+    slot. So each failure meets one row, however busy its URL is.
+    """
+    slot = F.floor(F.col("time") / max_seconds)
+    served = successes.select("host", "url", "time", F.explode(F.array(slot, slot - 1)).alias("slot"))
+    served = served.groupBy("host", "url", "slot").agg(F.collect_set("time").alias("times"))
+    later = F.filter("times", lambda t: (t > F.col("time")) & (t <= F.col("time") + max_seconds))
+    found = failures.withColumn("slot", slot).join(served, ["host", "url", "slot"], "left")
+    return found.withColumn("answered", F.array_min(later)).drop("slot", "times")
+
+
+def retry_success_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    state_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    max_seconds: int = 600,
+) -> DataFrame:
+    """For each failed request (response 400 or above), when the same host
+    first got the same URL within ``max_seconds`` after it, if it did.
+
+    The web log is read as a stream whose files come in order of ``log_day``.
+    A request made neither on its log day nor the day before is misdated and
+    left out, so after a day's lines none can come that is older than the day
+    before. Failures that only older successes could answer are settled and
+    written once. The other failures, and the successes that may still answer
+    one, are carried to the next batch in a versioned table; all older
+    requests are forgotten. The result holds both kinds of failures.
+    """
+    state = _state(spark, state_dir, "retry_success_stream")
+    settled = f"{state}/settled"
+    carried = "line_id bigint, host string, url string, response int, time bigint, answered bigint"
+
+    def merge(lines: DataFrame, delivery: str) -> None:
+        open_requests = VersionedTable(spark, f"{state}/open")
+        if delivery in open_requests.processed_batches():
+            return
+        day = F.col("log_day")
+        new = parse_lines(lines)[0].where(F.col("request_ts").cast("date").between(F.date_sub(day, 1), day))
+        new = new.select("line_id", "host", "url", "response", epoch_seconds_ntz("request_ts").alias("time"))
+        known = open_requests.current()
+        known = spark.createDataFrame([], carried) if known is None else known
+        rows = known.unionByName(new.withColumn("answered", F.lit(None).cast("bigint")))
+        last_day = lines.agg(F.unix_date(F.max("log_day"))).first()[0]
+        oldest = (last_day - 1) * 86400 if last_day is not None else 0  # of the requests still to come
+
+        successes = rows.where("response < 400")
+        failures = first_answers(rows.where("response >= 400").withColumnRenamed("answered", "before"), successes, max_seconds)
+        failures = failures.withColumn("answered", F.least("before", "answered")).drop("before")
+        with persisted(failures):
+            final = F.col("time") + max_seconds < oldest
+            failures.where(final).write.mode("overwrite").parquet(f"{settled}/batch={delivery}")
+            needed = successes.where(F.col("time") > oldest)
+            open_requests.commit(failures.where(~final).unionByName(needed), delivery)
+
+    _merge_deliveries(stream_table(spark, tables_dir, "web_log_lines", max_files_per_trigger), state, merge)
+    still_open = VersionedTable(spark, f"{state}/open").current()
+    if still_open is None:
+        failures = spark.createDataFrame([], carried)
+    else:
+        done = spark.read.schema(carried).option("recursiveFileLookup", "true").parquet(settled)
+        failures = done.unionByName(still_open.where("response >= 400"))
+    return failures.select(
+        "line_id", "host", "url", "response", epoch_to_ntz("time").alias("failed_at"), epoch_to_ntz("answered").alias("recovered_at")
+    )
+
+
 def web_log_daily_ingest(
     spark: SparkSession, tables_dir: str, state_dir: str | None = None, days_per_delivery: int = 7
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from tests.compare import same_rows
 from tessera.plans.broadcast import jobs as broadcast
 from tessera.plans.candy import jobs as candy
 from tessera.plans.weblogs import jobs as weblogs
+from tessera.sources.storage import VersionedTable
 from tessera.streaming import jobs as streaming
 from tessera.streaming.keyed import KeyedTable
 
@@ -143,3 +144,44 @@ def test_watermark_drops_lines_arriving_too_late(spark, scratch):
     assert late_window in {r["window_start"] for r in everything.collect()}
     assert late_window not in {r["window_start"] for r in watermarked.collect()}
     assert everything.agg({"requests": "sum"}).first()[0] == 14
+
+
+def test_retries_are_found_across_deliveries(spark, scratch):
+    """Made-up web log lines delivered day by day: an answer that is read with
+    the next day, one read before its failure, a busy URL, and old requests."""
+    import datetime as dt
+    import random
+
+    pick, day0 = random.Random(3), dt.datetime(2022, 5, 1)
+    rows = []
+
+    def add(day, seconds, host, url, response):
+        at = 1651363200 + 86400 * day + seconds
+        rows.append((len(rows), (day0 + dt.timedelta(days=day)).date(), f"{host}\t-\t{at}\tGET\t{url}\t{response}\t1", at))
+
+    add(0, 86300, "h", "/late", 500)
+    add(1, 100, "h", "/late", 200)
+    add(1, -300, "h", "/early", 200)  # logged a day after the failure it answers
+    add(0, 86000, "h", "/early", 404)
+    add(2, -90000, "h", "/late", 200)  # misdated
+    add(2, 50000, "h", "/never", 500)
+    for day in range(4):
+        for _ in range(400):
+            add(day, pick.randrange(-3000, 86400), "busy", "/", pick.choice([200, 200, 500]))
+    expected = {}
+    dated = [(i, d, *x.split("\t"), t) for i, d, x, t in rows if x.split("\t")[1] == "-" and (t // 86400 - (d - dt.date(1970, 1, 1)).days) in (-1, 0)]
+    for i, _, host, _, _, _, url, response, _, t in dated:
+        if int(response) >= 400:
+            answers = [x[-1] for x in dated if x[2] == host and x[6] == url and int(x[7]) < 400 and 0 < x[-1] - t <= 600]
+            expected[i] = min(answers, default=None)
+    table, state = f"{scratch}/web_log_lines.parquet", f"{scratch}/state"
+    for day in range(4):
+        new = [r[:3] for r in rows if r[1] == (day0 + dt.timedelta(days=day)).date()]
+        spark.createDataFrame(new, "line_id long, log_day date, line string").coalesce(1).write.mode("append").parquet(table)
+        for _ in range(2 if day == 3 else 1):  # the last run finds nothing new
+            got = streaming.retry_success_stream(spark, scratch, state_dir=state).collect()
+    seconds = lambda x: x and int((x - dt.datetime(1970, 1, 1)).total_seconds())
+    assert len(got) == len(expected)
+    assert {r.line_id: seconds(r.recovered_at) for r in got} == expected
+    kept = VersionedTable(spark, f"{state}/open").current()
+    assert kept.count() < 1000 and kept.agg(F.min("time")).first()[0] >= 1651363200 + 2 * 86400 - 600
