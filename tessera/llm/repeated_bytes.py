@@ -6,8 +6,9 @@ occur again is cut into fragments, and each range of seeds, a *segment*,
 receives the fragments of all blocks of documents.
 
 A block sends its fragments as a Burrows-Wheeler transform: its suffixes are
-sorted once, where they are. A segment merges these transforms without
-sorting suffixes anew. It names each row's first bytes, then refines the
+sorted once, where they are. With it go the places of those rows that begin a
+whole string, so that the answer comes in the order of the text. A segment
+merges these transforms without sorting suffixes anew. It names each row's first bytes, then refines the
 interleave of all blocks' rows by the name of the row that continues each, up
 to the length asked for. Every block's rows are in order already, so each
 pass merges sorted runs. Rows with equal names at the end share a prefix of
@@ -115,25 +116,37 @@ class _Shard:
         self.piece = np.array([known.setdefault(raw[i:j], len(known)) for i, j in zip(at.tolist(), ends.tolist(), strict=True)])
         self.at, self.n = at, n
         length = np.fromiter(map(len, known), np.int64, len(known))
-        self.first = np.cumsum(length) - length
-        self.text = np.frombuffer(b"".join(known), np.uint8)
-        self.starts = np.zeros(len(self.text), bool)  # of whole strings
-        self.starts[_expand(self.first, length - size + 1)] = True
-        turned = lambda x, k: np.roll(x, -k)
-        self.rows = _names(self.text, turned, size)[1]
+        self.strings = length - size + 1  # of each fragment
+        self.first = np.cumsum(self.strings) - self.strings
+        self.known, self.size = known, size
 
     def transform(self) -> bytes:
-        """The byte before each sorted suffix, and which begin a string."""
-        return b.squeeze(self.text[self.rows - 1].tobytes() + np.packbits(self.starts[self.rows]).tobytes())
+        """The byte before each sorted suffix, which of them begin a whole
+        string, and which string of the text that is."""
+        text = np.frombuffer(b"".join(self.known), np.uint8)
+        turned = lambda x, k: np.roll(x, -k)
+        rows = _names(text, turned, self.size)[1]
+        number = np.full(len(text), -1, np.int32)
+        total = self.strings.sum()
+        number[_expand(self.first + np.arange(len(self.first)) * (self.size - 1), self.strings)] = np.arange(total)
+        number = number[rows]
+        starts = number >= 0
+        return b.squeeze(
+            len(text).to_bytes(4, "little") + text[rows - 1].tobytes() + np.packbits(starts).tobytes() + number[starts].astype(_place(total)).tobytes()
+        )
 
     def repeated(self, told: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Where strings start in the block, and which of them occur again."""
-        again = np.empty(len(self.text), bool)
-        again[self.rows] = np.unpackbits(np.frombuffer(b.unsqueeze(told), np.uint8), count=len(again)).astype(bool)
+        again = np.unpackbits(np.frombuffer(b.unsqueeze(told), np.uint8), count=self.strings.sum()).astype(bool)
         twice = np.bincount(self.piece)[self.piece] > 1
         return _expand(self.at, self.n), again[_expand(self.first[self.piece], self.n)] | np.repeat(twice, self.n)
 
 
+def _place(n: int) -> str:
+    """The type that numbers ``n`` strings."""
+    return "<u2" if n <= 1 << 16 else "<u4"
+
+
 def _names(first: np.ndarray, later: Callable[[np.ndarray, int], np.ndarray], size: int, kind: str | None = None, wanted: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
     """Number all suffixes in the order of their first ``size`` bytes; equal
     ones share a number. Returns the numbers and that order, of the ``wanted``
@@ -205,13 +218,15 @@ def _transforms(block: b.Block, told: dict[int, bytes], size: int, parts: int) -
 
 
 def _merge(asked: list[bytes], size: int) -> list[bytes]:
-    """Merge the transforms of all blocks; tell each which of its rows begin
-    with a whole string that another row has too."""
-    before, starts, ahead, n = [], [], [], 0
+    """Merge the transforms of all blocks; tell each which of its
+    whole strings another place has too."""
+    before, starts, ahead, places, n = [], [], [], [], 0
     for body in map(b.unsqueeze, asked):
-        rows = len(body) * 8 // 9
-        before.append(np.frombuffer(body, np.uint8, rows))
-        starts.append(np.unpackbits(np.frombuffer(body, np.uint8, offset=rows), count=rows))
+        rows = int.from_bytes(body[:4], "little")
+        before.append(np.frombuffer(body, np.uint8, rows, 4))
+        marks = (rows + 7) // 8
+        starts.append(np.unpackbits(np.frombuffer(body, np.uint8, marks, 4 + rows), count=rows))
+        places.append(np.frombuffer(body, _place(np.count_nonzero(starts[-1])), offset=4 + rows + marks))
         # The rows in order of the byte before them: the i-th of these is
         # the suffix that follows the first byte of row i.
         ahead.append(np.argsort(before[-1], kind="stable").astype(np.int32) + np.int32(n))
@@ -228,9 +243,13 @@ def _merge(asked: list[bytes], size: int) -> list[bytes]:
 
     wanted = np.flatnonzero(np.concatenate(starts))
     names = _names(np.concatenate(before)[jumps[0]], later, size, "stable", wanted)[0]
-    again = np.zeros(n, bool)
-    again[wanted] = np.bincount(names)[names] > 1
-    return [b.squeeze(np.packbits(x).tobytes()) for x in np.split(again, np.cumsum([len(x) for x in before])[:-1])]
+    again = np.bincount(names)[names] > 1
+    told = []
+    for place, mine in zip(places, np.split(again, np.cumsum([len(x) for x in places])[:-1]), strict=True):
+        in_text = np.empty(len(mine), bool)
+        in_text[place] = mine
+        told.append(b.squeeze(np.packbits(in_text).tobytes()))
+    return told
 
 
 def _kept(block: b.Block, told: dict[int, bytes], size: int, parts: int) -> pa.Table:
