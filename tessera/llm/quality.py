@@ -8,10 +8,12 @@ digits, capitals and repeated words. Each view is a logistic regression; in
 every round each labels the unlabelled documents it is sure of for the other
 one. The calibrated views are then combined.
 
-Training runs on bounded samples of labelled and unlabelled documents; the
-model scores every document where it lies.
+Labelled documents are a bounded sample. Every other document takes part in
+every round where it lies: what those with a sure label would change in a
+view is summed up over the corpus as a quadratic bound of their loss, one
+slope and one curvature per weight.
 """
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +36,8 @@ _PUNCTUATION = _NOT_ALNUM & ~w.GAP
 # Words of the text view whose share differs between good and other
 # documents by this many standard errors.
 _TELLING = 4
+# The weight of all unlabelled documents together, against the labelled ones.
+_TAUGHT = 0.5
 
 
 def _share(mark: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -93,6 +97,14 @@ class _Sparse:
     def __init__(self, column: np.ndarray, cut: np.ndarray, width: int):
         self.column, self.row, self.n, self.width = column, w.owner(cut), len(cut) - 1, width
 
+    def only(self, columns: np.ndarray) -> "_Sparse":
+        """These sorted columns, numbered anew."""
+        place = np.minimum(np.searchsorted(columns, self.column), max(len(columns) - 1, 0))
+        kept = columns[place] == self.column if len(columns) else np.zeros(len(place), bool)
+        part = _Sparse(place[kept], np.zeros(1, np.int64), len(columns))
+        part.row, part.n = self.row[kept], self.n
+        return part
+
     def dot(self, weight: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, weight[self.column], self.n)
 
@@ -111,13 +123,45 @@ class _Dense:
         return error @ self.x
 
 
-def fit(x, label: np.ndarray, use: np.ndarray, ridge: float, steps: int = 200) -> np.ndarray:
-    """Logistic regression on the rows marked in ``use``, by Adam; the last
-    weight is the intercept."""
+@dataclass
+class Lesson:
+    """A quadratic bound of the mean loss of ``n`` documents around the
+    weights ``at``, as sums of slopes and curvatures."""
+
+    at: np.ndarray
+    n: float
+    slope: np.ndarray
+    curve: np.ndarray
+
+    def add(self, x, label: np.ndarray, use: np.ndarray) -> None:
+        """Take in the rows marked in ``use``. No weight's loss exceeds the
+        bound, wherever the weights move: a row's curvature is the greatest
+        that its loss can show on both sides, shared out over its columns."""
+        score = x.dot(self.at[:-1]) + self.at[-1]
+        error = (_sigmoid(score) - label) * use
+        far = np.maximum(np.abs(score), 1e-6)
+        bend = (_sigmoid(far) - 0.5) / far * (x.dot(np.ones(x.width)) + 1) * use
+        self.n += use.sum()
+        self.slope += np.append(x.back(error), error.sum())
+        self.curve += np.append(x.back(bend), bend.sum())
+
+    def pull(self, weight: np.ndarray) -> np.ndarray:
+        return (self.slope + self.curve * (weight - self.at)) / max(self.n, 1)
+
+
+def _lesson(weight: np.ndarray) -> Lesson:
+    return Lesson(weight, 0, np.zeros(len(weight)), np.zeros(len(weight)))
+
+
+def fit(x, label: np.ndarray, use: np.ndarray, ridge: float, steps: int = 200, lesson: Lesson | None = None) -> np.ndarray:
+    """Logistic regression on the rows marked in ``use``, and on what a
+    ``lesson`` adds, by Adam; the last weight is the intercept."""
     weight, mean, square = (np.zeros(x.width + 1) for _ in range(3))
     for t in range(1, steps + 1):
         error = (_sigmoid(x.dot(weight[:-1]) + weight[-1]) - label) * use / use.sum()
         slope = np.append(x.back(error) + ridge * weight[:-1], error.sum())
+        if lesson:
+            slope += _TAUGHT * lesson.pull(weight)
         mean = 0.9 * mean + 0.1 * slope
         square = 0.99 * square + 0.01 * slope**2
         weight -= 0.2 * (mean / (1 - 0.9**t)) / (np.sqrt(square / (1 - 0.99**t)) + 1e-8)
@@ -178,26 +222,24 @@ def train(
     rounds: int = 3,
     sure: float = 0.98,
     max_labelled: int = 12_000,
-    max_unlabelled: int = 6_000,
     seed: int = 11,
 ) -> QualityModel:
     """Learn to tell good documents from poor or toxic ones.
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic``: a good document has
     quality 1 and toxic 0; rows with a NULL are ignored, and of rows that
-    disagree on a document the worse counts. Training sees at most
-    ``max_labelled`` labelled and ``max_unlabelled`` other documents, chosen
-    by a seeded hash of their id. A fifth of the labelled ones calibrate the
-    views. NULL texts are empty; a NULL ``lang`` or ``source`` is a value of
-    its own; rows without a ``doc_id`` are scored but never trained on.
+    disagree on a document the worse counts. At most ``max_labelled`` labelled
+    documents, chosen by a seeded hash of their id, are used as such; a fifth
+    of them calibrate the views. All other documents are unlabelled ones, and
+    each of the ``rounds`` reads them once. NULL texts are empty; a NULL
+    ``lang`` or ``source`` is a value of its own; rows without a ``doc_id``
+    are unlabelled.
     """
     order = F.xxhash64(F.lit(seed), "doc_id")
     known = labels.where("doc_id is not null and quality is not null and toxic is not null").groupBy(
         F.col("doc_id").cast("bigint").alias("doc_id")
     ).agg(F.min((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
-    ids = docs.select(F.col("doc_id").cast("bigint").alias("doc_id")).where("doc_id is not null")
-    others = ids.join(known, "doc_id", "left_anti").distinct().withColumn("good", F.lit(None).cast("boolean"))
-    chosen = known.orderBy(order, "doc_id").limit(max_labelled).union(others.orderBy(order, "doc_id").limit(max_unlabelled))
+    chosen = known.orderBy(order, "doc_id").limit(max_labelled)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in w.slices(batches, 0, SLICE_BYTES):
@@ -212,48 +254,72 @@ def train(
                 ["doc_id", "good", "bucket", "page"],
             )
 
-    # The chosen ids are bounded by the two limits.
-    seen = docs.select("text", "lang", "source", F.col("doc_id").cast("bigint").alias("doc_id")).join(F.broadcast(chosen), "doc_id")
-    seen = seen.select("text", "lang", "source", "doc_id", "good").mapInArrow(
+    docs = docs.select("text", "lang", "source", F.col("doc_id").cast("bigint").alias("doc_id"))
+    # The chosen ids are bounded by max_labelled.
+    seen = docs.join(F.broadcast(chosen), "doc_id").select("text", "lang", "source", "doc_id", "good").mapInArrow(
         rows, "doc_id bigint, good boolean, bucket array<int>, page array<double>"
     )
     sample = seen.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id").combine_chunks()
-    return _cotrain(sample, rounds, sure)
-
-
-def _cotrain(sample: pa.Table, rounds: int, sure: float) -> QualityModel:
     if not sample.num_rows:
         return QualityModel()
-    good = sample["good"].chunk(0)
-    labelled = good.is_valid().to_numpy(zero_copy_only=False)
-    label = good.fill_null(False).to_numpy(zero_copy_only=False).astype(float)
-    held = labelled & (w.mix(sample["doc_id"].to_numpy().view(np.uint64)) % np.uint64(5) == 0)
-    first = labelled & ~held
+    labelled = sample["doc_id"].to_numpy()
+    return _cotrain(sample, rounds, lambda *views: _teach(docs, labelled, sure, *views))
+
+
+def _teach(docs: DataFrame, labelled: np.ndarray, sure: float, telling: np.ndarray, weights: list, scales: list) -> list[Lesson]:
+    """What all documents but the ``labelled`` ones teach each view, where the
+    other view is ``sure`` of their label."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lessons = [_lesson(x) for x in weights]
+        for batch in w.slices(batches, 0, SLICE_BYTES):
+            new = ~np.isin(batch.column(3).fill_null(-1).to_numpy(), labelled) | batch.column(3).is_null().to_numpy(zero_copy_only=False)
+            bucket, cut, page = features(batch)
+            views = _Sparse(bucket, cut, BUCKETS).only(telling), _Dense(page)
+            chance = [_sigmoid((x.dot(v[:-1]) + v[-1]) * s[0] + s[1]) for x, v, s in zip(views, weights, scales, strict=True)]
+            for x, lesson, told in zip(views, lessons, reversed(chance), strict=True):
+                lesson.add(x, told > 0.5, new & (np.maximum(told, 1 - told) >= sure))
+        for i, x in enumerate(lessons):
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "view": np.full(len(x.at) + 1, i),
+                    "place": np.arange(len(x.at) + 1),
+                    "slope": np.append(x.slope, x.n),
+                    "curve": np.append(x.curve, 0.0),
+                }
+            )
+
+    # One row per weight, however many documents there are.
+    sums = docs.mapInArrow(rows, "view bigint, place bigint, slope double, curve double").groupBy("view", "place")
+    sums = sums.agg(F.sum("slope").alias("slope"), F.sum("curve").alias("curve")).toArrow().sort_by([("view", "ascending"), ("place", "ascending")])
+    slope, curve = sums["slope"].to_numpy(), sums["curve"].to_numpy()
+    cut = len(weights[0]) + 1
+    return [Lesson(v, a[-1], a[:-1], c[:-1]) for v, a, c in zip(weights, (slope[:cut], slope[cut:]), (curve[:cut], curve[cut:]), strict=True)]
+
+
+def _cotrain(sample: pa.Table, rounds: int, teach: Callable[[np.ndarray, list, list], list[Lesson]]) -> QualityModel:
+    label = sample["good"].chunk(0).to_numpy(zero_copy_only=False).astype(float)
+    held = w.mix(sample["doc_id"].to_numpy().view(np.uint64)) % np.uint64(5) == 0
+    first = ~held
     if min(label[first].sum(), (1 - label[first]).sum(), label[held].sum(), (1 - label[held]).sum()) < 1:
         return QualityModel()
     bucket = sample["bucket"].chunk(0)
     size = bucket.value_lengths().to_numpy()
     text = _Sparse(bucket.flatten().to_numpy(), np.concatenate([[0], np.cumsum(size)]), BUCKETS)
     telling = _telling(text, label, first)
-    kept = np.isin(text.column, telling)
-    text.row, text.column, text.width = text.row[kept], np.searchsorted(telling, text.column[kept]), len(telling)
+    text = text.only(telling)
     page = _Dense(sample["page"].chunk(0).flatten().to_numpy().reshape(sample.num_rows, -1))
     views, ridge = (text, page), (1e-4, 1e-5)
 
-    told = [(label.copy(), first.copy()) for _ in views]
+    lessons = [None, None]
     for turn in range(rounds + 1):
-        weights = [fit(x, *told[i], ridge[i]) for i, x in enumerate(views)]
+        weights = [fit(x, label, first, r, lesson=told) for x, r, told in zip(views, ridge, lessons, strict=True)]
         raw = [x.dot(v[:-1]) + v[-1] for x, v in zip(views, weights, strict=True)]
         # Platt scaling on the documents held back.
         scales = [fit(_Dense(r[:, None]), label, held, 1e-4, 400) for r in raw]
         raw = [r * s[0] + s[1] for r, s in zip(raw, scales, strict=True)]
-        if turn == rounds:
-            break
-        for i, r in enumerate(raw):
-            chance = _sigmoid(r)
-            certain = ~labelled & (np.maximum(chance, 1 - chance) >= sure)
-            target, use = told[1 - i]
-            target[certain], use[certain] = chance[certain] > 0.5, True
+        if turn < rounds:
+            lessons = teach(telling, weights, scales)
     mix = fit(_Dense(np.clip(np.stack(raw, 1), -20, 20)), label, held, 1e-4, 400)
     by_word = np.zeros(BUCKETS + 1)
     by_word[telling], by_word[-1] = weights[0][:-1], weights[0][-1]

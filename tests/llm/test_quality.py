@@ -1,6 +1,8 @@
 import random
 
-from tessera.llm.quality import QualityModel, train
+import numpy as np
+
+from tessera.llm.quality import QualityModel, _Dense, _lesson, train
 
 DOCS = "doc_id long, text string, lang string, source string, score double"
 
@@ -53,3 +55,38 @@ def test_without_labels_or_documents_everything_is_kept(spark):
     empty = docs.limit(0)
     assert train(empty, none).score(empty).collect() == []
     assert QualityModel().accepted(empty).collect() == []
+
+
+def test_lesson_is_an_upper_bound():
+    pick = np.random.default_rng(4)
+    x, label, use = pick.exponential(size=(50, 6)), pick.random(50) > 0.5, pick.random(50) > 0.3
+
+    def loss(weight):
+        score = x @ weight[:-1] + weight[-1]
+        return (np.logaddexp(0, np.where(label, -score, score)) * use).sum()
+
+    for _ in range(200):
+        at, step = pick.normal(size=7) * pick.choice([0.1, 1, 5]), pick.normal(size=7) * pick.choice([0.001, 1, 10])
+        lesson = _lesson(at)
+        lesson.add(_Dense(x), label, use)
+        assert lesson.n == use.sum()
+        assert loss(at + step) <= loss(at) + lesson.slope @ step + lesson.curve @ step**2 / 2 + 1e-6
+
+
+def test_a_rare_kind_teaches_at_every_size(spark):
+    # Invented insults from a source without labels: the text gives them away, so the page view learns the source.
+    docs, labels = made_up(1500, 6)
+    labels = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    probe = (-1, docs[0][1].lower().replace("!!", ""), "en", "new", 0.0)
+
+    def page_score(plain, insults):
+        pick = random.Random(7)
+        text = lambda *more: " ".join([*pick.choices([f"word{i}" for i in range(400)], k=100), *more])
+        others = [(10_000 + i, text(), "en", "a", 0.0) for i in range(plain)]
+        others += [(50_000 + i, text("insulta", "insultb", "insultc"), "en", "new", 0.0) for i in range(insults)]
+        model = train(spark.createDataFrame(docs + others, DOCS), labels)
+        return model.score(spark.createDataFrame([probe], DOCS)).first().page_score
+
+    unknown, small, large = page_score(600, 0), page_score(600, 30), page_score(6000, 300)
+    assert max(small, large) < unknown - 0.1
+    assert abs(small - large) < 0.1
