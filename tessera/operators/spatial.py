@@ -83,8 +83,10 @@ def pairs_within(points: DataFrame, radius_km: float, queries: DataFrame | None
         "id", "lat", "lon", "cell.row", "cell.col"
     )
     dist = haversine_km("lat", "lon", "other_lat", "other_lon")
+    # Spark does not count the rows that explode adds, so it would take the
+    # asks for small and broadcast them.
     return (
-        asks.join(_placed(points, size), ["row", "col"])
+        asks.hint("merge").join(_placed(points, size), ["row", "col"])
         .where(F.col("id") != F.col("other_id"))
         .select("id", "other_id", dist.alias("distance_km"))
         .where(F.col("distance_km") <= radius_km)

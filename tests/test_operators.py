@@ -200,6 +200,18 @@ def test_pairs_within_match_brute_force(spark):
     assert got == want and len(want) > 0
 
 
+def _meridian(spark, n):
+    """Points a hundredth of a degree apart, in a table of known small size."""
+    return spark.range(n).select("id", (F.col("id") / 100).alias("lat"), F.lit(5.0).alias("lon"))
+
+
+def test_pairs_within_broadcasts_no_side(spark):
+    # Each point asks many cells, so the asks can be far larger than the points.
+    pairs = pairs_within(_meridian(spark, 300), 1.2)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert pairs.count() == 2 * 299
+
+
 def _sequence_rows(seed):
     rng = random.Random(seed)
     rows = []
