@@ -212,6 +212,20 @@ def test_pairs_within_broadcasts_no_side(spark):
     assert pairs.count() == 2 * 299
 
 
+def test_nearest_neighbours_broadcast_no_asks(spark, monkeypatch):
+    plans = []
+
+    def noted(*args, **kwargs):
+        pairs = pairs_within(*args, **kwargs)
+        plans.append(pairs._jdf.queryExecution().executedPlan().toString())
+        return pairs
+
+    monkeypatch.setattr("tessera.operators.spatial.pairs_within", noted)
+    found = nearest_neighbours(_meridian(spark, 300), (1.0, 1.2)).collect()
+    assert len(found) == 300 and {abs(r.id - r.nearest_id) for r in found} == {1}
+    assert len(plans) == 2 and not any("BroadcastHashJoin [row" in p for p in plans)
+
+
 def _sequence_rows(seed):
     rng = random.Random(seed)
     rows = []
