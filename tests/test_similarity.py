@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tessera.operators import similar_pairs
 from tessera.plans.weblogs import paths
@@ -30,6 +31,23 @@ def test_similar_pairs_finds_what_brute_force_finds(spark):
         assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_similar_pairs_share_more_parts_where_one_is_common(spark):
+    pick = random.Random(6)
+    texts = {"common start " + "".join(pick.choices("ab", k=pick.randrange(3, 8))) + pick.choice(["", " common end"]) for _ in range(150)}
+    df = spark.createDataFrame([(x,) for x in texts], "t string")
+    want = {(a, b, distance(a, b)) for a in texts for b in texts if a < b and distance(a, b) <= 2}
+    for most_pairs in (0, 20, 10_000):
+        got = [tuple(r) for r in similar_pairs(df, "t", 2, most_pairs).collect()]
+        assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_similar_pairs_broadcast_no_parts(spark):
+    # Each text looks for many parts, so these can be far larger than the texts.
+    pairs = similar_pairs(spark.range(100, 200).select(F.concat(F.lit("title "), "id").alias("t")), "t")
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert pairs.count() == 100 * 99 // 2 - sum(distance(str(a), str(b)) > 2 for a in range(100, 200) for b in range(a + 1, 200))
+
+
 def web_log(spark, folder, days):
     """Made-up visits: a hot host, few URLs, one that nothing leads on from."""
     pick, rows = random.Random(8), []
