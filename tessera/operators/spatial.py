@@ -1,11 +1,11 @@
 """Distance joins between points on a sphere, without comparing all pairs.
 
-Points are placed in latitude/longitude grid cells sized for a search
-radius r. Each query point asks only the cells that can hold a point within
-r of it: the latitude rows one cell up and down, and as many longitude
-columns as the circle of radius r spans at that latitude (all of them near
-the poles). Candidate pairs are therefore local, and every point within r
-is guaranteed to be among a point's candidates.
+Points are placed in a grid of cubes around the sphere, each a little wider
+than twice the straight line between two points a search radius r apart. What
+lies within r of a query point then touches at most two cubes along each axis,
+so the point asks eight of them at most, at the poles and the date line too.
+Candidate pairs are therefore local, and every point within r is guaranteed
+to be among a point's candidates.
 """
 import math
 
@@ -15,58 +15,21 @@ from pyspark.sql import functions as F
 from tessera.functions import EARTH_RADIUS_KM, haversine_km
 from tessera.sources.storage import checkpoint_root
 
-_KM_PER_DEGREE = EARTH_RADIUS_KM * math.pi / 180.0
 # Search radii, in km, tried in turn by the nearest-neighbour search; the
 # last one covers the whole sphere.
 NEAREST_RADII_KM = (1.0, 5.0, 25.0, 100.0, 400.0, 1600.0, 6400.0, math.pi * EARTH_RADIUS_KM)
 
 
-def _cell_degrees(radius_km: float) -> float:
-    # Whole number of cells around the globe, each at least the radius wide.
-    per_circle = max(1, int(360.0 / min(360.0, radius_km / _KM_PER_DEGREE)))
-    return 360.0 / per_circle
+def _reach(radius_km: float) -> float:
+    """The straight line between two points ``radius_km`` apart on a sphere of
+    radius 1, and a little more than rounding can add to it."""
+    return 2.0 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2) + 1e-9
 
 
-def _cell_row(lat: Column, size: float) -> Column:
-    return F.floor((lat + 90.0) / size).cast("int")
-
-
-def _cell_col(lon: Column, size: float) -> Column:
-    cols = int(round(360.0 / size))
-    return F.pmod(F.floor((lon + 180.0) / size).cast("int"), F.lit(cols))
-
-
-def _query_cells(lat: Column, lon: Column, radius_km: float, size: float) -> Column:
-    """Array of (row, col) cells that can hold a point within radius of (lat, lon)."""
-    cols = int(round(360.0 / size))
-    ang = radius_km / EARTH_RADIUS_KM
-    # Longitude half-width of the circle at this latitude, in cells; a cap
-    # that contains a pole (or a huge radius) needs every column.
-    lat_rad = F.radians(lat)
-    reaches_pole = (F.abs(lat) + F.lit(math.degrees(ang))) >= F.lit(90.0)
-    half_width = F.degrees(F.asin(F.least(F.lit(1.0), F.lit(math.sin(min(ang, math.pi / 2))) / F.cos(lat_rad))))
-    span = F.when(reaches_pole | F.lit(ang >= math.pi / 2), F.lit(cols)).otherwise(
-        F.least(F.lit(cols), (F.ceil(half_width / size) + 1).cast("int"))
-    )
-    row = _cell_row(lat, size)
-    col = _cell_col(lon, size)
-    dcols = F.when(span * 2 + 1 >= cols, F.sequence(F.lit(0), F.lit(cols - 1))).otherwise(
-        F.transform(F.sequence(-span, span), lambda d: F.pmod(col + d, F.lit(cols)))
-    )
-    drows = F.sequence(row - 1, row + 1)
-    return F.flatten(
-        F.transform(drows, lambda r: F.transform(dcols, lambda c: F.struct(r.alias("row"), c.alias("col"))))
-    )
-
-
-def _placed(points: DataFrame, size: float) -> DataFrame:
-    return points.select(
-        F.col("id").alias("other_id"),
-        F.col("lat").alias("other_lat"),
-        F.col("lon").alias("other_lon"),
-        _cell_row(F.col("lat"), size).alias("row"),
-        _cell_col(F.col("lon"), size).alias("col"),
-    )
+def _position() -> dict[str, Column]:
+    """Where ``lat, lon`` lies on a sphere of radius 1."""
+    lat, lon = F.radians("lat"), F.radians("lon")
+    return {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
 
 
 def pairs_within(points: DataFrame, radius_km: float, queries: DataFrame | None = None) -> DataFrame:
@@ -76,17 +39,23 @@ def pairs_within(points: DataFrame, radius_km: float, queries: DataFrame | None
     ``points`` and ``queries`` have columns ``id, lat, lon`` in degrees;
     queries default to the points themselves.
     """
-    size = _cell_degrees(radius_km)
-    queries = points if queries is None else queries
-    cells = F.array_distinct(_query_cells(F.col("lat"), F.col("lon"), radius_km, size))
-    asks = queries.select("id", "lat", "lon", F.explode(cells).alias("cell")).select(
-        "id", "lat", "lon", "cell.row", "cell.col"
+    reach = _reach(radius_km)
+    size = 2.001 * reach
+    placed = points.select(
+        F.col("id").alias("other_id"),
+        F.col("lat").alias("other_lat"),
+        F.col("lon").alias("other_lon"),
+        *(F.floor(at / size).alias(axis) for axis, at in _position().items()),
     )
+    asks = (points if queries is None else queries).select("id", "lat", "lon")
+    for axis, at in _position().items():
+        cells = F.array_distinct(F.array(F.floor((at - reach) / size), F.floor((at + reach) / size)))
+        asks = asks.withColumn(axis, F.explode(cells))
     dist = haversine_km("lat", "lon", "other_lat", "other_lon")
     # Spark does not count the rows that explode adds, so it would take the
     # asks for small and broadcast them.
     return (
-        asks.hint("merge").join(_placed(points, size), ["row", "col"])
+        asks.hint("merge").join(placed, ["x", "y", "z"])
         .where(F.col("id") != F.col("other_id"))
         .select("id", "other_id", dist.alias("distance_km"))
         .where(F.col("distance_km") <= radius_km)
@@ -109,12 +78,14 @@ def nearest_neighbours(points: DataFrame, radii_km: tuple[float, ...] = NEAREST_
         best = near.groupBy("id").agg(F.min(F.struct("distance_km", "other_id")).alias("_b")).select(
             "id", F.col("_b.other_id").alias("nearest_id"), F.col("_b.distance_km").alias("distance_km")
         )
-        # Each level is checkpointed so later levels do not recompute it.
+        # Each level is checkpointed so later levels do not recompute it, nor
+        # the joins that led to it.
         best = best.checkpoint()
         found = best if found is None else found.unionByName(best)
-        remaining = remaining.join(best.select("id"), "id", "left_anti")
-        # Stop once every point is settled (a cheap check: the settled
-        # points are checkpointed).
+        # The settled points can be most of the table: too many to broadcast.
+        remaining = remaining.join(best.select("id").hint("merge"), "id", "left_anti").checkpoint()
+        # Stop once every point is settled (a cheap check: the others are
+        # checkpointed).
         if remaining.isEmpty():
             break
     return found

@@ -223,7 +223,26 @@ def test_nearest_neighbours_broadcast_no_asks(spark, monkeypatch):
     monkeypatch.setattr("tessera.operators.spatial.pairs_within", noted)
     found = nearest_neighbours(_meridian(spark, 300), (1.0, 1.2)).collect()
     assert len(found) == 300 and {abs(r.id - r.nearest_id) for r in found} == {1}
-    assert len(plans) == 2 and not any("BroadcastHashJoin [row" in p for p in plans)
+    assert len(plans) == 2 and not any("Broadcast" in p for p in plans)
+
+
+def test_nearest_neighbours_broadcast_no_settled_points(spark, monkeypatch):
+    plans, frame = [], type(spark.range(1))
+    checkpoint = frame.checkpoint
+
+    def noted(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(df, *args)
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    assert nearest_neighbours(_meridian(spark, 300), (1.0, 1.2)).count() == 300
+    assert any("LeftAnti" in p for p in plans) and not any("Broadcast" in p for p in plans)
+
+
+def test_points_at_a_pole_ask_few_cells(spark):
+    # All longitudes meet here, so a grid of degrees would ask all its columns.
+    poles = spark.createDataFrame([(1, 90.0, 10.0), (2, 90.0, -170.0), (3, -90.0, 0.0)], "id long, lat double, lon double")
+    assert {(r.id, r.other_id) for r in pairs_within(poles, 0.001).collect()} == {(1, 2), (2, 1)}
 
 
 def _sequence_rows(seed):
