@@ -13,7 +13,8 @@ def tokenizer(request):
     return os.path.join(os.environ["TOKENIZER_DIR"], request.param)
 
 
-TEXTS = [None, "", " \n", "a", "It's 12.5% of\tthe\x0bcafé", "a b a b <|endoftext|>x", "x\x1cy\x85z\xa0q　w", "İstanbul ΑΣ é ́x", "word " * 9000, "word " * 9000]
+# Made up for the tests, with marks and capitals that a tokenizer may join or drop.
+TEXTS = [None, "", " \n", "a", "It's 12.5% of\tthe\x0bcafé", "a b a b <|endoftext|>x", "(A) Café; <|ENDOFTEXT|> f(x)[i]=J̌_y-'S it'S.ve, 'tis", "J̌ ǰ Ẹ̀.́a a≠b $<|endoftext|>.", "x\x1cy\x85z\xa0q　w", "İstanbul ΑΣ é ́x", "word " * 9000, "word " * 9000]
 
 
 def test_words_encode_like_whole_texts(tokenizer):
@@ -25,6 +26,16 @@ def test_words_encode_like_whole_texts(tokenizer):
         assert ids[i:j].tolist() == whole.encode(text or "", add_special_tokens=False).ids
 
 
+def test_known_words_are_not_encoded_again():
+    import pyarrow as pa
+
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder.encode(pa.array(["the end of a café , . ( )"]))
+    encoder.tokenizer = encoder.model = None
+    ids, bounds = encoder.encode(pa.array(["The END, of", None, "(a) Café"]))
+    assert bounds.tolist() == [0, 4, 4, len(ids)]
+
+
 def test_histogram(spark, tokenizer):
     docs = spark.createDataFrame([(t, 1) for t in TEXTS], "text string, length long").repartition(2)
     whole = Tokenizer.from_file(tokenizer)

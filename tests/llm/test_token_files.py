@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -27,6 +28,18 @@ def test_repetition_is_cheap_and_damage_is_found():
         token_codec.encode(np.array([2**29]))
 
 
+def test_common_ids_are_known_and_memory_is_bounded():
+    # In random order, so that only which ids are common can be known: 6 bits each.
+    ids = np.random.default_rng(3).integers(33_000, 33_064, 5_000_000, np.uint32)
+    tracemalloc.start()
+    blocks = token_codec.encode(ids)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sum(map(len, blocks)) * 8 < 6.4 * len(ids)
+    assert peak < 2.5 * ids.nbytes
+    assert np.array_equal(token_codec.decode(blocks), ids)
+
+
 def test_documents_round_trip_in_order(spark, scratch):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pick = random.Random(4)
