@@ -1,6 +1,9 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
+
+from tessera.llm import blocks, repeated_bytes
 from tessera.llm.repeated_bytes import remove_repeated_bytes
 
 
@@ -38,5 +41,24 @@ def test_a_very_frequent_line_between_different_texts(spark):
     assert [(*r[:4], bytes(r[4])) for r in got] == brute_force(rows, 20)
 
 
+def test_only_one_of_several_copies_is_compared():
+    text = "".join(random.Random(2).choices("abcdefgh", k=3000)).encode()
+    row = lambda key: {"block": [key], "doc_id": [[key]], "size": [[len(text)]], "text": [blocks.squeeze(text)]}
+    copies = [blocks.Block(pa.table(row(key))) for key in (7, 3, 5)]
+    asked = [dict(repeated_bytes._seeds(block, 200, 1))[0] for block in copies]
+    told = [{0: body} for body in repeated_bytes._counted(asked)]
+    sent = [list(repeated_bytes._transforms(block, said, 200, 1)) for block, said in zip(copies, told, strict=True)]
+    assert list(map(len, sent)) == [0, 1, 0]
+
+
+def test_repeats_within_one_text_and_between_copies(spark):
+    pick = random.Random(6)
+    text = "".join(pick.choices("abcd", k=120))
+    rows = [(1, "ab" * 40), (2, "x" * 21), (3, text), (4, text), (5, text[:50] + "-" + text[50:]), (6, text[30:70]), (7, "abcdefghijk" * 5), (8, "uvw" * 6 + "uv")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(map(tuple, remove_repeated_bytes(docs, 20).collect()))
+    assert [(*r[:4], bytes(r[4])) for r in got] == brute_force(rows, 20)
+
+
 def test_empty_table(spark):
     assert remove_repeated_bytes(spark.createDataFrame([], "doc_id long, text string")).collect() == []
